@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.joins import Lookup, Salting, join_lookup, shuffle_partitions
@@ -51,55 +51,75 @@ def distinct_edges(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
+def number_nodes(edges: DataFrame, hash_bits: int = 63) -> tuple[DataFrame, DataFrame]:
+    """The nodes as ``(name, node)``, and the distinct links between those numbers.
+
+    Iterations then shuffle numbers instead of names. A node's number is the hash of its name, which
+    takes no join. Among billions of names a few share a hash, and those get a negative number each.
+    """
+
+    def hashed(name: str) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(name), 64 - hash_bits)
+
+    names = stage(edges.selectExpr("explode(array(a, b)) AS name").distinct())
+    shared = checkpoint(names.groupBy(hashed("name").alias("hash")).count().where("count > 1"))
+    exceptions = None
+    if not shared.isEmpty():
+        sharers = names.join(shared, hashed("name") == F.col("hash"), "left_semi")
+        exceptions = checkpoint(sharers.withColumn("exception", -1 - F.monotonically_increasing_id()))
+
+    def numbered(rows: DataFrame, column: str) -> DataFrame:
+        if exceptions is None:
+            return rows.withColumn(column, hashed(column))
+        rows = join_lookup(rows, exceptions.toDF(column, "exception"), [column], "left")
+        return rows.withColumn(column, F.coalesce("exception", hashed(column))).drop("exception")
+
+    nodes = numbered(names.selectExpr("name", "name AS node"), "node")
+    return nodes, distinct_edges(numbered(numbered(edges, "a"), "b"))
+
+
 def page_rank(edges: DataFrame, iterations: int) -> DataFrame:
-    """``(node, degree, rank)`` of the undirected graph ``(a, b)`` after a fixed number of iterations."""
-    edges = stage(distinct_edges(edges))
-    degrees = both_directions(edges).groupBy("node").agg(F.count("*").alias("degree"))
-    # The iterations shuffle numbers instead of names.
-    nodes = checkpoint(degrees.withColumn("id", F.monotonically_increasing_id()))
+    """``(name, degree, rank)`` of the undirected graph ``(a, b)`` after a fixed number of iterations."""
+    nodes, edges = number_nodes(edges.where("a != b"))
     count = max(nodes.count(), 1)
-    links = stage(both_directions(_relabel(edges, nodes.selectExpr("node", "id AS label"))))
-
-    ranks = nodes.select(F.col("id").alias("node"), "degree", F.lit(1 / count).alias("rank"))
     receiver = F.col("neighbor").alias("node")
     degree = F.count("*").alias("degree")
     rank = ((1 - DAMPING) / count + DAMPING * F.sum(F.col("rank") / F.col("degree"))).alias("rank")
-    with place_edges(links, "node", "neighbor") as placed:
+    with place_edges(both_directions(stage(edges)), "node", "neighbor") as placed:
+        ranks = placed.edges.groupBy("node").agg(degree, F.lit(1 / count).alias("rank"))
         for step in range(1, iterations + 1):
             ranks = placed.join(ranks).groupBy(receiver).agg(degree, rank)
             if step % STEPS_PER_CHECKPOINT == 0 or step == iterations:
                 ranks = checkpoint(ranks)
-    return nodes.join(ranks.selectExpr("node AS id", "rank"), "id").drop("id")
+    return nodes.join(ranks, "node").drop("node")
 
 
 def connected_components(edges: DataFrame, edges_in_one_task: int = EDGES_IN_ONE_TASK) -> DataFrame:
-    """``(node, label)`` for each node of the graph ``(a, b)``; a label is one node of its component.
+    """``(name, label)`` for each node of the graph ``(a, b)``, with one label per component.
 
     A node without links is given as an edge to itself. This is randomised contraction (Bögeholz, Brand
     and Todor, 2020): every node merges into the neighbor with the lowest hash, which shrinks even a
     long chain by a constant factor at each step. Once few edges are left, one task joins them up.
     """
     spark = edges.sparkSession
+    nodes, edges = number_nodes(edges)
     folder = scratch_folder(spark, "edges")
-    edges = stage(edges.distinct(), folder)
+    edges = stage(edges, folder)
     merges = []
-    while True:
-        closed = both_directions(edges).selectExpr("node", "explode(array(node, neighbor)) AS neighbor")
-        lowest = F.min_by("neighbor", F.xxhash64(F.lit(len(merges)), "neighbor"))
-        merges.append(stage(closed.groupBy("node").agg(lowest.alias("label"))))
+    while not merges or edges.count() > edges_in_one_task:
+        step = len(merges)
+        lower = f"if(xxhash64({step}, node) < xxhash64({step}, neighbor), node, neighbor)"
+        lowest = F.expr(f"min_by({lower}, xxhash64({step}, {lower})) AS label")
+        merges.append(stage(both_directions(edges).groupBy("node").agg(lowest)))
         spent, folder = folder, scratch_folder(spark, "edges")
         edges = stage(distinct_edges(_relabel(edges, merges[-1])), folder)
         spent.remove()
-        if edges.count() <= edges_in_one_task:
-            break
-
-    labels = edges.coalesce(1).mapInPandas(_join_up, merges[0].schema)
-    for merge in reversed(merges):
-        later = labels.toDF("label", "later_label")
-        labels = join_lookup(merge, later, ["label"], "left").selectExpr(
-            "node", "coalesce(later_label, label) AS label"
-        )
-    return labels
+
+    labels = edges.coalesce(1).mapInPandas(_join_up, "node bigint, label bigint")
+    for earlier in reversed([nodes, *merges]):
+        joined = join_lookup(earlier.toDF("member", "label"), labels.toDF("label", "later"), ["label"], "left")
+        labels = joined.selectExpr("member", "coalesce(later, label)")
+    return labels.toDF("name", "label")
 
 
 def _relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:

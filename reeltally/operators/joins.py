@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,6 +12,8 @@ from pyspark.sql.types import ArrayType, StringType
 from reeltally.operators.reuse import computed_once
 from reeltally.sources.scratch import checkpoint
 
+BROADCAST_BYTES = 32 * 2**20
+
 SALT = "_salt"
 HOT_SHARE = 0.001
 HOT_KEY_SAMPLE = 0.01
@@ -47,17 +48,16 @@ def with_statistics(rows: DataFrame, name: str, statistics: DataFrame) -> DataFr
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the measured size is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting.strip().lower()).groups()
-    limit = int(amount) * 1024 ** ["", "k", "m", "g", "t"].index(unit)
+    """Whether the rows, measured uncompressed, are within the limit, and the session allows broadcasts."""
+    if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
     row_bytes = [str(8 * (len(table.columns) + 1))]
     for column in table.schema:
         if isinstance(column.dataType, StringType):
             row_bytes.append(f"zeroifnull(octet_length(`{column.name}`))")
         elif isinstance(column.dataType, ArrayType):
             row_bytes.append(f"zeroifnull(octet_length(CAST(`{column.name}` AS STRING)))")
-    return table.selectExpr(f"zeroifnull(sum({' + '.join(row_bytes)}))").first()[0] <= limit
+    return table.selectExpr(f"zeroifnull(sum({' + '.join(row_bytes)}))").first()[0] <= BROADCAST_BYTES
 
 
 @dataclass(frozen=True)

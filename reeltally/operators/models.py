@@ -1,75 +1,82 @@
 """Linear models over movie rows.
 
-The features need no fitting: numbers are taken by their logarithm, and categories are hashed. So they
-take no pass over the data, have a fixed width, and can't carry anything over from held-out rows.
+MLlib fits them on all training rows. A fitted model is applied as a plain sum of columns, so predicting
+builds no vectors and stays within whole-stage code generation.
 """
 
+from __future__ import annotations
+
 from collections.abc import Collection
+from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSizeHint
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.functions.text import distinct_pieces
+from reeltally.operators.reuse import cached
 from reeltally.schema import NUMERIC_COLUMNS
 
-CATEGORY_COLUMNS = ("color", "language", "country", "content_rating")
-CATEGORY_SLOTS = 256
+GENRE_FEATURES = 24
 RIDGE_PENALTY = 1e-3
 
 # The effect of the budget may bend at these amounts: far outside them it is seldom in the usual unit.
 BUDGET_BENDS = (1e5, 1e8, 3e8, 1e9)
 
 
-def with_features(movies: DataFrame, without: Collection[str]) -> DataFrame:
-    """Add the vector ``features``, from the genres and from all categories and numbers but ``without``.
-
-    A missing or zero number has a flag of its own, so that the model learns what it stands for.
-    """
-    numeric = [name for name in NUMERIC_COLUMNS if name not in without]
-    bends = BUDGET_BENDS if "budget" in numeric else ()
-    values = F.array(*numeric)
-    numbers = [
-        F.transform(values, lambda value: F.log1p(F.greatest(value, F.lit(0)))),
-        F.transform(values, lambda value: value.isNull().cast("double")),
-        F.transform(values, lambda value: value.eqNullSafe(0).cast("double")),
-        F.array(*[F.expr(f"greatest(ln(budget / {bend}D), 0)") for bend in bends]),
-    ]
-    categories = [F.expr(f"'{name}=' || trim({name})") for name in CATEGORY_COLUMNS if name not in without]
-    words = F.split(F.lower(F.concat_ws("|", "genres", *categories)), r"\|")
-
-    rows = movies.withColumns({"_numbers": array_to_vector(F.concat(*numbers)), "_words": words})
-    sizing = VectorSizeHint(inputCol="_numbers", size=3 * len(numeric) + len(bends), handleInvalid="optimistic")
-    hashing = HashingTF(inputCol="_words", outputCol="_slots", numFeatures=CATEGORY_SLOTS, binary=True)
-    assembler = VectorAssembler(inputCols=["_numbers", "_slots"], outputCol="features")
-    rows = assembler.transform(hashing.transform(sizing.transform(rows)))
-    return rows.select(*movies.columns, "features")
-
-
-def with_estimate(rows: DataFrame, label: Column, name: str, default: float | None) -> DataFrame:
-    """Learn ``label`` where it isn't null, by ridge regression, and add the estimate to every row.
-
-    The normal equations take one pass over the data. With nothing to learn from, all get ``default``.
-    """
-    training = _training_rows(rows, label)
-    if training.isEmpty():
-        return rows.withColumn(name, F.lit(default).cast("double"))
-    regression = LinearRegression(solver="normal", regParam=RIDGE_PENALTY, predictionCol=name)
-    return regression.fit(training).transform(rows)
-
-
-def with_probability(rows: DataFrame, label: Column, name: str) -> DataFrame:
-    """Learn a boolean ``label`` where it isn't null, and add every row's probability that it is true."""
-    training = _training_rows(rows, label)
-    outcomes = [row.label for row in training.select("label").distinct().collect()]
-    if len(outcomes) < 2:
-        return rows.withColumn(name, F.lit(outcomes[0] if outcomes else 0.5))
-    regression = LogisticRegression(regParam=RIDGE_PENALTY, maxIter=25, tol=1e-4, probabilityCol=name)
-    scored = regression.fit(training).transform(rows)
-    return scored.select(*rows.columns, vector_to_array(F.col(name))[1].alias(name))
-
-
-def _training_rows(rows: DataFrame, label: Column) -> DataFrame:
-    return rows.where(label.isNotNull()).select("features", label.cast("double").alias("label"))
+@dataclass(frozen=True)
+class Features:
+    """The inputs of a model, by column name. None of them is ever null."""
+
+    columns: dict[str, Column]
+
+    @classmethod
+    def of(cls, movies: DataFrame, without: Collection[str]) -> Features:
+        """The commonest genres of these movies, and all numbers but ``without``.
+
+        A number is taken by its logarithm. A missing or zero one sets a flag, so that the model learns
+        what that stands for.
+        """
+        numeric = [name for name in NUMERIC_COLUMNS if name not in without]
+        columns = {f"_log_{name}": F.expr(f"ln(greatest({name}, 1))") for name in numeric}
+        columns |= {f"_has_{name}": F.expr(f"({name} > 0) <=> true") for name in numeric}
+        if "budget" in numeric:
+            columns |= {f"_above_{bend:.0f}": F.expr(f"ln(greatest(budget, {bend}D))") for bend in BUDGET_BENDS}
+        listed = F.expr("concat_ws('|', '', lower(genres), '')")
+        for index, genre in enumerate(_commonest_genres(movies)):
+            columns[f"_genre_{index}"] = F.contains(listed, F.lit(f"|{genre}|"))
+        return cls(columns)
+
+    def add(self, movies: DataFrame) -> DataFrame:
+        """Rows to learn from, or to apply a learned column to."""
+        return movies.withColumns(self.columns)
+
+    def estimate(self, rows: DataFrame, label: Column, default: float | None) -> Column:
+        """Learn ``label`` by ridge regression, in one pass. Without rows, the estimate is ``default``."""
+        return self._fit(self._training_rows(rows, label), "gaussian", default)
+
+    def probability(self, rows: DataFrame, label: Column) -> Column:
+        """Learn the chance that ``label`` is true, by logistic regression."""
+        with cached(self._training_rows(rows, label)) as training:
+            log_odds = self._fit(training, "binomial", default=0)
+        return 1 / (1 + F.exp(-log_odds))
+
+    def _training_rows(self, rows: DataFrame, label: Column) -> DataFrame:
+        inputs = F.expr(f"array({', '.join(f'double({name})' for name in self.columns)}) AS inputs")
+        return rows.select(inputs, label.cast("double").alias("label"))
+
+    def _fit(self, training: DataFrame, family: str, default: float | None) -> Column:
+        if training.isEmpty():
+            return F.lit(default).cast("double")
+        regression = GeneralizedLinearRegression(family=family, regParam=RIDGE_PENALTY, maxIter=8, tol=0.01)
+        model = regression.fit(training.withColumn("features", array_to_vector("inputs")))
+        terms = [f"{weight:.17g}D * double({name})" for name, weight in zip(self.columns, model.coefficients)]
+        return F.expr(" + ".join(terms)) + model.intercept
+
+
+def _commonest_genres(movies: DataFrame) -> list[str]:
+    lists = movies.groupBy("genres").count()
+    genres = lists.select(F.explode(distinct_pieces(F.lower("genres"))).alias("genre"), "count")
+    counts = genres.groupBy("genre").agg(F.sum("count").alias("rows"))
+    return [row.genre for row in counts.orderBy(F.desc("rows"), "genre").take(GENRE_FEATURES)]

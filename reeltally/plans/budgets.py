@@ -1,17 +1,21 @@
 """Budgets and takings that distort the profit component, and their repair."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.measures import profit_ratio
 from reeltally.operators.cohort import DEFAULT_COHORT, Cohort
 from reeltally.operators.joins import join_lookup
-from reeltally.operators.models import with_estimate, with_features
+from reeltally.operators.models import Features
 from reeltally.operators.quantiles import cumulative_counts, quartile
 from reeltally.operators.ranking import LEADERBOARD_LENGTH, top_places
 from reeltally.operators.scoring import score_directors
 from reeltally.plans.predictions import with_filled_gross
+from reeltally.schema import MOVIE_COLUMNS, NUMERIC_COLUMNS
 from reeltally.sources.inputs import read_movies
+from reeltally.sources.scratch import stage
 
 FENCE_WIDTH = 1.5
 
@@ -47,8 +51,8 @@ def profit_outliers(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def with_repaired_budgets(movies: DataFrame) -> DataFrame:
-    """Add expected_budget, repair and repaired_budget.
+def with_repaired_budgets(movies: DataFrame, keep: Sequence[str] = MOVIE_COLUMNS) -> DataFrame:
+    """The columns to ``keep``, among them movie_link, country and budget, with the repair of each budget.
 
     The expected budget is learned from a movie's takings, audience and genres, and learned again
     without the budgets that are *suspect*: over ten times too large or too small. If enough of a
@@ -59,13 +63,13 @@ def with_repaired_budgets(movies: DataFrame) -> DataFrame:
     * 'unexplained' for the other suspect ones, which stay as they are, and
     * 'none' for the rest, missing budgets included.
     """
-    # With the country or language as an input, the model would learn to expect the local currency.
-    rows = with_features(movies, without=("budget", "country", "language"))
+    features = Features.of(movies, without=("budget",))
     size = F.log10("budget")
-    rows = with_estimate(rows, size, "first_guess", default=0)
-    plausible_size = F.when(F.abs(size - F.col("first_guess")) <= SUSPECT_GAP, size)
-    rows = with_estimate(rows, plausible_size, "expected", default=None)
-    rows = rows.select(*movies.columns, "expected", (size - F.col("expected")).alias("gap"))
+    priced = features.add(movies.where("budget > 0"))
+    plausible = priced.where(F.abs(size - features.estimate(priced, size, default=None)) <= SUSPECT_GAP)
+    expected = features.estimate(plausible, size, default=None)
+    rows = stage(features.add(movies).select(*keep, expected.alias("expected")))
+    rows = rows.withColumn("gap", size - F.col("expected"))
 
     gap = F.col("gap")
     unit_gap = F.round(gap / UNIT_GAP) * UNIT_GAP
@@ -81,7 +85,7 @@ def with_repaired_budgets(movies: DataFrame) -> DataFrame:
         join_lookup(rows, _currency_gaps(rows), ["country"], "left")
         .withColumn("repair", repair)
         .select(
-            *movies.columns,
+            *keep,
             F.pow(10.0, "expected").alias("expected_budget"),
             "repair",
             repaired.alias("repaired_budget"),
@@ -91,24 +95,17 @@ def with_repaired_budgets(movies: DataFrame) -> DataFrame:
 
 def repair_budget_units(spark: SparkSession, input_dir: str) -> DataFrame:
     """Correct budgets entered in a local currency or the wrong unit; one row per row of the table."""
-    return with_repaired_budgets(read_movies(spark, input_dir)).select(
-        "movie_link",
-        "country",
-        "gross",
-        "budget",
-        "expected_budget",
-        "repair",
-        "repaired_budget",
-        profit_ratio().alias("profit_ratio"),
-        profit_ratio(budget="repaired_budget").alias("repaired_profit_ratio"),
-    )
+    movies = with_repaired_budgets(read_movies(spark, input_dir), ("movie_link", "country", "gross", "budget"))
+    ratios = {"profit_ratio": profit_ratio(), "repaired_profit_ratio": profit_ratio(budget="repaired_budget")}
+    return movies.withColumns(ratios)
 
 
 def top_directors_repaired(
     spark: SparkSession, input_dir: str, cohort: Cohort = DEFAULT_COHORT, length: int = LEADERBOARD_LENGTH
 ) -> DataFrame:
     """The best directors once budgets are repaired and missing takings estimated."""
-    movies = with_repaired_budgets(read_movies(spark, input_dir))
+    needed = ("movie_link", "country", "color", "director_name", "genres", *NUMERIC_COLUMNS)
+    movies = with_repaired_budgets(read_movies(spark, input_dir), needed)
     movies = with_filled_gross(movies.withColumn("budget", F.col("repaired_budget")))
     scored = score_directors(movies.withColumn("gross", F.col("filled_gross")), cohort)
     return top_places(scored, length=length, keep=["profit_score"])

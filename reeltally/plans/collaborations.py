@@ -30,8 +30,8 @@ def collaboration_groups(spark: SparkSession, input_dir: str) -> DataFrame:
         .selectExpr("get(people, 0) AS a", "explode(people) AS b")
     )
     people = stage(connected_components(links))
-    groups = people.groupBy("label").agg(F.min("node").alias("group_name"), F.count("*").alias("group_size"))
-    return join_lookup(people, groups, ["label"]).selectExpr("node AS person", "group_name", "group_size")
+    groups = people.groupBy("label").agg(F.min("name").alias("group_name"), F.count("*").alias("group_size"))
+    return join_lookup(people, groups, ["label"]).selectExpr("name AS person", "group_name", "group_size")
 
 
 def collaboration_influence(spark: SparkSession, input_dir: str, iterations: int = 20) -> DataFrame:

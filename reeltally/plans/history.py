@@ -16,6 +16,7 @@ from reeltally.operators.scoring import (
     score,
     score_within,
     tally,
+    with_measures,
 )
 from reeltally.sources.inputs import read_feed, read_movies
 from reeltally.sources.scratch import checkpoint, stage
@@ -29,24 +30,22 @@ def leaderboard_movement(
     A movie's latest reading replaces each of its stored rows, so it counts as often as they did. That
     of a new movie counts once.
     """
-    movies = read_movies(spark, input_dir)
     readings = stage(latest_readings(read_feed(spark, input_dir), DIRECTOR_COLUMNS))
+    read_again = readings.selectExpr("movie_link", "movie_link AS replaced_link")
+    movies = join_lookup(with_measures(read_movies(spark, input_dir)), read_again, ["movie_link"], "left")
+    stored = checkpoint(tally(movies, "director_name", "replaced_link", cohort.contains().alias("inside")))
 
-    replaced_links = readings.selectExpr("movie_link", "true AS replaced")
-    stored = join_lookup(measured_cohort(movies, cohort), replaced_links, ["movie_link"], "left")
-    stored = checkpoint(tally(stored, "director_name", "replaced"))
-
-    copies = movies.groupBy("movie_link").count()
+    copies = stored.groupBy(F.col("replaced_link").alias("movie_link")).agg(F.sum("row_count").alias("copies"))
     fresh = measured_cohort(readings, cohort).join(copies, "movie_link", "left")
-    fresh = tally(fresh, "director_name", copies="coalesce(count, 1)")
-    untouched = stored.where("replaced IS NULL").drop("replaced")
+    fresh = tally(fresh, "director_name", copies="coalesce(copies, 1)")
+    untouched = stored.where("inside AND replaced_link IS NULL").select(fresh.columns)
 
     def places(tallies: DataFrame, name: str) -> DataFrame:
         leaders = top_places(score(merge_tallies(tallies, "director_name")), length=length)
         return leaders.select("director_name", F.col("place").alias(name))
 
     return (
-        places(stored, "place_before")
+        places(stored.where("inside"), "place_before")
         .unionByName(places(untouched.unionByName(fresh), "place_after"), allowMissingColumns=True)
         .groupBy("director_name")
         .agg(F.max("place_before").alias("place_before"), F.max("place_after").alias("place_after"))

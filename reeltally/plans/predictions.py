@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.measures import zero_if_null
 from reeltally.functions.text import name_key
 from reeltally.operators.joins import join_lookup
-from reeltally.operators.models import with_estimate, with_features, with_probability
+from reeltally.operators.models import Features
 from reeltally.sources.inputs import read_movies
 
 FIRST_PREDICTED_YEAR = 2018
@@ -33,18 +33,19 @@ def predict_score(spark: SparkSession, input_dir: str, first_year: int = FIRST_P
     A regression on the movie's numbers and categories is corrected by how far the director's older
     movies lay above or below it.
     """
+    movies = read_movies(spark, input_dir).withColumn("director", name_key("director_name"))
     # The year is left out, since every predicted year lies outside those learned from.
-    movies = with_features(read_movies(spark, input_dir), without=("imdb_score", "title_year"))
-    older_score = F.when(F.col("title_year") < first_year, F.col("imdb_score"))
-    movies = with_estimate(movies, older_score, "estimate", default=(LOWEST_SCORE + HIGHEST_SCORE) / 2)
-    movies = movies.withColumn("director", name_key("director_name"))
+    features = Features.of(movies, without=("imdb_score", "title_year"))
+    older = features.add(movies.where((F.col("title_year") < first_year) & F.col("imdb_score").isNotNull()))
+    estimate = features.estimate(older, F.col("imdb_score"), default=(LOWEST_SCORE + HIGHEST_SCORE) / 2)
     habits = (
-        movies.where(older_score.isNotNull() & (F.col("director") != ""))
+        older.withColumn("estimate", estimate)
+        .where("director != ''")
         .groupBy("director")
         .agg(F.expr(f"sum(imdb_score - estimate) / (count(*) + {DIRECTOR_PRIOR_ROWS}) AS habit"))
     )
-    recent = join_lookup(movies.where(F.col("title_year") >= first_year), habits, ["director"], "left")
-    predicted = F.col("estimate") + zero_if_null("habit")
+    recent = features.add(join_lookup(movies.where(F.col("title_year") >= first_year), habits, ["director"], "left"))
+    predicted = estimate + zero_if_null("habit")
     predicted = F.greatest(F.least(predicted, F.lit(HIGHEST_SCORE)), F.lit(LOWEST_SCORE))
     return recent.select("movie_link", "title_year", "imdb_score", predicted.alias("predicted_score"))
 
@@ -54,11 +55,12 @@ def predict_profitable(
 ) -> DataFrame:
     """The chance that a recent movie takes more than it cost, from what is known before its release."""
     priced = read_movies(spark, input_dir).where("gross IS NOT NULL AND budget > 0")
-    movies = with_features(priced, without=(*KNOWN_AFTER_RELEASE, "title_year"))
-    movies = movies.withColumn("profitable", F.expr("gross > budget"))
-    older_outcome = F.when(F.col("title_year") < first_year, F.col("profitable"))
-    recent = with_probability(movies, older_outcome, "probability").where(F.col("title_year") >= first_year)
-    return recent.select("movie_link", "title_year", "profitable", "probability")
+    priced = priced.withColumn("profitable", F.expr("gross > budget"))
+    features = Features.of(priced, without=(*KNOWN_AFTER_RELEASE, "title_year"))
+    older = features.add(priced.where(F.col("title_year") < first_year))
+    recent = features.add(priced.where(F.col("title_year") >= first_year))
+    probability = features.probability(older, F.col("profitable"))
+    return recent.select("movie_link", "title_year", "profitable", probability.alias("probability"))
 
 
 def with_filled_gross(movies: DataFrame) -> DataFrame:
@@ -66,11 +68,11 @@ def with_filled_gross(movies: DataFrame) -> DataFrame:
 
     Every fifth release year is held out of the learning, so the estimates can be checked against it.
     """
-    learned_from = F.expr(f"gross >= 0 AND NOT title_year % {HELD_OUT_YEAR_STEP} <=> 0")
-    rows = with_features(movies, without=("gross",))
-    rows = with_estimate(rows, F.when(learned_from, F.log1p("gross")), "log_gross", default=0)
-    estimated = F.greatest(F.least(F.expm1("log_gross"), F.lit(LARGEST_GROSS)), F.lit(0.0))
-    rows = rows.select(*movies.columns, estimated.alias("estimated_gross"))
+    features = Features.of(movies, without=("gross",))
+    known = features.add(movies.where(f"gross >= 0 AND NOT title_year % {HELD_OUT_YEAR_STEP} <=> 0"))
+    log_gross = features.estimate(known, F.log1p("gross"), default=0)
+    estimated = F.greatest(F.least(F.expm1(log_gross), F.lit(LARGEST_GROSS)), F.lit(0.0))
+    rows = features.add(movies).select(*movies.columns, estimated.alias("estimated_gross"))
     return rows.withColumn("filled_gross", F.coalesce(F.col("gross").cast("double"), "estimated_gross"))
 
 
