@@ -4,12 +4,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Every character up to U+0020: control characters, tabs and the space, but not U+00A0.
-PADDING = "".join(map(chr, range(0x21)))
+PADDING = r"[\x00-\x20]"
+PADDED_ENDS = rf"\A{PADDING}++|(?<!{PADDING}){PADDING}++\z"
 
 
 def strip_padding(text: Column | str) -> Column:
-    """The text without padding at either end; null stays null."""
-    return F.btrim(text, F.lit(PADDING))
+    """The text without padding at either end; null stays null. Only padded text meets the pattern."""
+    text = F.col(text) if isinstance(text, str) else text
+    is_bare = (text >= "!") & (F.substring(text, -1, 1) >= "!")
+    return F.when(is_bare, text).otherwise(F.regexp_replace(text, PADDED_ENDS, ""))
 
 
 def name_key(name: Column | str) -> Column:

@@ -40,8 +40,11 @@ def without_headers(lines: DataFrame, header: str = HEADER) -> DataFrame:
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
-    """Add the array ``fields``, which the expressions below read."""
-    return computed_once(lines.withColumn("fields", split_fields(F.col("line_text"))))
+    """Add the array ``fields``, which the expressions below read.
+
+    It comes out of a generator. As a plain column, it would be split anew for each filter that reads it.
+    """
+    return lines.withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
 
 
 def has_all_fields() -> Column:

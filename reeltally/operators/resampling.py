@@ -32,12 +32,7 @@ def listing_shares(
     measured: DataFrame, length: int, resamples: int, seed: int, head_start: int = HEAD_START
 ) -> DataFrame:
     """The leaders as ``(director_name, total_score, share)``, with the share of resamples listing them."""
-    identity = ["director_name", "review_weight", *MEASURES]
-    rows = stage(
-        measured.groupBy(identity)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("seed", F.xxhash64(F.lit(seed), *identity))
-    )
+    rows = stage(seeded_rows(measured, seed))
     front = top_places(score(tally(rows, "director_name", copies="copies")), length=length + head_start)
     front = checkpoint(front)
     draws = _Resamples(rows, resamples, _resampled_maxima(rows, resamples, head_start))
@@ -52,6 +47,13 @@ def listing_shares(
     return leaders.select("director_name", "total_score", (F.zeroifnull("count") / resamples).alias("share"))
 
 
+def seeded_rows(measured: DataFrame, seed: int) -> DataFrame:
+    """The different rows, as far as the score can tell, with their ``copies`` and a ``seed`` of their own."""
+    identity = ["director_name", "review_weight", *MEASURES]
+    rows = measured.groupBy(identity).agg(F.count("*").alias("copies"))
+    return rows.withColumn("seed", F.xxhash64(F.lit(seed), *identity))
+
+
 def draw(rows: DataFrame, resamples: int) -> DataFrame:
     """One row per row and ``resample`` that drew it, with ``copies`` now the number of times.
 

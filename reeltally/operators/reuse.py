@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 def computed_once(rows: DataFrame) -> DataFrame:
     """The same rows, behind a step through which Catalyst pushes neither filters nor column pruning.
 
-    A pushed filter gets its own copy of each expression that it reads, which would split a CSV line
+    A pushed filter gets its own copy of each expression that it reads, which would parse a number
     several times over. And two readers of one aggregate share its shuffle only while their plans for
     it stay identical. The step is lazy, stores nothing and stays within whole-stage code generation.
     """

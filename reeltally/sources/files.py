@@ -29,7 +29,8 @@ class Location:
     def qualified(self) -> str:
         """The absolute URI, spelled as Spark spells the paths of the files that it reads."""
         system, path = self._resolve()
-        return system.makeQualified(path).toUri().toString()
+        _, absolute = Location(self.spark, system.makeQualified(path).toString())._resolve()
+        return absolute.toUri().toString()
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it doesn't exist."""

@@ -58,7 +58,8 @@ class InputFolder:
         else:
             start = len(self.location.qualified().rstrip("/")) + 2
             encoded = F.substr("_metadata.file_path", F.lit(start))
-        return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+        decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+        return F.when(encoded.contains("%"), decoded).otherwise(encoded)
 
     def as_unnumbered_lines(self, text: DataFrame) -> DataFrame:
         """A batch or streaming scan of the text files, with the columns of a table of lines."""
