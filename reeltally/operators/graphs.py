@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reeltally.operators.joins import Lookup, Salting, join_lookup, shuffle_partitions
 from reeltally.operators.reuse import cached
+from reeltally.session import default_setting
 from reeltally.sources.scratch import checkpoint, scratch_folder, stage
 
 DAMPING = 0.85
@@ -37,7 +38,9 @@ def place_edges(edges: DataFrame, node: str, other_end: str) -> Iterator[PlacedE
     salting = Salting.of(edges, [node])
     spread = salting.spread(edges, F.col(other_end))
     spread = spread.repartition(shuffle_partitions(edges.sparkSession), *salting.join_keys)
-    with cached(spread.sortWithinPartitions(*salting.join_keys)) as placed:
+    # Without its number in the class name, each step of a loop runs the code that the JVM has compiled already.
+    shared_code = default_setting(edges.sparkSession, "spark.sql.codegen.useIdInClassName", "false")
+    with shared_code, cached(spread.sortWithinPartitions(*salting.join_keys)) as placed:
         yield PlacedEdges(placed, salting)
 
 
@@ -47,7 +50,7 @@ def both_directions(edges: DataFrame) -> DataFrame:
 
 
 def distinct_edges(edges: DataFrame) -> DataFrame:
-    """Each link ``(a, b)`` between two different nodes once, whichever way round it was given."""
+    """Each link ``(a, b)`` between two different nodes once, in whichever direction it was given."""
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.text import distinct_pieces
-from reeltally.operators.reuse import cached
+from reeltally.operators.reuse import cached, computed_once
 from reeltally.schema import NUMERIC_COLUMNS
 
 GENRE_FEATURES = 24
@@ -48,9 +48,12 @@ class Features:
             columns[f"_genre_{index}"] = F.contains(listed, F.lit(f"|{genre}|"))
         return cls(columns)
 
-    def add(self, movies: DataFrame) -> DataFrame:
-        """Rows to learn from, or to apply a learned column to."""
-        return movies.withColumns(self.columns)
+    def rows(self, movies: DataFrame, *keep: str) -> DataFrame:
+        """Rows to learn from, or to apply a learned column to: the inputs, and the columns to ``keep``.
+
+        Were the inputs inlined into their use, the generated method would be too long for the JVM to compile.
+        """
+        return computed_once(movies.select(*keep, *self.columns.values()).toDF(*keep, *self.columns))
 
     def estimate(self, rows: DataFrame, label: Column, default: float | None) -> Column:
         """Learn ``label`` by ridge regression, in one pass. Without rows, the estimate is ``default``."""

@@ -5,18 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.functions.measures import weighted_mean
 from reeltally.operators.joins import join_lookup
 from reeltally.operators.sliced_window import SLICE, SlicedWindow
 
 
 def cumulative_counts(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
-    """One row per group and different value, with ``value_count``, ``count_so_far`` and ``group_count``.
+    """One row per group and different value, with value_count, count_so_far, group_count and group_mean.
 
     Spark's exact ``percentile`` gathers a group's values in one task; this sorts them across many.
     """
     window = SlicedWindow(groups, [value])
     counts = window.slice(rows.groupBy(*groups, value).agg(F.count("*").alias("value_count")))
-    totals = counts.groupBy(*groups).agg(F.sum("value_count").alias("group_count"))
+    mean = weighted_mean(F.col(value), F.col("value_count"))
+    totals = counts.groupBy(*groups).agg(F.sum("value_count").alias("group_count"), mean.alias("group_mean"))
     counts = join_lookup(counts, totals, groups)
     return window.running_sum(counts, F.col("value_count"), "count_so_far").drop(SLICE)
 

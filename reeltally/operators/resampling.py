@@ -102,4 +102,5 @@ class _Resamples:
         for name in MEASURES:
             factors = [100 / scale[name] if scale[name] else 0.0 for scale in scales] or [0.0]
             terms.append(F.max(F.greatest(F.col(name) * min(factors), F.col(name) * max(factors))))
-        return add_up(*terms)
+        # A mean stays between the extremes only while all its weights are positive.
+        return F.when(F.min("review_weight") > 0, add_up(*terms)).otherwise(math.inf)

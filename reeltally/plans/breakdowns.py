@@ -12,7 +12,7 @@ from reeltally.functions.measures import (
 )
 from reeltally.functions.text import distinct_names, name_key
 from reeltally.operators.cohort import DEFAULT_COHORT, Cohort
-from reeltally.operators.joins import join_lookup, null_safe_join
+from reeltally.operators.joins import join_lookup
 from reeltally.operators.quantiles import cumulative_counts, quartile
 from reeltally.operators.scoring import RATING, means, measured_cohort, tally
 from reeltally.schema import ACTOR_COLUMNS
@@ -44,7 +44,8 @@ def score_spread_by_language(
 ) -> DataFrame:
     """The exact quartiles, extremes and standard deviation of the known ratings in each language."""
     rated = cohort.of(read_movies(spark, input_dir)).where("imdb_score IS NOT NULL")
-    quartiles = (
+    variance = weighted_mean(F.expr("pow(imdb_score - group_mean, 2)"), F.col("value_count"))
+    return (
         cumulative_counts(rated, ["language"], "imdb_score")
         .groupBy("language")
         .agg(
@@ -54,10 +55,9 @@ def score_spread_by_language(
             quartile("imdb_score", 2).alias("median_score"),
             quartile("imdb_score", 3).alias("upper_quartile"),
             F.max("imdb_score").alias("max_score"),
+            F.when(F.count("*") > 1, F.sqrt(variance)).otherwise(0.0).alias("std_score"),
         )
     )
-    spread = F.expr("if(min(imdb_score) = max(imdb_score), 0, stddev_pop(imdb_score)) AS std_score")
-    return null_safe_join(quartiles, rated.groupBy("language").agg(spread), ["language"])
 
 
 def faces_by_color_and_language(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -11,9 +11,9 @@ from reeltally.operators.joins import join_lookup
 from reeltally.operators.models import Features
 from reeltally.operators.quantiles import cumulative_counts, quartile
 from reeltally.operators.ranking import LEADERBOARD_LENGTH, top_places
-from reeltally.operators.scoring import score_directors
+from reeltally.operators.scoring import DIRECTOR_COLUMNS, score_directors
 from reeltally.plans.predictions import with_filled_gross
-from reeltally.schema import MOVIE_COLUMNS, NUMERIC_COLUMNS
+from reeltally.schema import NUMERIC_COLUMNS
 from reeltally.sources.inputs import read_movies
 from reeltally.sources.scratch import stage
 
@@ -51,7 +51,7 @@ def profit_outliers(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def with_repaired_budgets(movies: DataFrame, keep: Sequence[str] = MOVIE_COLUMNS) -> DataFrame:
+def with_repaired_budgets(movies: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The columns to ``keep``, among them movie_link, country and budget, with the repair of each budget.
 
     The expected budget is learned from a movie's takings, audience and genres, and learned again
@@ -65,10 +65,10 @@ def with_repaired_budgets(movies: DataFrame, keep: Sequence[str] = MOVIE_COLUMNS
     """
     features = Features.of(movies, without=("budget",))
     size = F.log10("budget")
-    priced = features.add(movies.where("budget > 0"))
+    priced = features.rows(movies.where("budget > 0"), "budget")
     plausible = priced.where(F.abs(size - features.estimate(priced, size, default=None)) <= SUSPECT_GAP)
     expected = features.estimate(plausible, size, default=None)
-    rows = stage(features.add(movies).select(*keep, expected.alias("expected")))
+    rows = stage(features.rows(movies, *keep).select(*keep, expected.alias("expected")))
     rows = rows.withColumn("gap", size - F.col("expected"))
 
     gap = F.col("gap")
@@ -106,7 +106,7 @@ def top_directors_repaired(
     """The best directors once budgets are repaired and missing takings estimated."""
     needed = ("movie_link", "country", "color", "director_name", "genres", *NUMERIC_COLUMNS)
     movies = with_repaired_budgets(read_movies(spark, input_dir), needed)
-    movies = with_filled_gross(movies.withColumn("budget", F.col("repaired_budget")))
+    movies = with_filled_gross(movies.withColumn("budget", F.col("repaired_budget")), DIRECTOR_COLUMNS)
     scored = score_directors(movies.withColumn("gross", F.col("filled_gross")), cohort)
     return top_places(scored, length=length, keep=["profit_score"])
 

@@ -1,7 +1,7 @@
 """Directors as points in the space of their five means."""
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from reeltally.functions.measures import add_up
 from reeltally.operators.cohort import DEFAULT_COHORT, Cohort
 from reeltally.operators.joins import join_lookup, with_statistics
 from reeltally.operators.neighbors import nearest_neighbors
-from reeltally.operators.reuse import cached, computed_once
+from reeltally.operators.reuse import computed_once
 from reeltally.operators.scoring import MEASURES, comparable_means, means, measured_cohort, tally
 from reeltally.operators.skyline import pareto_tiers
 from reeltally.sources.inputs import read_movies
@@ -19,7 +19,9 @@ from reeltally.sources.scratch import checkpoint
 
 # Means that differ by less than this share of their size differ only by the order of their additions.
 NOISE = 1e-12
-CLUSTERING_SEEDS = (0, 1, 2)
+
+CLUSTERING_STARTS = 4
+GOOD_EXPLAINED_SHARE = 0.45
 
 
 def standardised_profiles(movies: DataFrame, cohort: Cohort) -> DataFrame:
@@ -63,19 +65,12 @@ def director_pareto_tiers(
 def director_segments(
     spark: SparkSession, input_dir: str, cohort: Cohort = DEFAULT_COHORT, segments: int = 6
 ) -> DataFrame:
-    """Group directors of a similar profile by k-means, with each one's distance to their segment's mean.
-
-    One start can spend its segments on a few extreme directors, so the best of several is kept.
-    """
+    """Group directors of a similar profile by k-means, with each one's distance to their segment's mean."""
     profiles = standardised_profiles(read_movies(spark, input_dir), cohort)
     if profiles.isEmpty():
         return empty_table(spark, "director_name string, row_count bigint, segment int, distance double")
     profiles = profiles.withColumn("features", array_to_vector(F.array(*MEASURES)))
-    k_means = KMeans(k=segments, maxIter=20, tol=0.01, predictionCol="segment")
-    with cached(profiles.select("features")) as features:
-        models = [k_means.setSeed(seed).fit(features) for seed in CLUSTERING_SEEDS]
-    members = min(models, key=lambda model: model.summary.trainingCost).transform(profiles)
-
+    members = _fit_segments(profiles, segments).transform(profiles)
     centres = members.groupBy("segment").agg(*[F.avg(name).alias(f"{name}_centre") for name in MEASURES])
     distance = F.sqrt(add_up(*[F.expr(f"pow({name} - {name}_centre, 2)") for name in MEASURES]))
     members = members.join(F.broadcast(centres), "segment")
@@ -105,3 +100,14 @@ def learned_measure_weights(
     with Output(spark, output_dir).publish() as version:
         version.write_table("director_scores", profiles.select("director_name", weighted_sum.alias("score")))
         return version.write_table("weights", rows)
+
+
+def _fit_segments(profiles: DataFrame, segments: int) -> KMeansModel:
+    """A start can spend its segments on a few extreme directors, so a poor one is followed by others."""
+    total_squares = profiles.agg(add_up(*[F.sum(F.pow(name, 2)) for name in MEASURES])).first()[0]
+    models = []
+    for seed in range(CLUSTERING_STARTS):
+        models.append(KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment").fit(profiles))
+        if models[-1].summary.trainingCost <= (1 - GOOD_EXPLAINED_SHARE) * total_squares:
+            break
+    return min(models, key=lambda model: model.summary.trainingCost)

@@ -1,6 +1,6 @@
 """Checks of the CSV files, for whoever has to trust or repair them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.csv_text import unescape
@@ -92,7 +92,7 @@ def line_validation_errors(
 def file_load_audit(spark: SparkSession, input_dir: str, cohort: Cohort = DEFAULT_COHORT) -> DataFrame:
     """Account for every line of every file: headers, broken lines, records, repeats and bad numbers.
 
-    Equal lines of a file are counted first, so each different line is parsed once.
+    Repeats are told by the SHA-256 digest of the whole line, so the text itself is never shuffled.
     """
     lines = union_all(
         read_lines(spark, input_dir, table).withColumn("source_table", F.lit(table))
@@ -100,12 +100,14 @@ def file_load_audit(spark: SparkSession, input_dir: str, cohort: Cohort = DEFAUL
     )
     file = ["source_table", "file_name"]
     kind = F.when(is_header(), "header").when(has_all_fields(), "record").otherwise(BROKEN)
-    different_lines = (
-        split_lines(lines.groupBy(*file, "line_text").count())
+    malformed = F.greatest(*map(is_malformed, NUMERIC_COLUMNS))
+    judged = computed_once(
+        split_lines(lines)
         .withColumns({name: lenient_field(name) for name in COHORT_COLUMNS})
-        .select(*file, "count", kind, _any_malformed(NUMERIC_COLUMNS), cohort.contains())
-        .toDF(*file, "copies", "kind", "malformed", "in_cohort")
+        .select(*file, F.unhex(F.sha2("line_text", 256)), kind, malformed, cohort.contains())
+        .toDF(*file, "digest", "kind", "malformed", "in_cohort")
     )
+    different_lines = judged.groupBy(judged.columns).agg(F.count("*").alias("copies"))
     return different_lines.groupBy(file).agg(
         F.expr("sum(copies) AS line_count"),
         F.expr("sum(if(kind = 'header', copies, 0)) AS headers"),
@@ -160,7 +162,3 @@ def table_text_reconciliation(
         .groupBy("director_name")
         .agg(F.max("table_total").alias("table_total"), F.max("text_total").alias("text_total"))
     )
-
-
-def _any_malformed(names: tuple[str, ...]) -> Column:
-    return F.greatest(*map(is_malformed, names))

@@ -15,7 +15,6 @@ from reeltally.schema import FEED_SCHEMA, MOVIE_COLUMNS, MOVIE_SCHEMA
 from reeltally.sources.inputs import read_feed, read_lines, read_movies
 from reeltally.sources.keyed_table import KeyedTable
 from reeltally.sources.outputs import Output
-from reeltally.sources.scratch import staged
 
 STORED_MOVIE_SCHEMA = StructType(
     [*MOVIE_SCHEMA, FEED_SCHEMA["scraped_at"], FEED_SCHEMA["record_id"], StructField("change_kind", StringType())]
@@ -48,7 +47,7 @@ class MovieStore:
         """Take in a batch. Only its winning readings are written, and of the table four columns read."""
         seen = self._unlinked_readings.read()
         unlinked = feed.where("movie_link IS NULL").distinct().join(seen, "record_id", "left_anti")
-        _put(self._unlinked_readings, unlinked)
+        self._unlinked_readings.replace(unlinked)
 
         stored = self._movies.read().select("movie_link", F.struct(*READING_ORDER).alias("stored"), "change_kind")
         was_loaded = F.col("change_kind").isin("kept", "updated")
@@ -56,9 +55,9 @@ class MovieStore:
             latest_readings(feed, MOVIE_COLUMNS)
             .join(stored, "movie_link", "left")
             .where(F.col("stored").isNull() | (F.struct(*READING_ORDER) > F.col("stored")))
-            .select(*MOVIE_COLUMNS, *READING_ORDER, F.when(was_loaded, "updated").otherwise("inserted").alias("change_kind"))
+            .withColumn("change_kind", F.when(was_loaded, "updated").otherwise("inserted"))
         )
-        _put(self._movies, winners)
+        self._movies.replace(winners)
 
     def read(self) -> DataFrame:
         """The 28 columns, the record_id of the chosen reading if there is one, and change_kind."""
@@ -78,19 +77,24 @@ class LikeMeansStore:
         self._cohort = cohort
 
     def add_files(self, lines: DataFrame) -> None:
-        """Take in whole files. One that was added before loses its earlier contribution."""
-        records = screen_lines(lines, strict_fields(*COHORT_COLUMNS, "director_name", *LIKES))
+        """Take in whole files. One that was added before loses its earlier contribution.
+
+        Lines that don't count are summed under a null director, so that a file with no others still
+        replaces what it gave before.
+        """
+        records = screen_lines(lines, strict_fields(*COHORT_COLUMNS, "director_name", *LIKES), header=None)
+        counts = F.isnull("problem") & self._cohort.contains()
         sums = (
-            self._cohort.of(records.where("problem IS NULL"))
-            .groupBy("file_name", "director_name")
+            records.groupBy("file_name", F.when(counts, F.col("director_name")).alias("director_name"))
             .agg(F.count("*").alias("value_count"), *[F.expr(f"sum(double({name})) AS {name}") for name in LIKES])
             .unpivot(["file_name", "director_name", "value_count"], LIKES, "measure", "value_sum")
         )
-        self._sums.replace(lines.select("file_name").distinct(), sums)
+        self._sums.replace(sums)
 
     def read(self) -> DataFrame:
         """The means over all files, from their sums and counts and never from their means."""
-        return finish_means(merge_means(self._sums.read(), "director_name", "measure")).selectExpr(
+        sums = self._sums.read().where("director_name IS NOT NULL")
+        return finish_means(merge_means(sums, "director_name", "measure")).selectExpr(
             "director_name",
             "measure",
             "value_sum AS like_sum",
@@ -124,10 +128,3 @@ def incremental_like_means(
     store = LikeMeansStore(Output(spark, output_dir), cohort)
     store.add_files(lines if files is None else lines.where(F.col("file_name").isin(*files)))
     return store.read()
-
-
-def _put(table: KeyedTable, rows: DataFrame) -> None:
-    """Insert or replace rows with unique keys, leaving the table untouched if there are none."""
-    with staged(rows) as changed:
-        if not changed.isEmpty():
-            table.replace(changed, changed)

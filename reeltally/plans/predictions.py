@@ -1,5 +1,7 @@
 """Models of ratings, profit and takings. Each is judged on rows that it never learned from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +38,8 @@ def predict_score(spark: SparkSession, input_dir: str, first_year: int = FIRST_P
     movies = read_movies(spark, input_dir).withColumn("director", name_key("director_name"))
     # The year is left out, since every predicted year lies outside those learned from.
     features = Features.of(movies, without=("imdb_score", "title_year"))
-    older = features.add(movies.where((F.col("title_year") < first_year) & F.col("imdb_score").isNotNull()))
+    rated = movies.where("imdb_score IS NOT NULL")
+    older = features.rows(rated.where(F.col("title_year") < first_year), "director", "imdb_score")
     estimate = features.estimate(older, F.col("imdb_score"), default=(LOWEST_SCORE + HIGHEST_SCORE) / 2)
     habits = (
         older.withColumn("estimate", estimate)
@@ -44,10 +47,11 @@ def predict_score(spark: SparkSession, input_dir: str, first_year: int = FIRST_P
         .groupBy("director")
         .agg(F.expr(f"sum(imdb_score - estimate) / (count(*) + {DIRECTOR_PRIOR_ROWS}) AS habit"))
     )
-    recent = features.add(join_lookup(movies.where(F.col("title_year") >= first_year), habits, ["director"], "left"))
+    recent = join_lookup(movies.where(F.col("title_year") >= first_year), habits, ["director"], "left")
+    shown = ("movie_link", "title_year", "imdb_score")
     predicted = estimate + zero_if_null("habit")
     predicted = F.greatest(F.least(predicted, F.lit(HIGHEST_SCORE)), F.lit(LOWEST_SCORE))
-    return recent.select("movie_link", "title_year", "imdb_score", predicted.alias("predicted_score"))
+    return features.rows(recent, *shown, "habit").select(*shown, predicted.alias("predicted_score"))
 
 
 def predict_profitable(
@@ -57,26 +61,27 @@ def predict_profitable(
     priced = read_movies(spark, input_dir).where("gross IS NOT NULL AND budget > 0")
     priced = priced.withColumn("profitable", F.expr("gross > budget"))
     features = Features.of(priced, without=(*KNOWN_AFTER_RELEASE, "title_year"))
-    older = features.add(priced.where(F.col("title_year") < first_year))
-    recent = features.add(priced.where(F.col("title_year") >= first_year))
+    shown = ("movie_link", "title_year", "profitable")
+    older = features.rows(priced.where(F.col("title_year") < first_year), "profitable")
+    recent = features.rows(priced.where(F.col("title_year") >= first_year), *shown)
     probability = features.probability(older, F.col("profitable"))
-    return recent.select("movie_link", "title_year", "profitable", probability.alias("probability"))
+    return recent.select(*shown, probability.alias("probability"))
 
 
-def with_filled_gross(movies: DataFrame) -> DataFrame:
-    """Add estimated_gross, and filled_gross, which is the estimate only where gross is missing.
+def with_filled_gross(movies: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The columns to ``keep``, gross among them, with estimated_gross and with filled_gross.
 
-    Every fifth release year is held out of the learning, so the estimates can be checked against it.
+    The latter is the estimate only where gross is missing. Every fifth release year is held out of the
+    learning, so the estimates can be checked against it.
     """
     features = Features.of(movies, without=("gross",))
-    known = features.add(movies.where(f"gross >= 0 AND NOT title_year % {HELD_OUT_YEAR_STEP} <=> 0"))
+    known = features.rows(movies.where(f"gross >= 0 AND NOT title_year % {HELD_OUT_YEAR_STEP} <=> 0"), "gross")
     log_gross = features.estimate(known, F.log1p("gross"), default=0)
     estimated = F.greatest(F.least(F.expm1(log_gross), F.lit(LARGEST_GROSS)), F.lit(0.0))
-    rows = features.add(movies).select(*movies.columns, estimated.alias("estimated_gross"))
+    rows = features.rows(movies, *keep).select(*keep, estimated.alias("estimated_gross"))
     return rows.withColumn("filled_gross", F.coalesce(F.col("gross").cast("double"), "estimated_gross"))
 
 
 def estimate_missing_gross(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate every movie's takings. The score would treat missing ones as a total loss."""
-    movies = with_filled_gross(read_movies(spark, input_dir))
-    return movies.select("movie_link", "title_year", "gross", "estimated_gross", "filled_gross")
+    return with_filled_gross(read_movies(spark, input_dir), ("movie_link", "title_year", "gross"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reeltally.operators.reuse import union_all
-from reeltally.sources.outputs import Output, Version, empty_table
+from reeltally.sources.outputs import NothingToPublish, Output, Version, empty_table
 
 SNAPSHOT = "snapshot"
 PATCH = "patch"
@@ -39,16 +39,19 @@ class KeyedTable:
     def replace_all(self, rows: DataFrame) -> None:
         self.output.publish_table("rows", rows.select(self.schema.names), SNAPSHOT)
 
-    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Make ``rows`` the only rows of the distinct ``keys``; a key without rows loses those it had."""
-        earlier = self._live_versions()
-        if not earlier:
+    def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
+        """Make ``rows`` the only rows of their keys, or of all ``keys``, some of which may now have none.
+
+        Without any key, the folder stays as it is.
+        """
+        if self.output.current() is None:
             self.replace_all(rows)
             return
         with self.output.publish(PATCH) as version:
-            version.write_table("keys", keys.select(self.key))
-            version.write_table("rows", rows.select(self.schema.names))
-        if len(earlier) > self.max_patches:
+            stored = version.write_table("rows", rows.select(self.schema.names))
+            if version.write_table("keys", (stored if keys is None else keys).select(self.key).distinct()).isEmpty():
+                raise NothingToPublish
+        if len(self._live_versions()) > 1 + self.max_patches:
             self.replace_all(self.read())
 
     def _live_versions(self) -> list[Version]:

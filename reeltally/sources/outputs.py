@@ -30,6 +30,10 @@ LABEL = r"[\w.-]+"
 VERSION_NAME = re.compile(rf"v(?P<number>\d{{6,}})(?:-(?P<label>{LABEL}))?-[0-9a-f]{{12}}")
 
 
+class NothingToPublish(Exception):
+    """Raised inside ``Output.publish`` to drop the new version without failing."""
+
+
 @dataclass(frozen=True)
 class Version:
     """The tables and text files of one run."""
@@ -96,11 +100,14 @@ class Output:
         folder = self.folder.new_folder(f"v{number:06d}-{label}" if label else f"v{number:06d}")
         try:
             yield Version(folder, number, label)
+        except NothingToPublish:
+            folder.remove()
         except Exception:
             folder.remove()
             raise
-        (folder / PUBLISHED_MARK).touch()
-        self._own_versions.append(folder)
+        else:
+            (folder / PUBLISHED_MARK).touch()
+            self._own_versions.append(folder)
 
     def publish_table(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Publish a version that holds a single table, and return the table as stored."""

@@ -1,7 +1,7 @@
 """Reading an input folder as a stream, and running a stream into an output folder."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from reeltally.operators.records import parse_movies
 from reeltally.schema import FEED_SCHEMA, LINE_SCHEMA, MOVIE_SCHEMA
+from reeltally.session import default_setting
 from reeltally.sources.files import Location
 from reeltally.sources.inputs import MOVIE_FEED, MOVIE_LINES, MOVIES, InputFolder
 from reeltally.sources.outputs import Output, empty_table
@@ -87,16 +88,9 @@ def keep_current(
     return output.read_table(name)
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     """Keep the state of streams started in the block off the heap, unless the session has chosen a store."""
-    chosen = spark.conf.get(STATE_STORE_SETTING, None)
-    spark.conf.set(STATE_STORE_SETTING, chosen or DISK_STATE_STORE)
-    try:
-        yield
-    finally:
-        if not chosen:
-            spark.conf.unset(STATE_STORE_SETTING)
+    return default_setting(spark, STATE_STORE_SETTING, DISK_STATE_STORE)
 
 
 def _follow_table(folder: InputFolder, table: str, schema: StructType, pace: Pace) -> DataFrame:

@@ -15,12 +15,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from reeltally.schema import FEED_SCHEMA, HEADER, LINE_SCHEMA, MOVIE_COLUMNS, MOVIE_SCHEMA, NUMERIC_COLUMNS
 from reeltally.sources.outputs import Output
 
-SCHEMAS = {"movies": MOVIE_SCHEMA, "movie_feed": FEED_SCHEMA, "movie_lines": LINE_SCHEMA, "headerless_lines": LINE_SCHEMA}
+SCHEMAS = {
+    "movies": MOVIE_SCHEMA,
+    "movie_feed": FEED_SCHEMA,
+    "movie_lines": LINE_SCHEMA,
+    "headerless_lines": LINE_SCHEMA,
+}
 MONDAY = datetime(2025, 1, 6, tzinfo=UTC)
 
-ODD_NAMES = ("", " ", "Ann ", "\tAnn\t", "Ann ", "ANN", 'Bo "B" Ro, Jr.', "Žofie", "～", "\U0001f3ac", "a\\b")
+ODD_NAMES = ("", " ", "Ann ", "\tAnn\t", "Ann\u00a0", "ANN", 'Bo "B" Ro, Jr.', "Žofie", "～", "\U0001f3ac", "a\\b")
 ODD_NUMBERS = (
-    *("n/a", "1,204", "12K", "1.5", "7.", ".5", "1e3", "NaN", "٣", "- 3", '1"', "7 ", "1" * 19),
+    *("n/a", "1,204", "12K", "1.5", "7.", ".5", "1e3", "NaN", "٣", "- 3", '1"', "7\u00a0", "1" * 19),
     *(" ", "\t", " 150\t", "+170", "-4", "007", "2147483647", "2147483648", "-2147483649"),
 )
 

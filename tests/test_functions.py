@@ -52,7 +52,7 @@ def test_number_spellings(spark, configure, ansi):
         "2147483648": (2**31, None, 2.0**31),
         "9" * 18: (10**18 - 1, None, 1e18),
         "1.50": (None, None, 1.5),
-        **dict.fromkeys(["", " ", "1" * 19, "7.", ".5", "1e3", "NaN", "7d", "1 2", "٣", "7\n", "7 "], (None,) * 3),
+        **dict.fromkeys(["", " ", "1" * 19, "7.", ".5", "1e3", "NaN", "7d", "1 2", "٣", "7\n", "7\u00a0"], (None,) * 3),
     }
     parsers = (numbers.whole_number, numbers.small_whole_number, numbers.decimal_number)
     assert apply(spark, lambda text: F.struct(*[parse(text) for parse in parsers]), cases) == list(cases.values())
@@ -81,7 +81,7 @@ def test_halves_go_toward_positive_infinity(spark):
 
 
 def test_name_keys_lose_tabs_but_not_no_break_spaces(spark):
-    names = {"\t\x00 Ann B\n": "Ann B", "Ann ": "Ann ", "Ann\x7f": "Ann\x7f", " ": "", None: ""}
+    names = {"\t\x00 Ann B\n": "Ann B", "Ann\u00a0": "Ann\u00a0", "Ann\x7f": "Ann\x7f", " ": "", None: ""}
     assert apply(spark, name_key, names) == list(names.values())
 
 

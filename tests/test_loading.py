@@ -88,7 +88,7 @@ def test_headerless_files_keep_their_order_across_blocks(spark, odd_tables, tmp_
 
 def test_the_face_report_reads_the_headerless_output(spark, tmp_path):
     record = csv_line(movie(facenumber_in_poster=2))
-    folder = write_files(tmp_path / "in", {"a.csv": [HEADER, record] * 2, "_b/c.csv": [], "d.csv": [HEADER]})
+    folder = write_files(tmp_path / "in", {"a.csv": [HEADER, record] * 2, "b/c.csv": [], "d.csv": [HEADER]})
     loading.drop_header_lines(spark, folder, tmp_path / "out")
     assert reports.faces_by_color(spark, tmp_path / "out").collect() == [("Color", 4)]
 
@@ -96,5 +96,6 @@ def test_the_face_report_reads_the_headerless_output(spark, tmp_path):
 def test_the_full_ranking_is_in_order_across_its_files(spark, odd_tables, as_if_large, tmp_path):
     ranking = leaderboards.director_full_ranking(spark, odd_tables, tmp_path).orderBy("place").collect()
     assert len(builders.published_files(spark, tmp_path, "report")) > 1
-    names = [line.removeprefix("DIRECTOR NAME: ").split(", TOTAL")[0] for line in builders.published_lines(spark, tmp_path)]
+    lines = builders.published_lines(spark, tmp_path)
+    names = [line.removeprefix("DIRECTOR NAME: ").split(", TOTAL")[0] for line in lines]
     assert names == ["null" if row.director_name is None else row.director_name for row in ranking]

@@ -42,7 +42,7 @@ def test_keyed_rows_are_replaced_through_patches_and_snapshots(spark, tmp_path):
     for update in [{"a": [1, 1], "b": [2]}, {"a": [3], "c": [4]}, {"b": []}, {"c": [5, 6]}, {"b": [7], "a": []}]:
         rows = [(key, value) for key, values in update.items() for value in values]
         keys = spark.createDataFrame([(key,) for key in update], "key string")
-        table.replace(keys, spark.createDataFrame(rows, table.schema))
+        table.replace(spark.createDataFrame(rows, table.schema), keys)
         expected |= update
         assert sorted(table.read().collect()) == [(key, value) for key in sorted(expected) for value in expected[key]]
     assert [version.label for version in table.output.published()][:2] == ["patch", "snapshot"]

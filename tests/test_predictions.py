@@ -105,13 +105,14 @@ def test_planted_budget_errors_are_undone_and_sound_budgets_left(spark, sample,
     assert all((row.repair, row.repaired_budget) == ("none", row.budget) for row in found if row.movie_link is None)
     for repair, least_share in {"none": 0.995, "currency": 0.97, "unit": 0.97}.items():
         rows = [row for row in found if row.movie_link and truth[row.movie_link][1] == repair]
-        restored = [row.repair == repair and abs(row.repaired_budget / truth[row.movie_link][0] - 1) < 0.2 for row in rows]
-        assert np.mean(restored) >= least_share
+        restored = [row for row in rows if abs(row.repaired_budget / truth[row.movie_link][0] - 1) < 0.2]
+        assert sum(row.repair == repair for row in restored) >= least_share * len(rows) > 0
 
 
 def test_a_budget_in_thousands_no_longer_makes_a_leader(spark, sample, tmp_path):
     movies = read_rows(sample, "movies")
-    ordinary = next(row for row in movies if row["gross"] and row["budget"] and 0.8 < row["gross"] / row["budget"] < 1.2)
+    priced = (row for row in movies if row["gross"] and row["budget"])
+    ordinary = next(row for row in priced if 0.8 < row["gross"] / row["budget"] < 1.2)
     slip = ordinary | {"director_name": "Lucky", "color": "Color"}
     slip |= {"num_critic_for_reviews": 101, "budget": ordinary["budget"] // 1000}
     folder = write_tables(tmp_path, movies=[*movies, slip])

@@ -86,7 +86,7 @@ def test_late_readings_make_unmake_and_renumber_changes(spark, tmp_path, monkeyp
 
 def test_arriving_text_files_are_ingested_or_quarantined(spark, tmp_path):
     # The two damaged lines are made up.
-    lines = [HEADER, csv_line(movie(director_name="Ann ")), csv_line(movie(gross="n/a")), "cut", csv_line(movie(color=""))]
+    lines = [HEADER, *map(csv_line, [movie(director_name="Ann "), movie(gross="n/a"), movie(color="")]), "cut"]
     folder, out = write_files(tmp_path / "in", {"new.csv": lines}), tmp_path / "out"
     cohorts.stream_cohort_ingest(spark, folder, out)
     write_files(tmp_path / "in", {"archive/old.csv": lines[:2]})
