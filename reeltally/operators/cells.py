@@ -6,6 +6,7 @@ The rows have a ``point``, an array of doubles, and a 64-bit ``seed``.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 
 from reeltally.operators.randomness import uniforms
 
-POINTS_PER_CELL = 50_000
 SAMPLE_PER_CELL = 32
 MAX_DEPTH = 16
 
@@ -91,6 +91,30 @@ def split_into_cells(points: DataFrame, count: int, cells: int) -> tuple[CellTre
     return tree, points.withColumn("cell", cell_of("point", "seed"))
 
 
+def visit_cells(
+    visitors: DataFrame,
+    residents: DataFrame,
+    meet: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    party_size: int,
+) -> DataFrame:
+    """Call ``meet(visitors, residents)`` for the cells that have both.
+
+    A cell with many visitors receives them in parties, each in a task with its own copy of the residents.
+    The broadcast table of parties has a row per cell, so at most ``2**MAX_DEPTH``.
+    """
+
+    def meet_if_both(party: pa.Table, hosts: pa.Table) -> pa.Table:
+        return meet(party, hosts) if party.num_rows and hosts.num_rows else pa.table({})
+
+    counts = F.broadcast(visitors.groupBy("cell").agg(F.ceil(F.count("*") / party_size).alias("parties")))
+    parties = visitors.join(counts, "cell").selectExpr("*", "pmod(seed, parties) AS party")
+    hosts = residents.join(counts, "cell").selectExpr("*", "explode(sequence(0, parties - 1)) AS party")
+    # Both sides stem from the same rows; fresh aliases let the analyzer tell their columns apart.
+    meetings = parties.groupBy("cell", "party").cogroup(hosts.toDF(*hosts.columns).groupBy("cell", "party"))
+    return meetings.applyInArrow(meet_if_both, schema)
+
+
 def coordinates(table: pa.Table) -> np.ndarray:
     """The points of a non-empty table, one per row of the matrix."""
     return table["point"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)

@@ -1,11 +1,13 @@
-"""Choosing the one row that speaks for a movie.
+"""Choosing the one row that speaks for a movie or for a reading.
 
-Each task reduces its copies of a movie to one before the shuffle.
+Each task reduces its own copies before the shuffle, so it doesn't matter how many there are.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.schema import MOVIE_COLUMNS
@@ -28,11 +30,18 @@ def latest_readings(feed: DataFrame, columns: Sequence[str], per: Sequence[str]
     return _greatest(feed, keys, [*READING_ORDER, *(name for name in columns if name not in keys)])
 
 
+def first_deliveries(feed: DataFrame) -> DataFrame:
+    """Each record_id of a stream once. A stream's ``dropDuplicates`` alone would shuffle every copy."""
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["record_id"], return_index=True)[1])
+
+    return feed.mapInArrow(drop_nearby_copies, feed.schema).dropDuplicates(["record_id"])
+
+
 def _greatest(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per key, the row that is greatest column by column, with null lowest."""
-    linked = rows.where("movie_link IS NOT NULL").select(*keys, *columns)
-    if rows.isStreaming:
-        return linked.groupBy(*keys).agg(F.max(F.struct(*columns)).alias("chosen")).select(*keys, "chosen.*")
-    # Links all begin alike, so they sort much faster behind their hash.
-    window = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*map(F.desc, columns))
-    return linked.withColumn("_place", F.row_number().over(window)).where("_place = 1").drop("_place")
+    # The aggregate sorts by its keys. Links all begin alike, and sort much faster behind their hash.
+    groups = rows.where("movie_link IS NOT NULL").groupBy(F.xxhash64(*keys).alias("hash"), *keys)
+    return groups.agg(F.max(F.struct(*columns)).alias("chosen")).select(*keys, "chosen.*")

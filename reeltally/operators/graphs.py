@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -17,6 +18,7 @@ from reeltally.sources.scratch import checkpoint, scratch_folder, stage
 
 DAMPING = 0.85
 STEPS_PER_CHECKPOINT = 5
+EDGES_PER_PARTITION = 200_000
 EDGES_IN_ONE_TASK = 50_000
 
 
@@ -35,11 +37,14 @@ class PlacedEdges:
 @contextmanager
 def place_edges(edges: DataFrame, node: str, other_end: str) -> Iterator[PlacedEdges]:
     """Lay the edges out by the column ``node`` for the length of the block."""
+    spark = edges.sparkSession
+    # Adaptive execution can't merge the partitions of a cached table, so a small graph is given few.
+    needed = max(math.ceil(edges.count() / EDGES_PER_PARTITION), spark.sparkContext.defaultParallelism)
     salting = Salting.of(edges, [node])
     spread = salting.spread(edges, F.col(other_end))
-    spread = spread.repartition(shuffle_partitions(edges.sparkSession), *salting.join_keys)
+    spread = spread.repartition(min(needed, shuffle_partitions(spark)), *salting.join_keys)
     # Without its number in the class name, each step of a loop runs the code that the JVM has compiled already.
-    shared_code = default_setting(edges.sparkSession, "spark.sql.codegen.useIdInClassName", "false")
+    shared_code = default_setting(spark, "spark.sql.codegen.useIdInClassName", "false")
     with shared_code, cached(spread.sortWithinPartitions(*salting.join_keys)) as placed:
         yield PlacedEdges(placed, salting)
 

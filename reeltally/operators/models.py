@@ -20,6 +20,7 @@ from reeltally.schema import NUMERIC_COLUMNS
 
 GENRE_FEATURES = 24
 RIDGE_PENALTY = 1e-3
+NEWTON_STEPS = 4
 
 # The effect of the budget may bend at these amounts: far outside them it is seldom in the usual unit.
 BUDGET_BENDS = (1e5, 1e8, 3e8, 1e9)
@@ -72,7 +73,7 @@ class Features:
     def _fit(self, training: DataFrame, family: str, default: float | None) -> Column:
         if training.isEmpty():
             return F.lit(default).cast("double")
-        regression = GeneralizedLinearRegression(family=family, regParam=RIDGE_PENALTY, maxIter=8, tol=0.01)
+        regression = GeneralizedLinearRegression(family=family, regParam=RIDGE_PENALTY, maxIter=NEWTON_STEPS)
         model = regression.fit(training.withColumn("features", array_to_vector("inputs")))
         terms = [f"{weight:.17g}D * double({name})" for name, weight in zip(self.columns, model.coefficients)]
         return F.expr(" + ".join(terms)) + model.intercept

@@ -1,4 +1,4 @@
-"""The nearest neighbors of every point, in two shuffles and without comparing all pairs.
+"""The nearest neighbors of every point, without comparing all pairs.
 
 Each point first searches its own cell. That bounds how far its true neighbors can be, and it then
 visits only the other cells that begin within this distance. The result is exact, up to the order of
@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.cells import (
-    POINTS_PER_CELL,
     CellTree,
     coordinates,
     lists_by_row,
     nudged,
     split_into_cells,
+    visit_cells,
     with_columns,
 )
 from reeltally.operators.joins import shuffle_partitions
@@ -26,6 +26,7 @@ from reeltally.operators.ranking import first_rows
 from reeltally.sources.outputs import empty_table
 from reeltally.sources.scratch import checkpoint
 
+POINTS_PER_CELL = 50_000
 POINTS_PER_LEAF = 64
 QUERIES_PER_BATCH = 50_000
 SEARCHED_SCHEMA = """name string, point array<double>, seed bigint, cell bigint, radius double,
@@ -52,18 +53,15 @@ def nearest_neighbors(points: DataFrame, count: int, points_per_cell: int = POIN
         return with_columns(residents, radius=radii, visits=visits, found=lists_by_row(rows, found, size))
 
     def search_visited_cell(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        if not (visitors.num_rows and residents.num_rows):
-            return pa.table({})
         rows, found, _ = _search(visitors, residents, visitors["radius"].to_numpy(), count)
         return pa.Table.from_struct_array(found).add_column(0, "name", visitors["name"].take(rows))
 
     searched = checkpoint(placed.groupBy("cell").applyInArrow(search_own_cell, SEARCHED_SCHEMA))
-    visitors = searched.selectExpr("inline(transform(visits, cell -> struct(name, point, seed, radius, cell)))")
+    visitors = searched.selectExpr("name", "point", "seed", "radius", "explode(visits) AS cell")
     residents = searched.select("name", "point", "seed", "cell")
-    abroad = visitors.groupBy("cell").cogroup(residents.groupBy("cell"))
-    candidates = searched.select("name", F.inline("found")).where("neighbor != name")
-    candidates = candidates.unionByName(abroad.applyInArrow(search_visited_cell, PAIR_SCHEMA))
-    return first_rows(candidates, ["name"], ["distance", "neighbor"], count)
+    abroad = visit_cells(visitors, residents, search_visited_cell, PAIR_SCHEMA, 2 * points_per_cell)
+    at_home = searched.select("name", F.inline("found")).where("neighbor != name")
+    return first_rows(at_home.unionByName(abroad), ["name"], ["distance", "neighbor"], count)
 
 
 def _search(

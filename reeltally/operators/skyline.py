@@ -13,11 +13,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.cells import POINTS_PER_CELL, coordinates, split_into_cells, with_columns
+from reeltally.operators.cells import coordinates, split_into_cells, visit_cells, with_columns
 from reeltally.operators.joins import shuffle_partitions
 from reeltally.sources.scratch import checkpoint
 
-TIER_SCHEMA = "point array<double>, tier int, cell bigint"
+TIER_SCHEMA = "point array<double>, seed bigint, tier int, cell bigint"
+POINTS_PER_CELL = 20_000
 VISITORS_PER_BATCH = 1000
 
 
@@ -27,18 +28,18 @@ def pareto_tiers(points: DataFrame, last_tier: int, points_per_cell: int = POINT
     Random groups drop most of their points, and the survivors are grouped again until they fit one
     task. If that stops paying because the tiers themselves are large, they are settled cell by cell.
     """
-    left = checkpoint(points.select("point").distinct().withColumn("tier", F.lit(1)))
+    left = checkpoint(points.select("point").distinct().selectExpr("point", "xxhash64(point) AS seed", "1 AS tier"))
     count = left.count()
     groups = max(math.ceil(count / points_per_cell), shuffle_partitions(points.sparkSession))
     while count:
-        grouped = left.withColumn("cell", F.pmod(F.xxhash64(F.lit(groups), "point"), F.lit(groups)))
+        grouped = left.withColumn("cell", F.pmod(F.xxhash64(F.lit(groups), "seed"), F.lit(groups)))
         left = _rank_within_cells(grouped, last_tier)
         if groups == 1:
             break
         before, count = count, left.count()
         groups = math.ceil(count / points_per_cell)
         if groups > 1 and 2 * count > before:
-            left = _rank_across_cells(left, count, groups, last_tier)
+            left = _rank_across_cells(left, count, points_per_cell, last_tier)
             break
     return left.select("point", "tier")
 
@@ -57,32 +58,32 @@ def _rank_within_cells(points: DataFrame, last_tier: int) -> DataFrame:
                 waiting = waiting[tiers[waiting] <= last_tier]
         return with_columns(cell, tier=tiers).filter(tiers <= last_tier)
 
-    return checkpoint(points.select("point", "tier", "cell").groupBy("cell").applyInArrow(rank, TIER_SCHEMA))
+    return checkpoint(points.groupBy("cell").applyInArrow(rank, TIER_SCHEMA))
 
 
-def _rank_across_cells(points: DataFrame, count: int, cells: int, last_tier: int) -> DataFrame:
+def _rank_across_cells(points: DataFrame, count: int, points_per_cell: int, last_tier: int) -> DataFrame:
     """Each point visits just the cells that could beat it; every visit settles one more tier."""
-    tree, placed = split_into_cells(points.withColumn("seed", F.xxhash64("point")), count, cells)
+    cells = max(math.ceil(count / points_per_cell), shuffle_partitions(points.sparkSession))
+    tree, placed = split_into_cells(points, count, cells)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, VISITORS_PER_BATCH):
-                visitors = batch.slice(start, VISITORS_PER_BATCH).drop_columns("cell")
+                visitors = batch.slice(start, VISITORS_PER_BATCH).select(["point", "seed", "tier"])
                 rows, visited = tree.cells_above(coordinates(pa.table(visitors)))
                 yield visitors.take(rows).append_column("cell", pa.array(visited))
 
     def challenge(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        if not (visitors.num_rows and residents.num_rows):
-            return visitors
         values, tiers = coordinates(visitors), visitors["tier"].to_numpy().copy()
         for point, tier in zip(coordinates(residents), residents["tier"].to_numpy()):
             tiers[_beaten_by(point, values, np.flatnonzero(tiers <= tier))] = tier + 1
-        return with_columns(visitors, tier=tiers)
+        return with_columns(visitors.select(["point"]), tier=tiers)
 
     left = _rank_within_cells(placed, last_tier)
     for _ in range(last_tier):
-        visits = left.mapInArrow(send, TIER_SCHEMA).groupBy("cell").cogroup(left.groupBy("cell"))
-        tiers = visits.applyInArrow(challenge, TIER_SCHEMA).groupBy("point").agg(F.max("tier").alias("tier"))
+        visitors = checkpoint(left.mapInArrow(send, TIER_SCHEMA))
+        verdicts = visit_cells(visitors, left, challenge, "point array<double>, tier int", points_per_cell)
+        tiers = verdicts.groupBy("point").agg(F.max("tier").alias("tier"))
         left = checkpoint(tiers.where(F.col("tier") <= last_tier).join(left.drop("tier"), "point"))
     return left
 

@@ -83,11 +83,11 @@ class SlicedWindow:
             ranked.groupBy(self._piece)
             .agg(F.count("*").alias("rows"), F.max(value).alias(value), F.max(name).alias("below_last"))
             .withColumn("earlier", F.sum("rows").over(self._earlier_slices))
+            .withColumn("goes_on", F.lead(SLICE).over(self._across_slices).isNotNull())
         )
         # A slice's last value may go on in the following slices, and then keeps the count it began with.
-        ties = ends.groupBy(*self.groups, value).agg(
-            F.min(zero_if_null("earlier") + F.col("below_last")).alias("_below_tie")
-        )
+        began_with = F.min(zero_if_null("earlier") + F.col("below_last")).alias("_below_tie")
+        ties = ends.where("goes_on").groupBy(*self.groups, value).agg(began_with)
         rows = self._carry(ranked, ends, F.col("earlier"))
         rows = null_safe_join(rows, F.broadcast(ties), [*self.groups, value], "left")
         below = F.coalesce("_below_tie", zero_if_null("_carry") + F.col(name))

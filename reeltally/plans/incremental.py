@@ -12,7 +12,7 @@ from reeltally.operators.mean_states import finish_means, merge_means
 from reeltally.operators.records import screen_lines, strict_fields
 from reeltally.operators.scoring import LIKES
 from reeltally.schema import FEED_SCHEMA, MOVIE_COLUMNS, MOVIE_SCHEMA
-from reeltally.sources.inputs import read_feed, read_lines, read_movies
+from reeltally.sources.inputs import MOVIES, read_feed, read_lines, read_movies
 from reeltally.sources.keyed_table import KeyedTable
 from reeltally.sources.outputs import Output
 
@@ -30,7 +30,7 @@ class MovieStore:
     """
 
     def __init__(self, output: Output):
-        self._movies = KeyedTable(output / "movies", "movie_link", STORED_MOVIE_SCHEMA)
+        self._movies = KeyedTable(output / MOVIES, "movie_link", STORED_MOVIE_SCHEMA)
         self._unlinked_movies = output / "unlinked_movies"
         self._unlinked_readings = KeyedTable(output / "unlinked_readings", "record_id", FEED_SCHEMA)
 
@@ -108,6 +108,7 @@ def upsert_movies(spark: SparkSession, input_dir: str, output_dir: str | None =
     """Merge the feed into the stored table, giving one current row per movie.
 
     The first run into an output folder stores the typed table. Later ones need only a batch of the feed.
+    The output folder can be given to any batch job that reads the typed table.
     """
     store = MovieStore(Output(spark, output_dir))
     if not store.exists():

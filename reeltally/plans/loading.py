@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.text import empty_to_null
-from reeltally.operators.joins import join_lookup
+from reeltally.operators.joins import join_lookup, shuffle_partitions
 from reeltally.operators.records import (
     field,
     field_text,
@@ -23,7 +23,8 @@ from reeltally.sources.outputs import Output
 
 BROKEN_LINES = "broken_lines"
 STAGED_FIELDS = "staged_fields"
-LINES_PER_BLOCK = 500_000
+MIN_BLOCK_LINES = 1_000
+MAX_BLOCK_LINES = 500_000
 
 
 def load_movies_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,15 +50,18 @@ def drop_header_lines(
     input_dir: str,
     output_dir: str | None = None,
     header: str = HEADER,
-    lines_per_block: int = LINES_PER_BLOCK,
+    lines_per_block: int | None = None,
 ) -> DataFrame:
     """Rewrite files without any copy of their header, and number the remaining lines anew.
 
     A file is handled in blocks of consecutive line numbers, so a huge one is shared among many tasks.
     Its lines lie in order under ``lines/file_name=NAME/block=NUMBER/``.
     """
-    lines = without_headers(read_lines(spark, input_dir, numbered=True), header)
-    lines = lines.withColumn("block", F.expr(f"line_no div {lines_per_block:d}"))
+    lines = read_lines(spark, input_dir, numbered=True)
+    if lines_per_block is None:
+        half_a_task = lines.count() // (2 * shuffle_partitions(spark))
+        lines_per_block = min(max(half_a_task, MIN_BLOCK_LINES), MAX_BLOCK_LINES)
+    lines = without_headers(lines, header).withColumn("block", F.expr(f"line_no div {lines_per_block:d}"))
     block = ["file_name", "block"]
 
     with Output(spark, output_dir).publish() as version:

@@ -155,7 +155,7 @@ def language_means(spark: SparkSession, input_dir: str, cohort: Cohort = DEFAULT
 
 
 def language_means_in_sql(spark: SparkSession, input_dir: str, cohort: Cohort = DEFAULT_COHORT) -> DataFrame:
-    """The same means as an analyst gets them, through a chain of named views."""
+    """The means per language as an analyst gets them, through a chain of named views."""
     create_funnel_views(read_movies(spark, input_dir), cohort)
     ratings = spark.sql("SELECT language, coalesce(imdb_score, 0) AS rating FROM cohort_rows")
     ratings.createOrReplaceTempView("cohort_ratings")
@@ -173,7 +173,7 @@ def rating_states(spark: SparkSession, input_dir: str, cohort: Cohort = DEFAULT_
 def language_means_from_years(
     spark: SparkSession, input_dir: str, cohort: Cohort = DEFAULT_COHORT
 ) -> DataFrame:
-    """The means per language once more, merged from a sum and a count per release year."""
+    """The means per language, merged from a sum and a count per release year."""
     years = merge_means(rating_states(spark, input_dir, cohort), "language", "title_year")
     return finish_means(merge_means(years, "language"))
 
@@ -186,7 +186,7 @@ def like_states(spark: SparkSession, input_dir: str, cohort: Cohort = DEFAULT_CO
 
 
 def merged_like_states(spark: SparkSession, input_dir: str, cohort: Cohort = DEFAULT_COHORT) -> DataFrame:
-    """Those sums and counts, added up per director."""
+    """The sums and counts of movie likes, added up per director."""
     return merge_means(like_states(spark, input_dir, cohort), "director_name").drop("parts")
 
 
@@ -260,7 +260,7 @@ def stacked_components(spark: SparkSession, input_dir: str, cohort: Cohort = DEF
 
 
 def summed_components(spark: SparkSession, input_dir: str, cohort: Cohort = DEFAULT_COHORT) -> DataFrame:
-    """Each director's total from those lists, as a check on ``director_totals``."""
+    """Each director's total as the sum of their five component rows."""
     components = stacked_components(spark, input_dir, cohort)
     return components.groupBy("director_name").agg(F.sum("score").alias("total_score"))
 

@@ -15,6 +15,7 @@ from reeltally.operators.joins import join_lookup
 from reeltally.operators.records import parse_movies
 from reeltally.schema import FEED_SCHEMA, LINE_SCHEMA, MOVIE_SCHEMA
 from reeltally.sources.files import Location
+from reeltally.sources.keyed_table import KeyedTable
 from reeltally.sources.outputs import TABLE_PREFIX, VERSION_NAME, Output
 from reeltally.sources.scratch import stage
 
@@ -68,10 +69,13 @@ class InputFolder:
 
 
 def read_movies(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The typed movie table, or the records of the CSV files if the folder holds no tables."""
+    """The typed movie table, be it plain or one that the feed is merged into; else the CSV files' records."""
     folder = InputFolder(spark, input_dir)
     if folder.holds_tables:
         return folder.read_table(MOVIES, MOVIE_SCHEMA)
+    merged = Output(spark, input_dir) / MOVIES
+    if merged.current():
+        return KeyedTable(merged, "movie_link", MOVIE_SCHEMA).read()
     return parse_movies(read_lines(spark, input_dir))
 
 

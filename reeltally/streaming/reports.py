@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.dates import utc_date
 from reeltally.functions.measures import zero_if_null
 from reeltally.operators.cohort import DEFAULT_COHORT, Cohort
-from reeltally.operators.current_rows import latest_readings
+from reeltally.operators.current_rows import first_deliveries, latest_readings
 from reeltally.operators.ranking import LEADERBOARD_LENGTH, top_places
 from reeltally.operators.records import field, split_records, strict_faces
 from reeltally.operators.scoring import DIRECTOR_COLUMNS, score_directors
@@ -97,7 +97,7 @@ def stream_daily_language_scores(
             utc_date("scraped_at").alias("scrape_day"),
             utc_date("received_at").alias("received_day"),
         )
-        .dropDuplicates(["record_id"])
+        .transform(first_deliveries)
         .groupBy("scrape_day", "language")
         .agg(
             F.count("*").alias("readings"),

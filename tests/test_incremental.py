@@ -1,8 +1,10 @@
 import pytest
 
-from reeltally.plans import incremental, incremental_sql, scorecards
-from reeltally.plans.cohorts import cohort_funnel_views
+from reeltally.operators.scoring import score, tally
+from reeltally.plans import incremental, incremental_sql, scorecards, steps_sql
+from reeltally.plans.cohorts import cohort_funnel_views, cohort_movie_measures
 from reeltally.schema import HEADER
+from reeltally.sources.inputs import read_movies
 from reeltally.sources.outputs import Output, Version
 from tests.builders import csv_line, movie, read_rows, reading, write_files, write_tables
 from tests.comparison import assert_matches_sql
@@ -40,6 +42,7 @@ def test_a_stopped_merge_leaves_the_earlier_table(spark, tmp_path, monkeypatch):
     shown = ("gross", "record_id", "change_kind")
     assert incremental.MovieStore(Output(spark, out)).read().select(*shown).collect() == [(1, None, "kept")]
     assert incremental.upsert_movies(spark, batch, out).select(*shown).collect() == [(2, 7, "updated")]
+    assert read_movies(spark, out).select("movie_link", "gross").collect() == [("film", 2)]
 
 
 def test_a_file_added_again_replaces_its_contribution(spark, tmp_path):
@@ -70,6 +73,12 @@ def test_the_feed_can_be_scored_on_a_given_scale_without_the_table(spark, tmp_pa
     assert scored.collect() == [(1, None, 250.0, 1)]
 
 
+def test_the_stored_cohort_can_be_scored(spark, odd_tables, tmp_path):
+    cohort_movie_measures(spark, odd_tables, tmp_path)
+    scored = score(tally(Output(spark, tmp_path).read_table("cohort_movie_measures"), "director_name"))
+    assert_matches_sql(scored.select("director_name", "total_score"), steps_sql.DIRECTOR_TOTALS, odd_tables)
+
+
 def test_funnel_stages_can_be_read_by_name(spark, odd_tables):
     for row in cohort_funnel_views(spark, odd_tables).collect():
         assert spark.sql(f"SELECT count(*) FROM {row.stage}").first()[0] == row.row_count

@@ -51,6 +51,10 @@ def test_both_readings_come_from_one_scan(spark, odd_tables, final_plan):
     assert final_plan(file_audits.table_text_reconciliation(spark, odd_tables)).count("FileScan") == 1
 
 
-@pytest.mark.parametrize("job", [leaderboards.top_directors_per_language, leaderboards.top_directors_distinct_movies])
-def test_groups_are_cut_before_their_shuffle(spark, odd_tables, final_plan, job):
-    assert re.search(r"WindowGroupLimit .*, Partial", final_plan(job(spark, odd_tables)))
+def test_top_lists_are_cut_before_their_shuffle(spark, odd_tables, final_plan):
+    plan = final_plan(leaderboards.top_directors_per_language(spark, odd_tables))
+    assert re.search(r"WindowGroupLimit .*, Partial", plan)
+
+
+def test_copies_of_a_movie_are_reduced_before_their_shuffle(spark, odd_tables, final_plan):
+    assert "partial_max(struct(" in final_plan(leaderboards.top_directors_distinct_movies(spark, odd_tables))
