@@ -96,8 +96,12 @@ def means() -> dict[str, Column]:
 
 
 def comparable_means() -> dict[str, Column]:
-    """The means at nine decimals, so that noise in the last bits doesn't part equal ones."""
-    return {measure: F.round(mean, 9) for measure, mean in means().items()}
+    """The means at nine decimals, so that noise in the last bits doesn't part equal ones.
+
+    Many profit ratios end exactly on a half. The factor is a hair over 1e9, which sends
+    those away from zero whichever side of the half the noise has put them on.
+    """
+    return {measure: F.rint(mean * (1e9 + 1e-5)) / 1e9 for measure, mean in means().items()}
 
 
 def maxima(tallies: DataFrame, *groups: str) -> DataFrame:

@@ -3,10 +3,10 @@
 import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.functions.measures import add_up
+from reeltally.functions.measures import add_up, ratio_or_zero
 from reeltally.operators.cohort import DEFAULT_COHORT, Cohort
 from reeltally.operators.joins import join_lookup, with_statistics
 from reeltally.operators.neighbors import nearest_neighbors
@@ -32,15 +32,11 @@ def standardised_profiles(movies: DataFrame, cohort: Cohort) -> DataFrame:
     named = measured_cohort(movies, cohort).where("director_name IS NOT NULL")
     tallies = tally(named, "director_name").withColumns(means())
     profiles = computed_once(tallies.select("director_name", "row_count", *MEASURES))
-    moments = [
-        f"""struct(avg({name}) AS centre,
-                   if(max({name}) - min({name}) > {NOISE} * max(abs({name})), stddev_pop({name}), NULL) AS spread
-            ) AS {name}"""
-        for name in MEASURES
-    ]
-    standardised = [f"coalesce(({name} - of.{name}.centre) / of.{name}.spread, 0) AS {name}" for name in MEASURES]
-    rows = with_statistics(profiles, "of", profiles.selectExpr(*moments))
-    return checkpoint(rows.selectExpr("director_name", "row_count", *standardised))
+    rows = with_statistics(profiles, "moments", profiles.agg(*map(_moments, MEASURES)))
+    standardised = {
+        name: ratio_or_zero(F.expr(f"{name} - moments.{name}.mean"), f"moments.{name}.deviation") for name in MEASURES
+    }
+    return checkpoint(rows.withColumns(standardised).drop("moments"))
 
 
 def similar_directors(
@@ -102,6 +98,11 @@ def learned_measure_weights(
         return version.write_table("weights", rows)
 
 
+def _moments(name: str) -> Column:
+    varies = f"max({name}) - min({name}) > {NOISE} * max(abs({name}))"
+    return F.expr(f"struct(avg({name}) AS mean, if({varies}, stddev_pop({name}), 0) AS deviation) AS {name}")
+
+
 def _fit_segments(profiles: DataFrame, segments: int) -> KMeansModel:
     """A start can spend its segments on a few extreme directors, so a poor one is followed by others."""
     total_squares = profiles.agg(add_up(*[F.sum(F.pow(name, 2)) for name in MEASURES])).first()[0]

@@ -51,8 +51,11 @@ class KeyedTable:
             stored = version.write_table("rows", rows.select(self.schema.names))
             if version.write_table("keys", (stored if keys is None else keys).select(self.key).distinct()).isEmpty():
                 raise NothingToPublish
-        if len(self._live_versions()) > 1 + self.max_patches:
+        live = len(self._live_versions())
+        if live > 1 + self.max_patches:
             self.replace_all(self.read())
+            # What was just folded stays until the next time, for readers who are still at it.
+            self.output.retire_own_versions(keep=1 + live)
 
     def _live_versions(self) -> list[Version]:
         """The newest snapshot, followed by its patches."""

@@ -7,6 +7,7 @@ from reeltally.operators.neighbors import nearest_neighbors
 from reeltally.operators.skyline import pareto_tiers
 from reeltally.plans import director_profiles as jobs
 from reeltally.plans import shared_sql
+from reeltally.plans.scorecards import director_percentile_scores
 from reeltally.sources.outputs import Output
 from tests.builders import movie, write_tables
 from tests.comparison import run_sql
@@ -91,3 +92,10 @@ def test_directors_who_differ_only_in_the_last_bits_are_alike(spark, tmp_path):
     assert jobs.learned_measure_weights(spark, folder).isEmpty()
     assert [row.distance for row in jobs.director_segments(spark, folder).collect()] == [0] * 30
     assert [row.distance for row in jobs.similar_directors(spark, folder).collect()] == [0] * 150
+
+
+def test_equal_means_that_end_on_a_half_share_their_percentile(spark, tmp_path):
+    # The profit ratio is 2.3333346875; adding up copies of it errs to either side.
+    movies = [movie(director_name=str(n), gross=10_666_671, budget=3_200_000) for n in range(1, 30) for _ in range(n)]
+    percentiles = director_percentile_scores(spark, write_tables(tmp_path, movies=movies))
+    assert {row.profit_pct for row in percentiles.collect()} == {0}
