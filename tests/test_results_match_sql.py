@@ -1,5 +1,7 @@
 """Every job against the SQL beside it, where SQL can state its result."""
 
+import re
+
 import pytest
 
 from reeltally.jobs import JOBS
@@ -16,8 +18,11 @@ def test_sample_tables(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_odd_rows_on_the_paths_for_large_input(spark, odd_tables, as_if_large, name):
-    assert_matches_sql(JOBS[name](spark, odd_tables), sql_of(name), odd_tables)
+def test_odd_rows_on_the_paths_for_large_input(spark, odd_tables, as_if_large, capsys, name):
+    result = JOBS[name](spark, odd_tables)
+    assert_matches_sql(result, sql_of(name), odd_tables)
+    result.explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
 
 
 @pytest.mark.parametrize("name", MAIN_JOBS)
