@@ -31,6 +31,19 @@ def slice_bounds(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[
     return pairwise([*run_starts(offsets_of(sizes)[:-1] // limit).tolist(), len(sizes)])
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Re-cut batches that are sorted by an integer key, so that no group is split. The groups must be bounded."""
+    held = []
+    for batch in batches:
+        keys = batch[key].to_numpy()
+        if last_start := run_starts(keys)[-1]:
+            yield pa.concat_batches([*held, batch[:last_start]])
+            held = []
+        held.append(batch[last_start:])
+    if held:
+        yield pa.concat_batches(held)
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each item starts when all are laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -78,6 +91,16 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return pieces.filter(is_word).dictionary_encode(), counts
 
 
+def key_columns(keys: pa.StructArray) -> np.ndarray:
+    """Document keys as rows of integers, the most significant first."""
+    return np.column_stack([field.to_numpy(False) for field in keys.flatten()])
+
+
+def corpus_order(keys: pa.StructArray, places: pa.Array) -> np.ndarray:
+    """The permutation that sorts rows by their document's key, and then by their place in the document."""
+    return np.lexsort([places.to_numpy(), *key_columns(keys).T[::-1]])
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a one-to-one map of 64-bit values in which every bit depends on all others."""
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9

@@ -11,6 +11,7 @@ from reeltally.sources.files import OwnFolder
 from reeltally.sources.scratch import scratch_folder, stage
 
 WHITE_SPACE = r"\x20\x09-\x0D"
+KEY_TYPE = "struct<unnamed: boolean, id: bigint, variant: bigint>"
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -37,6 +38,15 @@ def document_key(doc_id: Column, text: Column) -> Column:
     )
 
 
+def id_of(key: Column) -> Column:
+    return F.when(~key["unnamed"], key["id"])
+
+
+def join_keys(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join with the keys in the column ``doc``, which leaves the documents' columns as they are."""
+    return docs.join(keys, document_key(docs["doc_id"], docs["text"]) == keys["doc"], how)
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """``(doc_id, text, doc)``, where ``doc`` is the document's key."""
     return texts_of(docs).withColumn("doc", document_key(F.col("doc_id"), F.col("text")))
