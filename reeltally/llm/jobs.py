@@ -3,8 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.llm import bpe, credentials, packing, quality
-from reeltally.llm.corpus import read_documents, table_path
+from reeltally.llm import (
+    bpe,
+    credentials,
+    exact_dedup,
+    licenses,
+    line_dedup,
+    near_dedup,
+    packing,
+    passage_dedup,
+    quality,
+    simhash,
+)
+from reeltally.llm.corpus import read_documents, store, table_path
 
 FOLDS, HELD_OUT_FOLD = 4, 2
 
@@ -43,6 +54,43 @@ def secret_findings(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def license_findings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's licenses, where they stand, and how they differ from the published wording."""
+    return licenses.scan_licenses(read_documents(spark, input_dir))
+
+
+def document_fingerprints(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's SimHash, and how many others lie within three bits of it."""
+    return simhash.with_neighbors(store(simhash.fingerprints(read_documents(spark, input_dir)))).drop("doc")
+
+
+def exact_copies(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's group of texts that are equal but for white space, and the document that stays for it."""
+    verdicts = exact_dedup.exact_duplicates(spark, table_path(input_dir, "documents"))
+    return verdicts.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def near_copies(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's number of shingles and group of near copies, and whether it stays for that group."""
+    return near_dedup.near_duplicates(read_documents(spark, input_dir)).drop("doc")
+
+
+def repeated_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document without the runs of lines that stand earlier in the corpus, and where those were."""
+    return line_dedup.remove_repeated_lines(read_documents(spark, input_dir))
+
+
+def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How much of each document repeats 100 bytes that stand earlier in the corpus, and a digest of the rest."""
+    return passage_dedup.remove_repeated_passages(read_documents(spark, input_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's quality score and verdict, and whether its label was held out of the fit."""
     scores = quality.score_quality(read_documents(spark, input_dir), trusted_ids(spark, input_dir))
