@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,10 +16,8 @@ from reeltally.sources.scratch import checkpoint
 BROADCAST_BYTES = 32 * 2**20
 
 SALT = "_salt"
-HOT_SHARE = 0.001
 HOT_KEY_SAMPLE = 0.01
 MIN_SAMPLED_ROWS = 100
-MAX_SALTS = 1024
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -86,38 +85,42 @@ class Salting:
     """Splits the rows of hot keys over several tasks, and copies those keys' lookup rows to each."""
 
     keys: tuple[str, ...]
-    hot_hashes: tuple[int, ...]
-    salts: int
+    hashes_by_salts: dict[int, list[int]]
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> Salting:
-        """Find the hot keys in a sample. At most ``1 / HOT_SHARE`` can reach that share."""
+        """Find the keys that would fill more than half a partition, and give each a salt for every such half.
+
+        So there are fewer hot keys than twice the partitions, however large the input is.
+        """
+        partitions = shuffle_partitions(rows.sparkSession)
         hashes = rows.select(F.xxhash64(*keys).alias("hash")).sample(HOT_KEY_SAMPLE, seed=0)
         counts = computed_once(hashes.groupBy("hash").count())
-        enough = F.greatest(counts.agg(F.sum("count")).scalar() * HOT_SHARE, F.lit(MIN_SAMPLED_ROWS))
-        hot = counts.where(F.col("count") >= enough).collect()
-        salts = min(shuffle_partitions(rows.sparkSession), MAX_SALTS)
-        return cls(tuple(keys), tuple(row["hash"] for row in hot), salts)
+        halves = F.col("count") / counts.agg(F.sum("count")).scalar() * 2 * partitions
+        hot = counts.where(F.col("count") >= MIN_SAMPLED_ROWS).select("hash", halves.alias("halves"))
+        hashes_by_salts = {}
+        for row in hot.where("halves > 1").collect():
+            hashes_by_salts.setdefault(min(2 ** math.ceil(math.log2(row.halves)), partitions), []).append(row.hash)
+        return cls(tuple(keys), hashes_by_salts)
 
     @property
     def join_keys(self) -> list[str]:
-        return [*self.keys, SALT] if self.hot_hashes else list(self.keys)
+        return [*self.keys, SALT] if self.hashes_by_salts else list(self.keys)
 
     def spread(self, rows: DataFrame, by: Column | None = None) -> DataFrame:
         """Salt the large side, by default with the partition that a row is in.
 
         That parts even identical rows, and a retried task salts its rows as the first attempt did.
         """
-        if not self.hot_hashes:
+        if not self.hashes_by_salts:
             return rows
-        salt = F.pmod(F.spark_partition_id() if by is None else F.hash(by), F.lit(self.salts))
-        return rows.withColumn(SALT, F.when(self._is_hot(), salt).otherwise(0))
+        return rows.withColumn(SALT, F.pmod(F.spark_partition_id() if by is None else F.hash(by), self._salts()))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
-        if not self.hot_hashes:
+        if not self.hashes_by_salts:
             return lookup
-        last_salt = F.when(self._is_hot(), self.salts - 1).otherwise(0)
-        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salts() - 1)))
 
-    def _is_hot(self) -> Column:
-        return F.xxhash64(*self.keys).isin(*self.hot_hashes)
+    def _salts(self) -> Column:
+        hashed = F.xxhash64(*self.keys)
+        return F.coalesce(*(F.when(hashed.isin(hot), salts) for salts, hot in self.hashes_by_salts.items()), F.lit(1))

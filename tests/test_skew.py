@@ -1,5 +1,7 @@
 """The operators that spread a hot key over many tasks give what their one-task forms give."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -25,6 +27,14 @@ def test_a_hot_key_is_spread_and_the_others_are_not(rows, as_if_large):
     assert set(salts.values()) == {1}
 
 
+def test_salts_follow_the_rows_per_partition(spark, as_if_large, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    configure("spark.sql.shuffle.partitions", "5000")
+    rows = spark.range(100_000, numPartitions=2).selectExpr("if(id < 30000, -1, if(id < 30090, -2, id)) AS key")
+    copies = joins.Salting.of(rows, ["key"]).replicate(spark.range(-2, 1).toDF("key")).collect()
+    assert Counter(row.key for row in copies) == {-1: 4096, -2: 16, 0: 1}
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_lookup_loses_and_repeats_no_row(rows, as_if_large, how):
     lookup = rows.where("NOT key <=> '3'").groupBy("key").count()
