@@ -69,12 +69,23 @@ class CellTree:
             squared_gaps = np.concatenate([squared_gaps, beyond_cut[crosses]])
         return rows[len(points) :], nodes[len(points) :]
 
-    def cells_above(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a row and a cell that may hold a point at least as high on every axis."""
+    def upper_corners(self, of_cells: dict[int, list[float]]) -> np.ndarray:
+        """For every node, the highest value on each axis below it, from those of the cells that have points."""
+        known = np.array(list(of_cells.values()))
+        corners = np.full((2 ** (self.depth + 1), known.shape[1]), -np.inf)
+        corners[list(of_cells)] = known
+        for level in reversed(range(self.depth)):
+            nodes = np.arange(2**level, 2 ** (level + 1))
+            corners[nodes] = np.maximum(corners[2 * nodes], corners[2 * nodes + 1])
+        return corners
+
+    def cells_above(self, points: np.ndarray, corners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a row and a cell whose upper corner is at least as high on every axis."""
         rows, nodes = np.arange(len(points)), np.ones(len(points), np.int64)
         for _ in range(self.depth):
-            low = points[rows, self.axes[nodes]] <= self.cuts[nodes]
-            rows, nodes = np.concatenate([rows, rows[low]]), np.concatenate([2 * nodes + 1, 2 * nodes[low]])
+            rows, nodes = np.tile(rows, 2), np.concatenate([2 * nodes, 2 * nodes + 1])
+            reached = (points[rows] <= corners[nodes]).all(axis=1)
+            rows, nodes = rows[reached], nodes[reached]
         return rows, nodes
 
 

@@ -13,13 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.cells import coordinates, split_into_cells, visit_cells, with_columns
+from reeltally.operators.cells import CellTree, coordinates, split_into_cells, visit_cells, with_columns
 from reeltally.operators.joins import shuffle_partitions
 from reeltally.sources.scratch import checkpoint
 
 TIER_SCHEMA = "point array<double>, seed bigint, tier int, cell bigint"
 POINTS_PER_CELL = 20_000
 VISITORS_PER_BATCH = 1000
+BLOCK_POINTS = 64
 
 
 def pareto_tiers(points: DataFrame, last_tier: int, points_per_cell: int = POINTS_PER_CELL) -> DataFrame:
@@ -47,49 +48,66 @@ def pareto_tiers(points: DataFrame, last_tier: int, points_per_cell: int = POINT
 def _rank_within_cells(points: DataFrame, last_tier: int) -> DataFrame:
     def rank(cell: pa.Table) -> pa.Table:
         values, tiers = coordinates(cell), cell["tier"].to_numpy().copy()
-        # Whoever beats a point has a higher sum of ranks, and so comes before it.
-        rank_sums = sum(np.unique(axis, return_inverse=True)[1] for axis in values.T)
-        waiting = np.argsort(-rank_sums)
-        while len(waiting):
-            best, waiting = waiting[0], waiting[1:]
-            beaten = _beaten_by(values[best], values, waiting)
-            tiers[beaten] = np.maximum(tiers[beaten], tiers[best] + 1)
-            if tiers[best] == last_tier:
-                waiting = waiting[tiers[waiting] <= last_tier]
+        for tier in range(1, last_tier + 1):
+            unsettled = np.flatnonzero(tiers == tier)
+            tiers[unsettled] += _are_beaten(values[unsettled], values[tiers >= tier])
         return with_columns(cell, tier=tiers).filter(tiers <= last_tier)
 
     return checkpoint(points.groupBy("cell").applyInArrow(rank, TIER_SCHEMA))
 
 
 def _rank_across_cells(points: DataFrame, count: int, points_per_cell: int, last_tier: int) -> DataFrame:
-    """Each point visits just the cells that could beat it; every visit settles one more tier."""
+    """Settle one tier after the other. Only the points that may still be in it take part, on either side."""
     cells = max(math.ceil(count / points_per_cell), shuffle_partitions(points.sparkSession))
     tree, placed = split_into_cells(points, count, cells)
+    left = _rank_within_cells(placed, last_tier)
+    for tier in range(1, last_tier + 1):
+        contenders = left.where(F.col("tier") == tier)
+        if contenders.isEmpty():
+            break
+        beaten = _beaten_elsewhere(contenders, tree, points_per_cell).selectExpr("point", "1 AS step")
+        moved = left.join(beaten, "point", "left").withColumn("tier", F.expr("tier + coalesce(step, 0)"))
+        left = checkpoint(moved.drop("step").where(F.col("tier") <= last_tier))
+    return left
+
+
+def _beaten_elsewhere(points: DataFrame, tree: CellTree, party_size: int) -> DataFrame:
+    """A point visits only the other cells whose highest values are nowhere below its own."""
+    highest = [F.max(F.col("point")[axis]) for axis in range(len(points.first().point))]
+    corners = tree.upper_corners(dict(points.groupBy("cell").agg(F.array(highest)).collect()))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, VISITORS_PER_BATCH):
-                visitors = batch.slice(start, VISITORS_PER_BATCH).select(["point", "seed", "tier"])
-                rows, visited = tree.cells_above(coordinates(pa.table(visitors)))
-                yield visitors.take(rows).append_column("cell", pa.array(visited))
+                visitors = batch.slice(start, VISITORS_PER_BATCH)
+                rows, visited = tree.cells_above(coordinates(pa.table(visitors)), corners)
+                away = visited != visitors["cell"].to_numpy()[rows]
+                yield visitors.select(["point", "seed"]).take(rows[away]).append_column("cell", pa.array(visited[away]))
 
     def challenge(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        values, tiers = coordinates(visitors), visitors["tier"].to_numpy().copy()
-        for point, tier in zip(coordinates(residents), residents["tier"].to_numpy()):
-            tiers[_beaten_by(point, values, np.flatnonzero(tiers <= tier))] = tier + 1
-        return with_columns(visitors.select(["point"]), tier=tiers)
+        return with_columns(visitors.select(["point"])).filter(_are_beaten(*map(coordinates, (visitors, residents))))
 
-    left = _rank_within_cells(placed, last_tier)
-    for _ in range(last_tier):
-        visitors = checkpoint(left.mapInArrow(send, TIER_SCHEMA))
-        verdicts = visit_cells(visitors, left, challenge, "point array<double>, tier int", points_per_cell)
-        tiers = verdicts.groupBy("point").agg(F.max("tier").alias("tier"))
-        left = checkpoint(tiers.where(F.col("tier") <= last_tier).join(left.drop("tier"), "point"))
-    return left
+    visitors = points.mapInArrow(send, "point array<double>, seed bigint, cell bigint")
+    return visit_cells(visitors, points, challenge, "point array<double>", party_size).distinct()
 
 
-def _beaten_by(point: np.ndarray, values: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Those of the given rows of ``values`` that the point beats."""
-    for axis, limit in enumerate(point):
-        rows = rows[values[rows, axis] <= limit]
-    return rows[(values[rows] < point).any(axis=1)]
+def _are_beaten(points: np.ndarray, rivals: np.ndarray) -> np.ndarray:
+    """Marks the points that any rival beats.
+
+    The rivals are halved again and again, the higher half first. A point goes along only while it is unbeaten and
+    nowhere above their highest values, and small blocks are compared at once.
+    """
+    beaten = np.zeros(len(points), bool)
+    waiting = [(rivals, np.arange(len(points)), 0)]
+    while waiting:
+        rivals, rows, axis = waiting.pop()
+        rows = rows[~beaten[rows] & (points[rows] <= rivals.max(axis=0, initial=-np.inf)).all(axis=1)]
+        if len(rivals) <= BLOCK_POINTS:
+            nowhere_lower, somewhere_higher = True, False
+            for own, theirs in zip(points[rows].T[:, :, None], rivals.T):
+                nowhere_lower, somewhere_higher = nowhere_lower & (theirs >= own), somewhere_higher | (theirs > own)
+            beaten[rows] = (nowhere_lower & somewhere_higher).any(axis=1)
+        elif len(rows):
+            halves = np.array_split(rivals[np.argsort(rivals[:, axis])], 2)
+            waiting += [(half, rows, (axis + 1) % points.shape[1]) for half in halves]
+    return beaten
