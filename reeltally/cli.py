@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 
 from reeltally.jobs import JOBS, Job
 from reeltally.session import build_session
+from reeltally.sources import inventory
 from reeltally.sources.outputs import Output
 
 # These print their own preview.
@@ -31,6 +32,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the chosen job. Its result goes to the output folder if there is one, or else is previewed."""
+    if arguments.job not in JOBS:
+        _inspect(Output(spark, arguments.output_dir), arguments)
+        return
     job = JOBS[arguments.job]
     options = {parameter.name: _value(parameter, arguments) for parameter in _parameters(job)}
     result = job(spark, arguments.input_dir, **options)
@@ -61,9 +65,27 @@ def build_parser() -> argparse.ArgumentParser:
                     _add_option(command, field.name, field.type, getattr(parameter.default, field.name))
             elif parameter.name != "output_dir":
                 _add_option(command, parameter.name, parameter.annotation, parameter.default)
+
+    current = commands.add_parser("current", help="Print where a table of an output folder now lies.")
+    current.add_argument("output_dir")
+    current.add_argument("table")
+    current.add_argument("--view", help="also point this view of the catalog at it")
+    superseded = commands.add_parser("superseded", help="Print the versions of an output folder that nothing needs.")
+    superseded.add_argument("output_dir")
     return parser
 
 
+def _inspect(output: Output, arguments: argparse.Namespace) -> None:
+    if arguments.job == "superseded":
+        paths = inventory.superseded(output)
+    else:
+        paths = inventory.current_paths(output, arguments.table)
+        if arguments.view:
+            inventory.point_view(output, arguments.table, arguments.view)
+    for path in paths:
+        print(path)
+
+
 def _parameters(job: Job) -> list[inspect.Parameter]:
     """Those after the session and the input folder."""
     return list(inspect.signature(job).parameters.values())[2:]

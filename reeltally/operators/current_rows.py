@@ -24,12 +24,20 @@ def most_voted_rows(movies: DataFrame) -> DataFrame:
 def latest_readings(feed: DataFrame, columns: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
     """Per link (and ``per``), the columns of the reading taken last, whenever it arrived.
 
-    A reading without a time counts as the earliest. The feed may be a stream.
+    A reading without a time counts as the earliest.
     """
     keys = ["movie_link", *per]
     return _greatest(feed, keys, [*READING_ORDER, *(name for name in columns if name not in keys)])
 
 
+def newer_readings(feed: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The latest readings that are later than their link's stored row, which comes along as the struct ``replaced``."""
+    order = F.struct(*READING_ORDER)
+    rivals = stored.select("movie_link", order.alias("replaced_order"), F.struct("*").alias("replaced"))
+    compared = latest_readings(feed, columns).join(rivals, "movie_link", "left")
+    return compared.where(F.isnull("replaced_order") | (order > F.col("replaced_order"))).drop("replaced_order")
+
+
 def first_deliveries(feed: DataFrame) -> DataFrame:
     """Each record_id of a stream once. A stream's ``dropDuplicates`` alone would shuffle every copy."""
 

@@ -40,10 +40,12 @@ def without_headers(lines: DataFrame, header: str = HEADER) -> DataFrame:
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
-    """Add the array ``fields``, which the expressions below read.
+    """Add the array ``fields``, which the expressions below read, unless the lines were split by their header.
 
     It comes out of a generator. As a plain column, it would be split anew for each filter that reads it.
     """
+    if "fields" in lines.columns:
+        return lines
     return lines.withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
 
 

@@ -5,15 +5,16 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.operators.reuse import computed_once
 from reeltally.schema import LINE_SCHEMA
 from reeltally.sources.scratch import checkpoint
 
 
 def stop_at_problem(screened: DataFrame) -> DataFrame:
     """Make the first line with a ``problem`` fail the job, without waiting for the end of the input."""
-    message = F.format_string("Rejected line in %s (%s): %s", "file_name", "problem", "line_text")
-    failure = F.when(F.col("problem").isNotNull(), F.raise_error(message))
-    return screened.withColumn("problem", failure.otherwise(F.col("problem")))
+    message = F.format_string("Rejected line in %s (%s), number %s: %s", "file_name", "problem", "line_no", "line_text")
+    # As a filter, the check stays in the plan whichever columns are read, and no later filter gets ahead of it.
+    return computed_once(screened.where(F.when(F.isnull("problem"), True).otherwise(F.raise_error(message))))
 
 
 def summarise_sound_lines(

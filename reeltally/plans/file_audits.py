@@ -23,7 +23,15 @@ from reeltally.operators.records import (
 from reeltally.operators.reuse import computed_once, union_all
 from reeltally.operators.scoring import SCORED_NUMBERS, measured_cohort, merge_tallies, score, tally
 from reeltally.schema import MOVIE_COLUMNS, NUMERIC_COLUMNS, POSITIONS
-from reeltally.sources.inputs import HEADERLESS_LINES, MOVIE_LINES, MOVIES, read_lines, read_movies
+from reeltally.sources.inputs import (
+    HEADERLESS_LINES,
+    MOVIE_LINES,
+    MOVIES,
+    InputFolder,
+    read_lines,
+    read_movie_lines,
+    read_movies,
+)
 from reeltally.sources.outputs import Output
 
 # What a value can be. A column takes the widest kind among its values.
@@ -45,7 +53,7 @@ def csv_schema_inference(spark: SparkSession, input_dir: str) -> DataFrame:
         .otherwise(TEXT)
     )
     evidence = (
-        split_records(read_lines(spark, input_dir))
+        split_records(read_movie_lines(spark, input_dir))
         .select(F.posexplode("fields").alias("field_position", "value"))
         .groupBy("field_position", kind.alias("kind"))
         .count()
@@ -71,7 +79,7 @@ def line_validation_errors(
 
     The problems are 'broken' (at position -1), 'malformed', and 'missing_score' in the cohort.
     """
-    lines = split_lines(without_headers(read_lines(spark, input_dir, numbered=True)))
+    lines = split_lines(without_headers(read_movie_lines(spark, input_dir, numbered=True)))
     lines = lines.withColumns({name: lenient_field(name) for name in COHORT_COLUMNS})
     faulty = {name: is_malformed(name) for name in REPORTED_NUMBERS}
     faulty["imdb_score"] |= is_blank(field("imdb_score")) & cohort.contains()
@@ -92,11 +100,13 @@ def line_validation_errors(
 def file_load_audit(spark: SparkSession, input_dir: str, cohort: Cohort = DEFAULT_COHORT) -> DataFrame:
     """Account for every line of every file: headers, broken lines, records, repeats and bad numbers.
 
+    A plain folder of CSV files is one source, and is listed as 'movie_lines'.
+
     Repeats are told by the SHA-256 digest of the whole line, so the text itself is never shuffled.
     """
     lines = union_all(
         read_lines(spark, input_dir, table).withColumn("source_table", F.lit(table))
-        for table in (MOVIE_LINES, HEADERLESS_LINES)
+        for table in InputFolder(spark, input_dir).line_sources()
     )
     file = ["source_table", "file_name"]
     kind = F.when(is_header(), "header").when(has_all_fields(), "record").otherwise(BROKEN)
@@ -121,9 +131,11 @@ def file_load_audit(spark: SparkSession, input_dir: str, cohort: Cohort = DEFAUL
 
 def source_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many movies each combination of the typed table and the two kinds of file holds."""
+    if InputFolder(spark, input_dir).is_one_source:
+        raise ValueError(f"{input_dir} is a single source; give each a table or a subfolder of its own")
     links = {MOVIES: read_movies(spark, input_dir)}
     for table in (MOVIE_LINES, HEADERLESS_LINES):
-        links[table] = parse_movies(read_lines(spark, input_dir, table), ["movie_link"])
+        links[table] = parse_movies(read_movie_lines(spark, input_dir, table), ["movie_link"])
     flags = [f"in_{table}" for table in links]
     flagged = union_all(
         rows.select("movie_link", *[F.lit(table == source).alias(f"in_{table}") for table in links])
@@ -146,7 +158,7 @@ def table_text_reconciliation(
     The files are parsed once. Both readings are rolled up from tallies per name as written, kept
     apart by whether the records have a malformed number.
     """
-    records = split_records(read_lines(spark, input_dir)).withColumns(
+    records = split_records(read_movie_lines(spark, input_dir)).withColumns(
         {"director_name": field("director_name"), **strict_fields("color", *SCORED_NUMBERS)}
     )
     records = computed_once(records.select("director_name", "color", *SCORED_NUMBERS))

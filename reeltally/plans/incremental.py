@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from reeltally.operators.cohort import COHORT_COLUMNS, DEFAULT_COHORT, Cohort
-from reeltally.operators.current_rows import READING_ORDER, latest_readings, most_voted_rows
+from reeltally.operators.current_rows import READING_ORDER, most_voted_rows, newer_readings
 from reeltally.operators.mean_states import finish_means, merge_means
 from reeltally.operators.records import screen_lines, strict_fields
 from reeltally.operators.scoring import LIKES
 from reeltally.schema import FEED_SCHEMA, MOVIE_COLUMNS, MOVIE_SCHEMA
-from reeltally.sources.inputs import MOVIES, read_feed, read_lines, read_movies
+from reeltally.sources.inputs import MOVIES, read_feed, read_movie_lines, read_movies
 from reeltally.sources.keyed_table import KeyedTable
 from reeltally.sources.outputs import Output
 
@@ -44,20 +44,14 @@ class MovieStore:
         self._movies.replace_all(most_voted_rows(movies).withColumns({**no_reading, "change_kind": F.lit("kept")}))
 
     def merge(self, feed: DataFrame) -> None:
-        """Take in a batch. Only its winning readings are written, and of the table four columns read."""
-        seen = self._unlinked_readings.read()
-        unlinked = feed.where("movie_link IS NULL").distinct().join(seen, "record_id", "left_anti")
-        self._unlinked_readings.replace(unlinked)
-
-        stored = self._movies.read().select("movie_link", F.struct(*READING_ORDER).alias("stored"), "change_kind")
-        was_loaded = F.col("change_kind").isin("kept", "updated")
-        winners = (
-            latest_readings(feed, MOVIE_COLUMNS)
-            .join(stored, "movie_link", "left")
-            .where(F.col("stored").isNull() | (F.struct(*READING_ORDER) > F.col("stored")))
-            .withColumn("change_kind", F.when(was_loaded, "updated").otherwise("inserted"))
-        )
-        self._movies.replace(winners)
+        """Take in a batch. Only the buckets of its links are read, and only those in which it wins are written."""
+        unlinked = feed.where("movie_link IS NULL").distinct()
+        seen = self._unlinked_readings.read_around(unlinked)
+        self._unlinked_readings.replace(unlinked.join(seen, "record_id", "anti"))
+
+        winners = newer_readings(feed, self._movies.read_around(feed.where("movie_link IS NOT NULL")), MOVIE_COLUMNS)
+        was_loaded = F.col("replaced.change_kind").isin("kept", "updated")
+        self._movies.replace(winners.withColumn("change_kind", F.when(was_loaded, "updated").otherwise("inserted")))
 
     def read(self) -> DataFrame:
         """The 28 columns, the record_id of the chosen reading if there is one, and change_kind."""
@@ -125,7 +119,7 @@ def incremental_like_means(
     files: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add the input's files, or the named ones, to the stored sums; return each director's mean likes."""
-    lines = read_lines(spark, input_dir)
+    lines = read_movie_lines(spark, input_dir)
     store = LikeMeansStore(Output(spark, output_dir), cohort)
     store.add_files(lines if files is None else lines.where(F.col("file_name").isin(*files)))
     return store.read()

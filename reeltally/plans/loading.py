@@ -1,48 +1,103 @@
 """Moving movies between CSV files and tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reeltally.functions.numbers import is_blank
 from reeltally.functions.text import empty_to_null
-from reeltally.operators.joins import join_lookup, shuffle_partitions
+from reeltally.operators.headers import file_layouts, split_by_header
+from reeltally.operators.joins import join_lookup
 from reeltally.operators.records import (
+    BROKEN,
     field,
-    field_text,
     has_all_fields,
+    is_malformed,
     lenient_field,
     record_line,
     split_lines,
     without_headers,
 )
-from reeltally.schema import HEADER, MOVIE_COLUMNS, POSITIONS
-from reeltally.sources.csv_files import count_csv_records, write_csv
-from reeltally.sources.inputs import HEADERLESS_LINES, MOVIES, read_lines, read_movies
-from reeltally.sources.outputs import Output
+from reeltally.operators.rejects import stop_at_problem
+from reeltally.operators.reuse import union_all
+from reeltally.schema import HEADER, MOVIE_COLUMNS, NUMERIC_COLUMNS, POSITIONS
+from reeltally.sources.csv_files import count_lines_below_headers, write_csv_lines
+from reeltally.sources.inputs import (
+    ANY_LINES,
+    HEADERLESS_LINES,
+    MOVIES,
+    InputFolder,
+    read_first_lines,
+    read_lines,
+    read_movie_lines,
+    read_movies,
+)
+from reeltally.sources.outputs import Output, Version
+from reeltally.sources.text_files import BLOCK_LINES, write_in_blocks
 
 BROKEN_LINES = "broken_lines"
+FILE_LAYOUTS = "file_layouts"
 STAGED_FIELDS = "staged_fields"
-MIN_BLOCK_LINES = 1_000
-MAX_BLOCK_LINES = 500_000
+NUMBERING_SPAN = 16_384
 
 
-def load_movies_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_movies_csv(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, by_header: bool = False
+) -> DataFrame:
     """Load CSV files with headers into the typed table ``movies``, with ``broken_lines`` beside it.
 
-    A blank or malformed number becomes null and its record stays. The output folder can be given to
-    any job that reads the typed table.
+    A blank or malformed number becomes null and its record stays. The header is the standard one, unless
+    ``by_header`` takes each file's from the file. The output folder can be given to any job that reads
+    the typed table.
+    """
+    lines = without_headers(read_movie_lines(spark, input_dir, numbered=True, by_header=by_header))
+    with Output(spark, output_dir).publish() as version:
+        return _load(lines, _typed_fields(), MOVIES, version)
+
+
+def load_csv_by_header(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    required: Sequence[str] = (),
+) -> DataFrame:
+    """Load CSV files of differing layouts into the typed table ``movies``, taking columns by their header's names.
+
+    A file whose first line names fewer than three movie columns has no header, and all 28 in table order. Unknown
+    columns are ignored and absent ones null; ``file_layouts`` lists both for each file, with the repeated names.
+    Lines of another width than their header go to ``broken_lines``.
+
+    With ``strict``, a broken line, a malformed number or a blank in a ``required`` column stops the load.
     """
-    lines = without_headers(read_lines(spark, input_dir, numbered=True))
-    columns = {name: lenient_field(name) for name in MOVIE_COLUMNS}
-    return _load(lines, columns, MOVIES, Output(spark, output_dir))
+    if required and not (strict and set(required) <= set(MOVIE_COLUMNS)):
+        raise ValueError("Only a strict load can require columns, and only those of the movie record.")
+
+    def of_all_sources(read, **options) -> DataFrame:
+        sources = InputFolder(spark, input_dir).line_sources()
+        return union_all(read(spark, input_dir, s, **options).withColumn("source_table", F.lit(s)) for s in sources)
+
+    with Output(spark, output_dir).publish() as version:
+        layouts = version.write_table(FILE_LAYOUTS, file_layouts(of_all_sources(read_first_lines)))
+        lines = split_by_header(of_all_sources(read_lines, numbered=True), layouts, ["source_table", "file_name"])
+        if strict:
+            problem = F.coalesce(
+                F.when(~has_all_fields(), BROKEN),
+                *(F.when(is_malformed(name), f"invalid {name}") for name in NUMERIC_COLUMNS),
+                *(F.when(is_blank(field(name)), f"blank {name}") for name in required),
+            )
+            lines = stop_at_problem(lines.withColumn("problem", problem))
+        columns = {"has_header": F.col("has_header"), **_typed_fields()}
+        return _load(lines, columns, MOVIES, version, key=["source_table", "line_id"])
 
 
 def load_headerless_strings(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load headerless files into the text columns _c0 to _c27, so that no value is lost to typing."""
     lines = read_lines(spark, input_dir, HEADERLESS_LINES, numbered=True)
     columns = {f"_c{position}": empty_to_null(field(name)) for name, position in POSITIONS.items()}
-    return _load(lines, columns, STAGED_FIELDS, Output(spark, output_dir))
+    with Output(spark, output_dir).publish() as version:
+        return _load(lines, columns, STAGED_FIELDS, version)
 
 
 def drop_header_lines(
@@ -50,57 +105,63 @@ def drop_header_lines(
     input_dir: str,
     output_dir: str | None = None,
     header: str = HEADER,
-    lines_per_block: int | None = None,
+    lines_per_block: int = BLOCK_LINES,
 ) -> DataFrame:
     """Rewrite files without any copy of their header, and number the remaining lines anew.
 
-    A file is handled in blocks of consecutive line numbers, so a huge one is shared among many tasks.
-    Its lines lie in order under ``lines/file_name=NAME/block=NUMBER/``.
+    A file's lines lie in order under ``lines/file_name=NAME/block=NUMBER/``. The table ``lines`` beside them also has
+    their ids, so this job, given its own output, writes the same again.
     """
-    lines = read_lines(spark, input_dir, numbered=True)
-    if lines_per_block is None:
-        half_a_task = lines.count() // (2 * shuffle_partitions(spark))
-        lines_per_block = min(max(half_a_task, MIN_BLOCK_LINES), MAX_BLOCK_LINES)
-    lines = without_headers(lines, header).withColumn("block", F.expr(f"line_no div {lines_per_block:d}"))
-    block = ["file_name", "block"]
-
+    remaining = _renumbered(without_headers(read_lines(spark, input_dir, numbered=True), header))
     with Output(spark, output_dir).publish() as version:
-        named = lines.withColumn("block", F.lpad(F.col("block").cast("string"), 19, "0"))
-        ordered = named.repartition(*block).sortWithinPartitions(*block, "line_no")
-        ordered.select(*block, "line_text").write.partitionBy(block).text((version.folder / "lines").path)
-
-    lines_so_far = F.sum("count").over(Window.partitionBy("file_name").orderBy("block"))
-    starts = lines.groupBy(block).count().select(*block, (lines_so_far - F.col("count")).alias("start"))
-    new_line_no = F.col("start") + F.row_number().over(Window.partitionBy(block).orderBy("line_no"))
-    numbered = join_lookup(lines, starts, block).withColumn("new_line_no", new_line_no)
-    return numbered.select("line_id", "file_name", "new_line_no", "line_text")
+        stored = version.write_table(ANY_LINES, remaining)
+        write_in_blocks(stored, version.folder / "lines", lines_per_block)
+    return stored.withColumnRenamed("line_no", "new_line_no")
 
 
 def export_movies_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the typed table as CSV files that the reports can read, and return its records as lines.
+    """Write the typed table as CSV files that the reports can read, and return the same records as lines.
 
     The files are published only if they read back with as many records as the table has rows.
     """
-    movies = read_movies(spark, input_dir)
+    records = read_movies(spark, input_dir).select(record_line().alias("line_text"))
+    counts = Observation()
+    inner_breaks = F.expr(r"sum(octet_length(line_text) - octet_length(replace(line_text, '\n'))) AS inner_breaks")
     with Output(spark, output_dir).publish() as version:
         path = (version.folder / "csv").path
-        write_csv(movies.select(*map(field_text, MOVIE_COLUMNS)).toDF(*MOVIE_COLUMNS), path)
-        written, expected = count_csv_records(spark, path), movies.count()
-        if written != expected:
-            raise RuntimeError(f"The files hold {written} records, but the table has {expected} rows")
-    return movies.select(record_line().alias("line_text"))
-
-
-def _load(lines: DataFrame, columns: Mapping[str, Column], table: str, output: Output) -> DataFrame:
-    """Write the records to ``table`` and the other lines aside, in one pass over the input."""
-    rows = split_lines(lines).select(
-        "line_id",
-        *[value.alias(name) for name, value in columns.items()],
-        "file_name",
-        "line_no",
-        F.when(~has_all_fields(), F.col("line_text")).alias("line_text"),
+        write_csv_lines(records.observe(counts, F.count("*").alias("rows"), inner_breaks), path, HEADER)
+        written = count_lines_below_headers(spark, path) - (counts.get["inner_breaks"] or 0)
+        if written != counts.get["rows"]:
+            raise RuntimeError(f"The files hold {written} records, but the table has {counts.get['rows']} rows")
+    return records
+
+
+def _typed_fields() -> dict[str, Column]:
+    return {name: lenient_field(name) for name in MOVIE_COLUMNS}
+
+
+def _load(
+    lines: DataFrame, columns: Mapping[str, Column], table: str, version: Version, key: Sequence[str] = ("line_id",)
+) -> DataFrame:
+    """Write the records to ``table`` and the other lines aside, both with their place, in one pass over the input."""
+    place = [*key, "file_name", "line_no"]
+    values = [value.alias(name) for name, value in columns.items()]
+    rows = split_lines(lines).select(*place, *values, F.when(~has_all_fields(), F.col("line_text")).alias("line_text"))
+    return version.write_with_rejects(table, rows, BROKEN_LINES, place, ["line_text"]).select(*key, *columns)
+
+
+def _renumbered(lines: DataFrame) -> DataFrame:
+    """Close the gaps in each file's line numbers. Only the numbers are shuffled to find them."""
+    span = ["file_name", "span"]
+    lines = lines.withColumn("span", F.expr(f"line_no DIV {NUMBERING_SPAN}"))
+    spans = lines.groupBy(span).agg(F.collect_list("line_no").alias("present"))
+    spans = spans.selectExpr(
+        *span,
+        "size(present) AS line_count",
+        "array_min(present) AS lowest",
+        "array_except(sequence(array_min(present), array_max(present)), present) AS gaps",
     )
-    destination = F.when(F.col("line_text").isNull(), table).otherwise(BROKEN_LINES)
-    with output.publish() as version:
-        version.write_tables([table, BROKEN_LINES], rows, destination)
-    return version.read_table(table, rows.select("line_id", *columns).schema)
+    earlier = F.sum("line_count").over(Window.partitionBy("file_name").orderBy("span")) - F.col("line_count")
+    shifts = spans.select(*span, "gaps", (earlier + 1 - F.col("lowest")).alias("shift"))
+    line_no = "line_no + shift - size(filter(gaps, gap -> gap < line_no)) AS line_no"
+    return join_lookup(lines, shifts, span).selectExpr("line_id", "file_name", line_no, "line_text")

@@ -1,10 +1,36 @@
 """What the loads and exports return, in DuckDB's SQL."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from reeltally.plans import shared_sql as sql
 from reeltally.schema import MOVIE_COLUMNS, POSITIONS
 
 LOAD_MOVIES_CSV = f"SELECT * EXCLUDE (file_name) FROM {sql.typed_records()}"
 
+_ALL_LINES = """(
+    SELECT 'movie_lines' AS source_table, * FROM movie_lines
+    UNION ALL SELECT 'headerless_lines', * FROM headerless_lines)"""
+_WELL_QUOTED = f"regexp_full_match(line_text, '(?:{sql.FIELD})(?:,(?:{sql.FIELD}))*')"
+
+LOAD_CSV_BY_HEADER = f"""
+    WITH split AS MATERIALIZED (
+        SELECT source_table, file_name, line_id, line_no, line_text, fields FROM {sql.fields(_ALL_LINES, _WELL_QUOTED)}
+    ), headers AS (
+        SELECT source_table, file_name, line_text AS header,
+               list_transform(fields, lambda f: translate(f, '{ascii_uppercase}', '{ascii_lowercase}')) AS names
+        FROM split NATURAL JOIN (SELECT source_table, file_name, min(line_no) AS line_no FROM {_ALL_LINES} GROUP BY ALL)
+        WHERE len(list_intersect(names, {list(MOVIE_COLUMNS)})) >= 3
+    ), laid_out AS (
+        SELECT * REPLACE (coalesce(names, {list(MOVIE_COLUMNS)}) AS names)
+        FROM split LEFT JOIN headers USING (source_table, file_name)
+    ), records AS (
+        SELECT source_table, line_id, header, {sql.each("fields[list_position(names, '{0}')] AS {0}", MOVIE_COLUMNS)}
+        FROM laid_out WHERE line_text IS DISTINCT FROM header AND len(fields) = len(names)
+    )
+    SELECT source_table, line_id, header IS NOT NULL AS has_header,
+           {", ".join(f"{sql.typed(name)} AS {name}" for name in MOVIE_COLUMNS)}
+    FROM records"""
+
 LOAD_HEADERLESS_STRINGS = f"""
     SELECT line_id, {", ".join(f"nullif({name}, '') AS _c{position}" for name, position in POSITIONS.items())}
     FROM {sql.fields("headerless_lines", sql.HAS_ALL_FIELDS)}"""

@@ -4,12 +4,14 @@ Each comes in two readings. The *table* reading is lenient: it skips broken line
 number for a missing one and keeps names as they are written. The *text* reading sets every line that
 it can't use aside, or with ``strict`` stops at the first.
 
+Columns are taken by position, and a CSV file whose header has another order is refused. With
+``infer_schema`` or ``by_header``, each file's layout comes from its own header instead; what makes a sound
+line or number stays the same.
+
 A published version holds the result as a table named after the job, its lines under ``report``, and for
 the text reading the table ``rejected_lines``.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +33,8 @@ from reeltally.operators.records import (
 )
 from reeltally.operators.rejects import stop_at_problem, summarise_sound_lines
 from reeltally.operators.scoring import DIRECTOR_COLUMNS, score, score_directors, tally, with_measures
-from reeltally.schema import HEADER, MOVIE_SCHEMA
-from reeltally.sources.csv_files import read_csv_inferred
-from reeltally.sources.inputs import HEADERLESS_LINES, InputFolder, read_lines
+from reeltally.schema import HEADER
+from reeltally.sources.inputs import HEADERLESS_LINES, read_movie_lines
 from reeltally.sources.outputs import Output
 from reeltally.sources.scratch import checkpoint
 
@@ -59,7 +60,8 @@ def avg_score_by_language(
     infer_schema: bool = False,
 ) -> DataFrame:
     """Mean rating per language of much-reviewed color movies, written as '[language,avg_score]'."""
-    movies = _read_table(spark, input_dir, (*COHORT_COLUMNS, "language", "imdb_score"), infer_schema)
+    lines = read_movie_lines(spark, input_dir, by_header=infer_schema)
+    movies = parse_movies(lines, (*COHORT_COLUMNS, "language", "imdb_score"))
     means = mean_score_by_language(movies, cohort).drop("row_count")
     line = row_line("language", "avg_score")
     return _publish(Output(spark, output_dir), "avg_score_by_language", means, line)
@@ -72,12 +74,13 @@ def avg_score_by_language_text(
     cohort: Cohort = DEFAULT_COHORT,
     strict: bool = False,
     header: str = HEADER,
+    by_header: bool = False,
 ) -> DataFrame:
     """Mean rating per language where every counted movie needs a valid score; '(language,avg_score)'."""
     values = {**strict_fields(*COHORT_COLUMNS, "language"), "imdb_score": field("imdb_score")}
     unscored = F.when(cohort.contains() & F.col("imdb_score").isNull(), "invalid imdb_score")
     screened = (
-        screen_lines(read_lines(spark, input_dir), values, header)
+        screen_lines(read_movie_lines(spark, input_dir, numbered=True, by_header=by_header), values, header)
         .withColumn("imdb_score", decimal_number(F.col("imdb_score")))
         .withColumn("problem", F.coalesce("problem", unscored))
     )
@@ -93,7 +96,7 @@ def avg_score_by_language_text(
 
 def faces_by_color(spark: SparkSession, input_dir: str) -> DataFrame:
     """Poster faces per color in headerless files, ignoring counts that don't parse; prints a preview."""
-    records = split_lines(read_lines(spark, input_dir, HEADERLESS_LINES)).where(has_all_fields())
+    records = split_lines(read_movie_lines(spark, input_dir, HEADERLESS_LINES)).where(has_all_fields())
     posters = records.select(lenient_field("color"), lenient_faces()).toDF("color", "facenumber_in_poster")
     totals = checkpoint(total_faces_by_color(posters))
     totals.show(PREVIEW_ROWS, PREVIEW_WIDTH)
@@ -104,7 +107,7 @@ def faces_by_color_text(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Poster faces per color with blanks as 0 and bad counts rejected; 'Key is: color value is: n'."""
-    lines = read_lines(spark, input_dir, HEADERLESS_LINES)
+    lines = read_movie_lines(spark, input_dir, HEADERLESS_LINES, numbered=True)
     screened = screen_lines(lines, {"color": field("color"), "facenumber_in_poster": strict_faces()}, None)
     totals, rejected = summarise_sound_lines(
         stop_at_problem(screened) if strict else screened,
@@ -124,7 +127,7 @@ def top_directors(
     infer_schema: bool = False,
 ) -> DataFrame:
     """The best directors by rating, profit and three like counts; '[director_name,total_score]'."""
-    movies = _read_table(spark, input_dir, DIRECTOR_COLUMNS, infer_schema)
+    movies = parse_movies(read_movie_lines(spark, input_dir, by_header=infer_schema), DIRECTOR_COLUMNS)
     leaders = top_places(score_directors(movies, cohort), length=length)
     line = row_line("director_name", "total_score")
     return _publish(Output(spark, output_dir), "top_directors", leaders, line)
@@ -138,9 +141,11 @@ def top_directors_text(
     length: int = LEADERBOARD_LENGTH,
     strict: bool = False,
     header: str = HEADER,
+    by_header: bool = False,
 ) -> DataFrame:
     """The best directors with padded names merged, and totals rounded once they are ranked."""
-    screened = screen_lines(read_lines(spark, input_dir), strict_fields(*DIRECTOR_COLUMNS), header)
+    lines = read_movie_lines(spark, input_dir, numbered=True, by_header=by_header)
+    screened = screen_lines(lines, strict_fields(*DIRECTOR_COLUMNS), header)
     tallies, rejected = summarise_sound_lines(
         stop_at_problem(screened) if strict else screened,
         cohort.contains(),
@@ -153,17 +158,6 @@ def top_directors_text(
     return _publish(Output(spark, output_dir), "top_directors_text", leaders, "report_line", rejected)
 
 
-def _read_table(spark: SparkSession, input_dir: str, columns: Sequence[str], infer_schema: bool) -> DataFrame:
-    """Columns by position under the declared schema, or by the header's names under an inferred one."""
-    if not infer_schema:
-        return parse_movies(read_lines(spark, input_dir), columns)
-    folder = InputFolder(spark, input_dir)
-    if folder.holds_tables:
-        raise ValueError(f"A schema can only be inferred from CSV files, and {input_dir} holds tables")
-    inferred = read_csv_inferred(spark, folder.location.path)
-    return inferred.select(*[F.col(name).try_cast(MOVIE_SCHEMA[name].dataType) for name in columns])
-
-
 def _publish(
     output: Output, name: str, result: DataFrame, line: Column | str, rejected: DataFrame | None = None
 ) -> DataFrame:

@@ -25,6 +25,7 @@ from reeltally.operators.records import (
     strict_field,
     without_headers,
 )
+from reeltally.operators.rejects import stop_at_problem
 from reeltally.operators.reuse import cached, computed_once, union_all
 from reeltally.operators.scoring import (
     COMPONENTS,
@@ -42,7 +43,7 @@ from reeltally.operators.scoring import (
 from reeltally.plans.cohorts import create_funnel_views
 from reeltally.plans.reports import PREVIEW_ROWS, PREVIEW_WIDTH, mean_score_by_language, total_faces_by_color
 from reeltally.schema import MOVIE_COLUMNS
-from reeltally.sources.inputs import HEADERLESS_LINES, read_lines, read_movies
+from reeltally.sources.inputs import HEADERLESS_LINES, read_first_lines, read_lines, read_movies
 from reeltally.sources.scratch import checkpoint
 
 # Reading lines
@@ -50,8 +51,7 @@ from reeltally.sources.scratch import checkpoint
 
 def first_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     """The first line of every file, where its header should stand."""
-    first = F.min_by("line_text", "line_no").alias("line_text")
-    return read_lines(spark, input_dir, numbered=True).groupBy("file_name").agg(first)
+    return read_first_lines(spark, input_dir)
 
 
 def line_fields(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -73,17 +73,24 @@ def lenient_face_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     return faces.toDF("line_id", "written", "faces")
 
 
-def strict_critic_counts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each critic count as written and as the text reading takes it: 0 if blank, null if malformed."""
+def strict_critic_counts(spark: SparkSession, input_dir: str, strict: bool = False) -> DataFrame:
+    """Each critic count as written and as the text reading takes it: 0 if blank, null if malformed.
+
+    With ``strict``, a malformed one stops the run instead.
+    """
     name = "num_critic_for_reviews"
-    critics = _records(spark, input_dir).select("line_id", field(name), strict_field(name))
-    return critics.toDF("line_id", "written", "critics")
+    critics = _records(spark, input_dir).withColumns({"written": field(name), "critics": strict_field(name)})
+    if strict:
+        critics = stop_at_problem(critics.withColumn("problem", F.when(F.isnull("critics"), f"invalid {name}")))
+    return critics.select("line_id", "written", "critics")
 
 
-def required_scores(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each line's score where there is no default for it, or the problem that a strict run stops at."""
+def required_scores(spark: SparkSession, input_dir: str, strict: bool = False) -> DataFrame:
+    """Each line's score where there is no default for it, or its problem. With ``strict``, that stops the run."""
     lines = read_lines(spark, input_dir, numbered=True)
     screened = screen_lines(lines, {RATING: lenient_field(RATING)})
+    if strict:
+        screened = stop_at_problem(screened)
     return screened.select("line_id", F.when(F.isnull("problem"), F.col(RATING)).alias(RATING), "problem")
 
 

@@ -64,3 +64,6 @@ FEED_SCHEMA = StructType(
         *MOVIE_SCHEMA,
     ]
 )
+
+# One row per quote of a country's currency, in local units per unit of the standard currency.
+RATE_SCHEMA = StructType([StructField("country", StringType()), StructField("rate", DoubleType())])

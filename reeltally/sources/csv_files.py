@@ -1,5 +1,8 @@
-"""Sound CSV files, through Spark's own reader and writer."""
+"""Reading and writing sound CSV files."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 # Spark's defaults escape with a backslash, trim padding on writing and quote empty text.
@@ -21,7 +24,18 @@ def write_csv(rows: DataFrame, path: str, header: bool = True) -> None:
     rows.write.options(**DIALECT).csv(path, header=header, emptyValue="")
 
 
-def count_csv_records(spark: SparkSession, path: str) -> int:
-    """The number of records below the headers; a quoted field may span several lines."""
-    reader = spark.read.options(**DIALECT).schema("first_field string")
-    return reader.csv(path, header=True, multiLine=True).count()
+def write_csv_lines(lines: DataFrame, path: str, header: str) -> None:
+    """Write a column of finished records just as they are, with the header at the top of every file."""
+
+    def below_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        top = pa.record_batch({"line": [header]})
+        yield top
+        yield from (batch.cast(top.schema) for batch in batches)
+
+    lines.toDF("line").mapInArrow(below_header, "line string").write.option("maxRecordsPerFile", 0).text(path)
+
+
+def count_lines_below_headers(spark: SparkSession, path: str) -> int:
+    """Counted split by split, so a record with line feeds in a quoted field counts as several."""
+    lines = spark.read.text(path, lineSep="\n")
+    return lines.count() - len(lines.inputFiles())

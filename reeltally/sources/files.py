@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -26,6 +27,10 @@ class Location:
         system, path = self._resolve()
         return system.isFile(path)
 
+    def as_stream_source(self) -> str:
+        """A file stream takes a folder or a pattern, so a single file is given as a pattern for itself."""
+        return f"{self.path[:-1]}[{self.path[-1]}]" if self.is_file() else self.path
+
     def qualified(self) -> str:
         """The absolute URI, spelled as Spark spells the paths of the files that it reads."""
         system, path = self._resolve()
@@ -49,6 +54,15 @@ class Location:
         folder.make_folder()
         return folder
 
+    def first_line(self) -> str | None:
+        """The first line of a text file, plain or compressed, as Spark reads it; None if the file is empty."""
+        system, path = self._resolve()
+        jvm = self.spark._jvm
+        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf()).getCodec(path)
+        with closing(system.open(path)) as raw, closing(codec.createInputStream(raw) if codec else raw) as stream:
+            line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+        return line and line.removeprefix("\ufeff")
+
     def touch(self) -> None:
         """Create an empty file. Having no content, it appears in one step on every file system."""
         system, path = self._resolve()
@@ -65,3 +79,8 @@ class OwnFolder(Location):
     def remove(self) -> None:
         system, path = self._resolve()
         system.delete(path, True)
+        system.cancelDeleteOnExit(path)
+
+    def remove_at_exit(self) -> None:
+        system, path = self._resolve()
+        system.deleteOnExit(path)

@@ -3,26 +3,30 @@
 An input folder is one of these:
 
 * a folder of Parquet tables, each a file or folder called ``NAME.parquet``;
-* a folder of CSV or text files, at any depth, or a single such file;
+* a folder of CSV or text files, at any depth, or a single such file. If it has subfolders that are called like
+  the tables, each stands for its table; otherwise all files stand for the one table that a job reads;
 * the output folder of another job, which stands for its current version.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reeltally.operators.joins import join_lookup
+from reeltally.operators.headers import file_layouts, split_by_header
 from reeltally.operators.records import parse_movies
-from reeltally.schema import FEED_SCHEMA, LINE_SCHEMA, MOVIE_SCHEMA
+from reeltally.schema import FEED_SCHEMA, LINE_SCHEMA, MOVIE_SCHEMA, RATE_SCHEMA
 from reeltally.sources.files import Location
 from reeltally.sources.keyed_table import KeyedTable
-from reeltally.sources.outputs import TABLE_PREFIX, VERSION_NAME, Output
-from reeltally.sources.scratch import stage
+from reeltally.sources.outputs import TABLE_PREFIX, VERSION_NAME, Output, empty_table
+from reeltally.sources.text_files import TextFiles, number_lines, unnumbered_lines
 
 MOVIES = "movies"
 MOVIE_FEED = "movie_feed"
 MOVIE_LINES = "movie_lines"
 HEADERLESS_LINES = "headerless_lines"
+EXCHANGE_RATES = "exchange_rates"
+# Like a folder of text files, a table of this name stands for lines of either kind.
+ANY_LINES = "lines"
 
 
 class InputFolder:
@@ -43,40 +47,45 @@ class InputFolder:
     def holds_tables(self) -> bool:
         return any(name.endswith(".parquet") or name.startswith(TABLE_PREFIX) for name in self._names)
 
+    @property
+    def is_one_source(self) -> bool:
+        """Whether the same lines answer for whichever table is asked for."""
+        return not any(map(self.has, (MOVIES, MOVIE_LINES, HEADERLESS_LINES)))
+
+    def line_sources(self) -> list[str]:
+        """The tables under which the folder's lines are to be read, so that each line is read once."""
+        return [table for table in (MOVIE_LINES, HEADERLESS_LINES) if self.has(table)] or [MOVIE_LINES]
+
+    def has(self, table: str) -> bool:
+        return self._find(table) is not None
+
     def table(self, table: str) -> Location:
-        for name in (f"{table}.parquet", f"{TABLE_PREFIX}{table}"):
-            if name in self._names:
-                return self.location / name
-        raise FileNotFoundError(f"{self.location.path} has no table called {table}")
+        found = self._find(table) or (table in (MOVIE_LINES, HEADERLESS_LINES) and self._find(ANY_LINES))
+        if not found:
+            raise FileNotFoundError(f"{self.location.path} has no table called {table}")
+        return found
 
     def read_table(self, table: str, schema: StructType) -> DataFrame:
         return self.location.spark.read.schema(schema).parquet(self.table(table).path)
 
-    def file_name(self) -> Column:
-        """For a scan of the text files: the path of each row's file below this folder."""
-        if self.location.is_file():
-            encoded = F.col("_metadata.file_name")
-        else:
-            start = len(self.location.qualified().rstrip("/")) + 2
-            encoded = F.substr("_metadata.file_path", F.lit(start))
-        decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-        return F.when(encoded.contains("%"), decoded).otherwise(encoded)
+    def text_files(self, table: str) -> TextFiles:
+        return TextFiles(self.location if self.is_one_source else self.table(table))
 
-    def as_unnumbered_lines(self, text: DataFrame) -> DataFrame:
-        """A batch or streaming scan of the text files, with the columns of a table of lines."""
-        unknown = F.lit(None).cast("bigint")
-        return text.select(unknown, self.file_name(), unknown, "value").toDF(*LINE_SCHEMA.names)
+    def _find(self, table: str) -> Location | None:
+        names = (f"{table}.parquet", f"{TABLE_PREFIX}{table}") if self.holds_tables else (table,)
+        found = [self.location / name for name in names if name in self._names]
+        return found[0] if found and not self.location.is_file() else None
 
 
 def read_movies(spark: SparkSession, input_dir: str) -> DataFrame:
     """The typed movie table, be it plain or one that the feed is merged into; else the CSV files' records."""
     folder = InputFolder(spark, input_dir)
-    if folder.holds_tables:
+    if folder.holds_tables and not folder.has(ANY_LINES):
         return folder.read_table(MOVIES, MOVIE_SCHEMA)
     merged = Output(spark, input_dir) / MOVIES
     if merged.current():
         return KeyedTable(merged, "movie_link", MOVIE_SCHEMA).read()
-    return parse_movies(read_lines(spark, input_dir))
+    return parse_movies(read_movie_lines(spark, input_dir, MOVIES if folder.has(MOVIES) else MOVIE_LINES))
 
 
 def read_feed(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -84,37 +93,53 @@ def read_feed(spark: SparkSession, input_dir: str) -> DataFrame:
     return InputFolder(spark, input_dir).read_table(MOVIE_FEED, FEED_SCHEMA)
 
 
-def read_lines(
-    spark: SparkSession, input_dir: str, table: str = MOVIE_LINES, numbered: bool = False
-) -> DataFrame:
+def read_exchange_rates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The quotes of the countries' currencies; none if the folder has no such table."""
+    folder = InputFolder(spark, input_dir)
+    if folder.holds_tables and folder.has(EXCHANGE_RATES):
+        return folder.read_table(EXCHANGE_RATES, RATE_SCHEMA)
+    return empty_table(spark, RATE_SCHEMA)
+
+
+def read_lines(spark: SparkSession, input_dir: str, table: str = MOVIE_LINES, numbered: bool = False) -> DataFrame:
     """A table of lines, or the lines of the text files if the folder holds no tables.
 
-    Numbering the lines of text files takes a copy of them, so line_id and line_no are null there
+    Numbering the lines of text files takes a pass that counts them, so line_id and line_no are null there
     unless ``numbered`` asks for them.
     """
     folder = InputFolder(spark, input_dir)
     if folder.holds_tables:
         return folder.read_table(table, LINE_SCHEMA)
-    text = spark.read.text(folder.location.path, recursiveFileLookup=True)
-    return _number_lines(text, folder.file_name()) if numbered else folder.as_unnumbered_lines(text)
-
-
-def _number_lines(text: DataFrame, file_name: Column) -> DataFrame:
-    """A line's number is its place in its split plus the lines in the file's earlier splits."""
-    lines = stage(
-        text.select(
-            F.monotonically_increasing_id().alias("line_id"),
-            file_name.alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    split = ["file_name", "split_start"]
-    lines_so_far = F.sum("line_count").over(Window.partitionBy("file_name").orderBy("split_start"))
-    shifts = (
-        lines.groupBy(split)
-        .agg(F.count("*").alias("line_count"), F.max("line_id").alias("last_id"))
-        .select(*split, (lines_so_far - F.col("last_id")).alias("shift"))
-    )
-    shifted = join_lookup(lines, shifts, split)
-    return shifted.selectExpr("line_id", "file_name", "line_id + shift AS line_no", "line_text")
+    scan = folder.text_files(table).scan()
+    return number_lines(scan) if numbered else unnumbered_lines(scan)
+
+
+def read_first_lines(spark: SparkSession, input_dir: str, table: str = MOVIE_LINES) -> DataFrame:
+    """``(file_name, line_text)`` of each file's first line."""
+    folder = InputFolder(spark, input_dir)
+    if not folder.holds_tables:
+        return folder.text_files(table).first_lines()
+    first = F.min_by("line_text", "line_no").alias("line_text")
+    return folder.read_table(table, LINE_SCHEMA).groupBy("file_name").agg(first)
+
+
+def read_movie_lines(
+    spark: SparkSession, input_dir: str, table: str = MOVIE_LINES, numbered: bool = False, by_header: bool = False
+) -> DataFrame:
+    """Lines whose fields can be taken by their position in the movie record.
+
+    With ``by_header``, each file's own header goes and its fields are put in that order. Without, a CSV file whose
+    header has another order is refused.
+    """
+    if not by_header:
+        refuse_other_layouts(InputFolder(spark, input_dir), table)
+        return read_lines(spark, input_dir, table, numbered)
+    layouts = file_layouts(read_first_lines(spark, input_dir, table))
+    return split_by_header(read_lines(spark, input_dir, table, numbered), layouts, ["file_name"])
+
+
+def refuse_other_layouts(folder: InputFolder, table: str) -> None:
+    if folder.holds_tables:
+        return
+    if other := file_layouts(folder.text_files(table).first_lines()).where("is_reordered").first():
+        raise ValueError(f"The header of {other.file_name} has the columns in another order; read it by its header.")

@@ -1,74 +1,122 @@
 """A stored table whose rows are replaced key by key."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Collection
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reeltally.operators.reuse import union_all
-from reeltally.sources.outputs import NothingToPublish, Output, Version, empty_table
+from reeltally.operators.joins import shuffle_partitions
+from reeltally.operators.reuse import cached
+from reeltally.sources.outputs import Output, Version, empty_table
 
-SNAPSHOT = "snapshot"
-PATCH = "patch"
+BUCKET = "bucket"
+ROWS, SUMMARIES = "rows", "summaries"
+LABEL_PREFIX = "buckets"
 
 
 class KeyedTable:
-    """A snapshot and the patches after it, each a version of one output folder.
+    """Rows in buckets by the hash of their key. A key is never null, and may have any number of rows.
+
+    An update publishes a version that holds just the buckets it touched, each of them whole. So it reads and writes
+    no other bucket, and the table is a plain scan of each bucket's newest folder. A new table gets one bucket per
+    shuffle partition, and keeps that number until ``replace_all``.
 
-    A patch names some keys and holds their new rows, so an update writes only what changed. Reading
-    is an anti-join against the keys of later patches. Once there are more than ``max_patches``, they
-    are folded into a new snapshot. A key is never null, and may have any number of rows.
+    ``summarise`` may aggregate rows, with ``bucket`` among its keys. Its result is kept current with them.
     """
 
-    def __init__(self, output: Output, key: str, schema: StructType | str, max_patches: int = 12):
+    def __init__(
+        self,
+        output: Output,
+        key: str,
+        schema: StructType | str,
+        summarise: Callable[[DataFrame], DataFrame] | None = None,
+    ):
         self.output = output
         self.key = key
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.max_patches = max_patches
+        self._summarise = summarise
+        self._spark = output.folder.spark
 
     def read(self) -> DataFrame:
-        versions = self._live_versions()
-        if not versions:
-            return empty_table(self.output.folder.spark, self.schema)
-        rows = _stack(versions, "rows", self.schema).alias("rows")
-        if len(versions) > 1:
-            keys = _stack(versions[1:], "keys", StructType([self.schema[self.key]])).alias("keys")
-            replaced = F.expr(f"rows.`{self.key}` = keys.`{self.key}` AND rows._version < keys._version")
-            rows = rows.join(keys, replaced, "left_anti")
-        return rows.drop("_version")
+        return self._scan(ROWS, bucket_versions(self.output), self.schema)
+
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """All rows of the buckets in which these keys lie."""
+        versions = bucket_versions(self.output)
+        touched = self._buckets_of(keys, len(versions)) if versions else ()
+        return self._scan(ROWS, {bucket: versions[bucket] for bucket in touched}, self.schema)
+
+    def read_summaries(self) -> DataFrame:
+        nothing = self._summarise(empty_table(self._spark, self.schema).withColumn(BUCKET, F.lit(0)))
+        return self._scan(SUMMARIES, bucket_versions(self.output), nothing.drop(BUCKET).schema)
 
-    def replace_all(self, rows: DataFrame) -> None:
-        self.output.publish_table("rows", rows.select(self.schema.names), SNAPSHOT)
+    def replace_all(self, rows: DataFrame, buckets: int | None = None) -> None:
+        count = buckets or shuffle_partitions(self._spark)
+        self._publish(rows, range(count), count)
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Make ``rows`` the only rows of their keys, or of all ``keys``, some of which may now have none.
 
         Without any key, the folder stays as it is.
         """
-        if self.output.current() is None:
+        versions = bucket_versions(self.output)
+        if not versions:
             self.replace_all(rows)
             return
-        with self.output.publish(PATCH) as version:
-            stored = version.write_table("rows", rows.select(self.schema.names))
-            if version.write_table("keys", (stored if keys is None else keys).select(self.key).distinct()).isEmpty():
-                raise NothingToPublish
-        live = len(self._live_versions())
-        if live > 1 + self.max_patches:
-            self.replace_all(self.read())
-            # What was just folded stays until the next time, for readers who are still at it.
-            self.output.retire_own_versions(keep=1 + live)
-
-    def _live_versions(self) -> list[Version]:
-        """The newest snapshot, followed by its patches."""
-        versions = []
-        for version in self.output.published():
-            versions.insert(0, version)
-            if version.label == SNAPSHOT:
-                break
-        return versions
-
-
-def _stack(versions: list[Version], table: str, schema: StructType) -> DataFrame:
-    return union_all(
-        version.read_table(table, schema).withColumn("_version", F.lit(version.number))
-        for version in versions
-    )
+        with cached(rows.select(self.schema.names)) as new:
+            keys = (new if keys is None else keys).select(self.key)
+            if touched := self._buckets_of(keys, len(versions)):
+                stored = self._scan(ROWS, {bucket: versions[bucket] for bucket in touched}, self.schema)
+                self._publish(stored.join(keys.distinct(), self.key, "anti").unionByName(new), touched, len(versions))
+
+    def _publish(self, rows: DataFrame, buckets: Collection[int], count: int) -> None:
+        earlier = bucket_versions(self.output).values()
+        with self.output.publish(f"{LABEL_PREFIX}{count}") as version:
+            # Rebalancing gathers each bucket in few files, but leaves a large one to many tasks.
+            dealt = rows.select(*self.schema.names, bucket_of(self.key, count)).hint("rebalance", BUCKET)
+            _write_buckets(version, ROWS, dealt, buckets)
+            if self._summarise:
+                stored = self._scan(ROWS, dict.fromkeys(buckets, version), self.schema)
+                summaries = self._summarise(stored.select("*", bucket_of(self.key, count)))
+                _write_buckets(version, SUMMARIES, summaries, buckets)
+        # What was current until now stays until the next time, for readers who are still at it.
+        self.output.retire_own_versions(keep=1, needed=earlier)
+
+    def _buckets_of(self, keys: DataFrame, count: int) -> list[int]:
+        return [row[0] for row in keys.select(bucket_of(self.key, count)).distinct().collect()]
+
+    def _scan(self, part: str, versions: dict[int, Version], schema: StructType) -> DataFrame:
+        paths = bucket_paths(versions, part)
+        return self._spark.read.schema(schema).parquet(*paths) if paths else empty_table(self._spark, schema)
+
+
+def bucket_of(key: str, count: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(count)).cast("int").alias(BUCKET)
+
+
+def bucket_versions(output: Output) -> dict[int, Version]:
+    """The newest version of each bucket; none unless the folder holds a keyed table."""
+    newest, count = {}, None
+    for version in output.published():
+        if not (version.label or "").startswith(LABEL_PREFIX):
+            break
+        count = count or int(version.label.removeprefix(LABEL_PREFIX))
+        for name in (version.folder / ROWS).names():
+            if name.startswith(f"{BUCKET}="):
+                newest.setdefault(int(name.removeprefix(f"{BUCKET}=")), version)
+        if len(newest) == count:
+            break
+    return newest
+
+
+def bucket_paths(versions: dict[int, Version], part: str = ROWS) -> list[str]:
+    return [(version.folder / part / f"{BUCKET}={bucket}").path for bucket, version in versions.items()]
+
+
+def _write_buckets(version: Version, part: str, rows: DataFrame, buckets: Collection[int]) -> None:
+    """A bucket that is left without rows gets an empty folder, which hides its earlier versions."""
+    folder = version.folder / part
+    rows.write.partitionBy(BUCKET).parquet(folder.path)
+    for name in {f"{BUCKET}={bucket}" for bucket in buckets}.difference(folder.names()):
+        (folder / name).make_folder()

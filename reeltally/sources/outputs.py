@@ -14,11 +14,12 @@ one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reeltally.sources.files import Location, OwnFolder
@@ -26,6 +27,8 @@ from reeltally.sources.scratch import scratch_folder
 
 PUBLISHED_MARK = "_PUBLISHED"
 TABLE_PREFIX = "table="
+# The label of a version that adds to the earlier ones, and so never supersedes them, starts with this.
+ADDITION = "added"
 LABEL = r"[\w.-]+"
 VERSION_NAME = re.compile(rf"v(?P<number>\d{{6,}})(?:-(?P<label>{LABEL}))?-[0-9a-f]{{12}}")
 
@@ -44,14 +47,33 @@ class Version:
 
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as stored."""
-        rows.write.parquet(self._table(name).path)
+        rows.write.parquet(self.table(name).path)
         return self.read_table(name, rows.schema)
 
-    def write_tables(self, names: Sequence[str], rows: DataFrame, destination: Column) -> None:
-        """Write several tables in one pass: each row goes to the table that ``destination`` names."""
-        rows.withColumn("table", destination).write.partitionBy("table").parquet(self.folder.path, "append")
-        for name in names:
-            self._table(name).make_folder()
+    def write_with_rejects(
+        self, name: str, rows: DataFrame, rejects: str, shared: Sequence[str], reasons: Sequence[str]
+    ) -> DataFrame:
+        """Write two tables in one pass over the rows, and return the first as stored.
+
+        ``reasons`` are text columns that are null in a sound row. The table ``rejects`` gets them and the ``shared``
+        columns of the other rows; the table ``name`` gets the sound rows without them.
+        """
+        columns = [(column, kind) for column, kind in rows.dtypes if column not in reasons]
+        # One write has one schema, so the reasons travel in text columns that a rejected row has no use for.
+        carriers = dict(zip(reasons, (column for column, kind in columns if kind == "string" and column not in shared)))
+        is_sound = F.isnull(reasons[0])
+        carried = {to: F.when(is_sound, F.col(to)).otherwise(F.col(reason)) for reason, to in carriers.items()}
+        in_transit = self.folder.new_folder(f"{TABLE_PREFIX}{rejects}")
+        table = F.when(is_sound, name).otherwise(in_transit.path.rpartition(TABLE_PREFIX)[2])
+        routed = rows.withColumns({**carried, "table": table}).drop(*reasons)
+        routed.write.partitionBy("table").parquet(self.folder.path, "append")
+        self.table(name).make_folder()
+
+        schema = routed.drop("table").schema
+        rejected = self.folder.spark.read.schema(schema).parquet(in_transit.path)
+        self.write_table(rejects, rejected.select(*shared, *carriers.values()).toDF(*shared, *reasons))
+        in_transit.remove()
+        return self.read_table(name, schema)
 
     def write_lines(self, name: str, lines: DataFrame) -> None:
         """Write one text column. The files, taken in name order, keep the order of the rows."""
@@ -59,9 +81,9 @@ class Version:
 
     def read_table(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         reader = self.folder.spark.read
-        return (reader.schema(schema) if schema else reader).parquet(self._table(name).path)
+        return (reader.schema(schema) if schema else reader).parquet(self.table(name).path)
 
-    def _table(self, name: str) -> Location:
+    def table(self, name: str) -> Location:
         return self.folder / f"{TABLE_PREFIX}{name}"
 
 
@@ -114,10 +136,24 @@ class Output:
         with self.publish(label) as version:
             return version.write_table(name, rows)
 
-    def retire_own_versions(self, keep: int) -> None:
-        """Remove all but the last ``keep`` versions that were published through this object."""
-        while len(self._own_versions) > keep:
-            self._own_versions.pop(0).remove()
+    def read_all_versions(self, name: str, schema: StructType | str) -> DataFrame:
+        """The rows of a table to which each version adds."""
+        paths = [version.table(name).path for version in self.published()]
+        spark = self.folder.spark
+        return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
+
+    def retire_own_versions(self, keep: int, needed: Iterable[Version] = ()) -> None:
+        """Remove what was published through this object, but for the last ``keep`` versions and the ``needed`` ones."""
+        paths = {version.folder.path for version in needed}
+        for folder in self._own_versions[:-keep]:
+            if folder.path not in paths:
+                self._own_versions.remove(folder)
+                folder.remove()
+
+    def older_than_current(self) -> list[Version]:
+        """The versions before the current one, complete or not."""
+        current = self.current()
+        return [version for version in self._started() if current and version.number < current.number]
 
     def _started(self) -> list[Version]:
         names = filter(None, map(VERSION_NAME.fullmatch, self.folder.names()))

@@ -22,13 +22,18 @@ def shared_folder(spark: SparkSession) -> Location:
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
         if not folder and not re.fullmatch(r"local(\[.*])?", context.master):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="reeltally-"))
+        if not folder:
+            folder = tempfile.mkdtemp(prefix="reeltally-")
+            OwnFolder(spark, folder).remove_at_exit()
+        context.setCheckpointDir(folder)
     return Location(spark, context.getCheckpointDir())
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    """A new, empty folder in the shared one."""
-    return shared_folder(spark).new_folder(purpose)
+    """A new, empty folder in the shared one. It goes when the application ends, if not before."""
+    folder = shared_folder(spark).new_folder(purpose)
+    folder.remove_at_exit()
+    return folder
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from reeltally.functions.dates import utc_date
 from reeltally.functions.measures import zero_if_null
 from reeltally.operators.cohort import DEFAULT_COHORT, Cohort
-from reeltally.operators.current_rows import first_deliveries, latest_readings
+from reeltally.operators.current_rows import READING_ORDER, first_deliveries, newer_readings
 from reeltally.operators.ranking import LEADERBOARD_LENGTH, top_places
 from reeltally.operators.records import field, split_records, strict_faces
-from reeltally.operators.scoring import DIRECTOR_COLUMNS, score_directors
+from reeltally.operators.scoring import DIRECTOR_COLUMNS, measured_cohort, merge_tallies, score, tally
 from reeltally.plans.reports import mean_score_by_language
 from reeltally.sources.inputs import HEADERLESS_LINES
+from reeltally.sources.keyed_table import BUCKET, KeyedTable
 from reeltally.sources.outputs import Output
 from reeltally.streaming.runner import (
     CATCH_UP,
@@ -20,6 +21,8 @@ from reeltally.streaming.runner import (
     follow_lines,
     follow_movies,
     keep_current,
+    publish_result,
+    run,
     state_on_disk,
 )
 
@@ -63,16 +66,28 @@ def stream_top_directors(
 ) -> DataFrame:
     """Keep the top directors current while newer readings replace older ones.
 
-    The state is the scored part of each movie's latest reading. A replaced reading can lower a maximum
-    and so change every score, which is why each batch ranks the whole state anew.
+    The scored part of each movie's latest reading is stored in buckets by link, each with its tallies per
+    director. A batch tallies only the buckets that it changes, and does so from their movies, so a replaced
+    reading leaves no trace even in a maximum. The ranking reads the tallies alone. A batch that runs again
+    finds no newer reading, and publishes the same leaderboard.
     """
-    movies = latest_readings(follow_feed(spark, input_dir, pace), DIRECTOR_COLUMNS)
+    output = Output(spark, output_dir)
+    readings = follow_feed(spark, input_dir, pace).where("movie_link IS NOT NULL")
+    readings = readings.select("movie_link", *READING_ORDER, *DIRECTOR_COLUMNS)
+    movies = KeyedTable(
+        output / "latest_readings",
+        "movie_link",
+        readings.schema,
+        summarise=lambda rows: tally(measured_cohort(rows, cohort), BUCKET, "director_name"),
+    )
 
-    def rank(current: DataFrame) -> DataFrame:
-        return top_places(score_directors(current, cohort), length=length)
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        movies.replace(newer_readings(batch, movies.read_around(batch), DIRECTOR_COLUMNS))
+        leaders = top_places(score(merge_tallies(movies.read_summaries(), "director_name")), length=length)
+        publish_result(output, "top_directors", leaders, batch_id)
 
-    with state_on_disk(spark):
-        return keep_current(movies, "top_directors", Output(spark, output_dir), pace, rank)
+    run(readings.writeStream.foreachBatch(take_in), output, pace)
+    return output.read_table("top_directors", "place int, director_name string, total_score double")
 
 
 def stream_daily_language_scores(

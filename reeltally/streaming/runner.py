@@ -1,8 +1,8 @@
 """Reading an input folder as a stream, and running a stream into an output folder."""
 
-from collections.abc import Callable
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
@@ -12,8 +12,9 @@ from reeltally.operators.records import parse_movies
 from reeltally.schema import FEED_SCHEMA, LINE_SCHEMA, MOVIE_SCHEMA
 from reeltally.session import default_setting
 from reeltally.sources.files import Location
-from reeltally.sources.inputs import MOVIE_FEED, MOVIE_LINES, MOVIES, InputFolder
-from reeltally.sources.outputs import Output, empty_table
+from reeltally.sources.inputs import MOVIE_FEED, MOVIE_LINES, MOVIES, InputFolder, refuse_other_layouts
+from reeltally.sources.outputs import Output
+from reeltally.sources.text_files import number_lines
 
 PROGRESS_FOLDER = "_progress"
 
@@ -47,12 +48,18 @@ def follow_feed(spark: SparkSession, input_dir: str, pace: Pace) -> DataFrame:
 
 
 def follow_lines(spark: SparkSession, input_dir: str, pace: Pace, table: str = MOVIE_LINES) -> DataFrame:
-    """A growing table of lines, or the lines of arriving text files, which have no line_id or line_no."""
+    """A growing table of lines, or the lines of arriving text files, which only ``numbered`` gives their place."""
     folder = InputFolder(spark, input_dir)
     if folder.holds_tables:
         return _follow_table(folder, table, LINE_SCHEMA, pace)
-    text = _reader(spark, pace).text(_source_path(folder.location), recursiveFileLookup=True)
-    return folder.as_unnumbered_lines(text)
+    refuse_other_layouts(folder, table)
+    files = folder.text_files(table)
+    return files.located(_reader(spark, pace).text(files.location.as_stream_source(), recursiveFileLookup=True))
+
+
+def numbered(batch: DataFrame) -> DataFrame:
+    """A batch of ``follow_lines`` as a table of lines. A batch always holds whole files."""
+    return batch if "line_id" in batch.columns else number_lines(batch)
 
 
 def run(writer: DataStreamWriter, output: Output, pace: Pace) -> None:
@@ -65,27 +72,19 @@ def run(writer: DataStreamWriter, output: Output, pace: Pace) -> None:
         query.stop()
 
 
-def keep_current(
-    aggregate: DataFrame,
-    name: str,
-    output: Output,
-    pace: Pace,
-    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> DataFrame:
-    """Publish ``finish`` of a streaming aggregate as the table ``name`` after each batch; return it.
+def keep_current(aggregate: DataFrame, name: str, output: Output, pace: Pace) -> DataFrame:
+    """Publish a streaming aggregate with few groups as the table ``name`` after each batch; return it.
 
     The aggregate's state is Spark's, and is committed together with the input that it has seen. A batch
     that runs again therefore publishes the same table again.
     """
+    run(aggregate.writeStream.outputMode("complete").foreachBatch(partial(publish_result, output, name)), output, pace)
+    return output.read_table(name, aggregate.schema)
 
-    def publish(rows: DataFrame, batch_id: int) -> None:
-        output.publish_table(name, finish(rows), f"batch{batch_id}")
-        output.retire_own_versions(keep=KEPT_RESULTS)
 
-    run(aggregate.writeStream.outputMode("complete").foreachBatch(publish), output, pace)
-    if output.current() is None:
-        return finish(empty_table(aggregate.sparkSession, aggregate.schema))
-    return output.read_table(name)
+def publish_result(output: Output, name: str, rows: DataFrame, batch_id: int) -> None:
+    output.publish_table(name, rows, f"batch{batch_id}")
+    output.retire_own_versions(keep=KEPT_RESULTS)
 
 
 def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
@@ -94,15 +93,10 @@ def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def _follow_table(folder: InputFolder, table: str, schema: StructType, pace: Pace) -> DataFrame:
-    return _reader(folder.location.spark, pace).schema(schema).parquet(_source_path(folder.table(table)))
+    return _reader(folder.location.spark, pace).schema(schema).parquet(folder.table(table).as_stream_source())
 
 
 def _reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
     # By default Spark ignores a new file whose time of change is a week before that of the newest one.
     reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", pace.files_per_batch) if pace.files_per_batch else reader
-
-
-def _source_path(location: Location) -> str:
-    """A file stream takes a folder or a pattern, so a single file is given as a pattern for itself."""
-    return f"{location.path[:-1]}[{location.path[-1]}]" if location.is_file() else location.path

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from reeltally.schema import FEED_SCHEMA, HEADER, LINE_SCHEMA, MOVIE_COLUMNS, MOVIE_SCHEMA, NUMERIC_COLUMNS
+from reeltally.schema import FEED_SCHEMA, HEADER, LINE_SCHEMA, MOVIE_COLUMNS, MOVIE_SCHEMA, NUMERIC_COLUMNS, RATE_SCHEMA
 from reeltally.sources.outputs import Output
 
 SCHEMAS = {
@@ -20,6 +20,7 @@ SCHEMAS = {
     "movie_feed": FEED_SCHEMA,
     "movie_lines": LINE_SCHEMA,
     "headerless_lines": LINE_SCHEMA,
+    "exchange_rates": RATE_SCHEMA,
 }
 MONDAY = datetime(2025, 1, 6, tzinfo=UTC)
 
@@ -62,6 +63,13 @@ def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:
     return str(folder)
 
 
+def write_in_parts(folder: Path, parts: int = 3, **tables: Sequence[Mapping]) -> str:
+    """Deal each table's rows over several files, so that partial results have to be merged."""
+    for part in range(parts):
+        write_tables(folder, **{name: rows[part::parts] for name, rows in tables.items()})
+    return str(folder)
+
+
 def read_rows(folder: str | Path, table: str) -> list[dict]:
     return pq.read_table(Path(folder, f"{table}.parquet")).to_pylist()
 

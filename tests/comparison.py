@@ -4,6 +4,7 @@ import importlib
 import importlib.util
 import math
 from collections.abc import Iterable, Sequence
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
@@ -40,12 +41,17 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The same rows as often, in any order, with doubles equal to nine digits."""
-    actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
+    actual, expected = (sorted(map(_plain, rows), key=_sort_key) for rows in (actual, expected))
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for found, wanted in zip(actual, expected):
         assert len(found) == len(wanted) and all(map(_same, found, wanted)), f"{found} instead of {wanted}"
 
 
+def _plain(row: Sequence) -> tuple:
+    """Spark gives a moment in the machine's time zone without naming it, and DuckDB names one."""
+    return tuple(value.astimezone(UTC) if isinstance(value, datetime) else value for value in row)
+
+
 def _same(a: object, b: object) -> bool:
     if isinstance(a, float) and isinstance(b, int | float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)

@@ -30,6 +30,16 @@ def test_the_result_of_a_job_that_writes_nothing_is_published(spark, folder, tmp
     assert sorted(row.threshold for row in table.collect()) == [-1, -1, 9, 9]
 
 
+def test_the_current_and_the_superseded_version_can_be_looked_up(spark, folder, tmp_path, capsys):
+    for _ in range(2):
+        run(spark, "director_scorecard", folder, tmp_path / "out")
+    run(spark, "current", tmp_path / "out", "director_scorecard")
+    run(spark, "superseded", tmp_path / "out")
+    current, superseded = capsys.readouterr().out.splitlines()[2:]
+    assert spark.read.parquet(current).count() == 2
+    assert "/v000002-" in current and "/v000001-" in superseded
+
+
 def test_without_an_output_folder_the_result_is_shown(spark, folder, capsys):
     run(spark, "face_totals", folder)
     assert "|Tinted|" in capsys.readouterr().out

@@ -4,8 +4,9 @@ from reeltally.operators.scoring import score, tally
 from reeltally.plans import incremental, incremental_sql, scorecards, steps_sql
 from reeltally.plans.cohorts import cohort_funnel_views, cohort_movie_measures
 from reeltally.schema import HEADER
+from reeltally.sources import keyed_table
 from reeltally.sources.inputs import read_movies
-from reeltally.sources.outputs import Output, Version
+from reeltally.sources.outputs import Output
 from tests.builders import csv_line, movie, read_rows, reading, write_files, write_tables
 from tests.comparison import assert_matches_sql
 
@@ -30,14 +31,14 @@ def test_a_stopped_merge_leaves_the_earlier_table(spark, tmp_path, monkeypatch):
     stored = write_tables(tmp_path / "first", movies=[movie(movie_link="film", gross=1)], movie_feed=[])
     incremental.upsert_movies(spark, stored, out)
     batch = write_tables(tmp_path / "second", movie_feed=[reading(7, None, movie_link="film", gross=2)])
-    write_table = Version.write_table
+    write_buckets = keyed_table._write_buckets
 
     def write_and_stop(*arguments):
-        write_table(*arguments)
+        write_buckets(*arguments)
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Version, "write_table", write_and_stop)
+        patch.setattr(keyed_table, "_write_buckets", write_and_stop)
         incremental.upsert_movies(spark, batch, out)
     shown = ("gross", "record_id", "change_kind")
     assert incremental.MovieStore(Output(spark, out)).read().select(*shown).collect() == [(1, None, "kept")]

@@ -2,14 +2,16 @@
 
 import csv
 import gzip
-from urllib.parse import unquote
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
 
-from reeltally.plans import leaderboards, loading, loading_sql, reports
+from reeltally.plans import leaderboards, loading, loading_sql, reports, steps
 from reeltally.schema import HEADER, MOVIE_COLUMNS
 from reeltally.sources.inputs import read_feed, read_lines, read_movies
 from reeltally.sources.outputs import Output
+from reeltally.sources.scratch import shared_folder
 from tests import builders
 from tests.builders import csv_line, movie, write_files, write_tables
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -24,6 +26,36 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configu
     assert_same_rows([line[1:] for line in lines], [tuple(row.values())[1:] for row in builders.line_rows(files)])
 
 
+def test_numbers_and_ids_hold_when_the_splits_would_move(spark, tmp_path, configure):
+    folder = write_files(tmp_path, {"a.csv": map(str, range(1, 2001))})
+    configure("spark.sql.files.maxPartitionBytes", "900")
+    lines = read_lines(spark, folder, numbered=True)
+    configure("spark.sql.files.maxPartitionBytes", "2500")
+    assert lines.where("string(line_no) = line_text").count() == 2000
+    write_files(tmp_path, {"0 earlier.csv": ["x"]})
+    assert set(lines.collect()) < set(read_lines(spark, folder, numbered=True).collect())
+
+
+def test_loading_files_leaves_no_copy_of_their_text(spark, tmp_path):
+    def scratch_bytes():
+        files = Path(urlparse(shared_folder(spark).path).path).rglob("*part-*")
+        return {file: file.stat().st_size for file in files if file.exists()}
+
+    lines = [csv_line(movie(movie_title=str(7**number))) for number in range(2000)]
+    before = scratch_bytes()
+    loaded = loading.load_movies_csv(spark, write_files(tmp_path / "in", {"a.csv": lines}), tmp_path / "out")
+    assert loaded.count() == 2000
+    assert sum(size for file, size in scratch_bytes().items() if file not in before) < sum(map(len, lines)) / 100
+
+
+def test_only_the_top_of_a_file_is_read_for_its_first_line(spark, tmp_path):
+    # The file is cut off on purpose: reading it to its end would fail.
+    whole = gzip.compress(b"top\n" + (b"y" * 99 + b"\n") * 200_000, 1)
+    (tmp_path / "cut.csv.gz").write_bytes(whole[:-1000])
+    write_files(tmp_path, {"short.csv": ["only"], "empty.csv": []})
+    assert sorted(steps.first_lines(spark, str(tmp_path)).collect()) == [("cut.csv.gz", "top"), ("short.csv", "only")]
+
+
 def test_a_single_compressed_file_is_an_input(spark, tmp_path):
     file = tmp_path / "movies.csv.gz"
     file.write_bytes(gzip.compress(f"{HEADER}\r\n{csv_line(movie(movie_facebook_likes=5))}\r\n".encode()))
@@ -44,7 +76,8 @@ def test_every_line_is_loaded_a_header_or_set_aside_once(spark, tmp_path):
     for _ in range(2):
         loading.load_movies_csv(spark, folder, out)
     assert_same_rows(read_movies(spark, out).select("gross").collect(), [(None,), (5,)])
-    broken = Output(spark, out).read_table("broken_lines").select("file_name", "line_no", "line_text")
+    assert Output(spark, out).read_table("movies").columns == ["line_id", "file_name", "line_no", *MOVIE_COLUMNS]
+    broken = Output(spark, out).read_table("broken_lines").drop("line_id")
     assert_same_rows(broken.collect(), [("a.csv", 3, ""), ("a.csv", 4, 'Color,"cut')])
 
 
@@ -55,6 +88,12 @@ def test_exported_files_hold_the_returned_lines_and_load_back(spark, odd_tables,
     assert_same_rows(read_movies(spark, tmp_path).collect(), expected.collect())
 
 
+def test_a_record_that_looks_like_a_comment_is_written_as_it_is_returned(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", movies=[movie(color="#x")])
+    returned = loading.export_movies_csv(spark, folder, tmp_path / "out").first().line_text
+    assert returned.startswith("#x,") and builders.published_lines(spark, tmp_path / "out", "csv") == [HEADER, returned]
+
+
 def test_each_exported_file_has_a_header_and_keeps_line_breaks(spark, tmp_path):
     titles = ["two\nlines", "carriage\rreturn", f"x\n{HEADER}\n"]
     for title in titles:
@@ -70,8 +109,12 @@ def test_each_exported_file_has_a_header_and_keeps_line_breaks(spark, tmp_path):
 
 
 def test_an_export_that_lost_records_is_not_published(spark, odd_tables, tmp_path, monkeypatch):
-    write_csv = loading.write_csv
-    monkeypatch.setattr(loading, "write_csv", lambda rows, path: write_csv(rows.limit(3), path))
+    write = loading.write_csv_lines
+
+    def write_only_three(lines, path, header):
+        write(spark.createDataFrame(lines.collect()[:3], lines.schema), path, header)
+
+    monkeypatch.setattr(loading, "write_csv_lines", write_only_three)
     with pytest.raises(RuntimeError, match="The files hold 3 records"):
         loading.export_movies_csv(spark, odd_tables, tmp_path)
     assert Output(spark, tmp_path).current() is None
@@ -86,6 +129,26 @@ def test_headerless_files_keep_their_order_across_blocks(spark, odd_tables, tmp_
     assert folders == {f"file_name={row.file_name}" for row in ordered}
 
 
+def test_dropping_headers_from_the_output_changes_nothing(spark, odd_tables, tmp_path):
+    def run(folder, name):
+        rows = loading.drop_header_lines(spark, folder, tmp_path / name, lines_per_block=50).collect()
+        files = builders.published_files(spark, tmp_path / name, "lines")
+        return sorted(rows), [(file.parts[-3:-1], file.read_bytes()) for file in files]
+
+    rows, layout = run(odd_tables, "once")
+    assert run(tmp_path / "once", "twice") == (rows, layout)
+    from_text, layout_from_text = run((Output(spark, tmp_path / "once").current().folder / "lines").path, "from text")
+    assert (sorted(row[1:] for row in from_text), layout_from_text) == (sorted(row[1:] for row in rows), layout)
+
+
+def test_gaps_in_the_line_numbers_are_closed_over_a_long_file(spark, tmp_path):
+    numbers = [3, 4, 16_383, 16_384, 16_390, 10**12, 10**12 + 2]
+    texts = ["a", HEADER, "b", HEADER, "c", "d", "e"]
+    lines = [{"line_id": n, "file_name": "f", "line_no": n, "line_text": text} for n, text in zip(numbers, texts)]
+    result = loading.drop_header_lines(spark, write_tables(tmp_path, movie_lines=lines))
+    assert sorted(result.select("new_line_no", "line_text").collect()) == list(enumerate("abcde", 1))
+
+
 def test_the_face_report_reads_the_headerless_output(spark, tmp_path):
     record = csv_line(movie(facenumber_in_poster=2))
     folder = write_files(tmp_path / "in", {"a.csv": [HEADER, record] * 2, "b/c.csv": [], "d.csv": [HEADER]})

@@ -1,7 +1,9 @@
+import re
 from types import SimpleNamespace
 
 import pytest
 
+from reeltally.sources import inventory
 from reeltally.sources.keyed_table import KeyedTable
 from reeltally.sources.outputs import Output
 from reeltally.sources.scratch import shared_folder, staged
@@ -36,8 +38,8 @@ def test_a_label_cannot_leave_the_folder(spark, tmp_path):
         Output(spark, tmp_path).publish_table("ids", spark.range(1), "../elsewhere")
 
 
-def test_keyed_rows_are_replaced_through_patches_and_snapshots(spark, tmp_path):
-    table = KeyedTable(Output(spark, tmp_path), "key", "key string, value int", max_patches=2)
+def test_keyed_rows_are_replaced_key_by_key(spark, tmp_path):
+    table = KeyedTable(Output(spark, tmp_path), "key", "key string, value int")
     expected = {}
     for update in [{"a": [1, 1], "b": [2]}, {"a": [3], "c": [4]}, {"b": []}, {"c": [5, 6]}, {"b": [7], "a": []}]:
         rows = [(key, value) for key, values in update.items() for value in values]
@@ -45,7 +47,38 @@ def test_keyed_rows_are_replaced_through_patches_and_snapshots(spark, tmp_path):
         table.replace(spark.createDataFrame(rows, table.schema), keys)
         expected |= update
         assert sorted(table.read().collect()) == [(key, value) for key in sorted(expected) for value in expected[key]]
-    assert [version.label for version in table.output.published()][:2] == ["patch", "snapshot"]
+
+
+def test_an_update_touches_one_bucket_and_spent_versions_go(spark, tmp_path, capsys):
+    table = KeyedTable(Output(spark, tmp_path), "id", "id bigint, value int")
+    table.replace_all(spark.range(100).selectExpr("id", "0 AS value"), buckets=8)
+    for value in range(1, 5):
+        table.replace(spark.range(1).selectExpr("id", f"{value} AS value"))
+    assert [version.number for version in table.output.published()] == [5, 4, 1]
+    assert sum("/v000005-" in file for file in table.read().inputFiles()) == 1
+    assert len(table.read_around(spark.range(1)).inputFiles()) == 1
+    assert sorted(table.read().collect()) == [(0, 4), *((key, 0) for key in range(1, 100))]
+    table.read().explain()
+    assert not re.search("Join|Exchange|Union", capsys.readouterr().out)
+
+
+def test_the_inventory_tells_current_tables_from_superseded_versions(spark, tmp_path):
+    for size in (1, 2):
+        Output(spark, tmp_path).publish_table("ids", spark.range(size))
+    for size in (50, 1, 1):
+        KeyedTable(Output(spark, tmp_path) / "keyed", "id", "id bigint").replace(spark.range(size))
+    (current,) = inventory.current_paths(Output(spark, tmp_path), "ids")
+    assert spark.read.option("recursiveFileLookup", True).parquet(current).count() == 2
+    assert spark.read.parquet(*inventory.current_paths(Output(spark, tmp_path), "keyed")).count() == 50
+    spent = [path.removeprefix(f"{tmp_path}/").split("-")[0] for path in inventory.superseded(Output(spark, tmp_path))]
+    assert spent == ["v000001", "keyed/v000002"]
+
+
+def test_a_view_follows_the_reruns(spark, tmp_path):
+    for size in (3, 2):
+        Output(spark, tmp_path).publish_table("ids", spark.range(size))
+        inventory.point_view(Output(spark, tmp_path), "ids", "current_ids")
+        assert spark.table("current_ids").count() == size
 
 
 def test_scratch_tables_lie_in_the_configured_folder_and_go_with_their_block(spark):

@@ -3,11 +3,13 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from reeltally.jobs import JOBS
 from reeltally.schema import HEADER
+from reeltally.sources.inputs import read_lines
 from reeltally.sources.keyed_table import KeyedTable
 from reeltally.sources.outputs import Output
 from reeltally.streaming import cohorts, reports
@@ -91,6 +93,37 @@ def test_arriving_text_files_are_ingested_or_quarantined(spark, tmp_path):
     cohorts.stream_cohort_ingest(spark, folder, out)
     write_files(tmp_path / "in", {"archive/old.csv": lines[:2]})
     os.utime(tmp_path / "in/archive/old.csv", (10**9, 10**9))
-    assert [row.director_name for row in cohorts.stream_cohort_ingest(spark, folder, out).collect()] == ["Ann", "Ann"]
-    quarantine = cohorts.read_quarantine(Output(spark, out)).select("file_name", "line_text", "problem")
-    assert_same_rows(quarantine.collect(), [("new.csv", lines[2], "invalid gross"), ("new.csv", "cut", "broken")])
+    ingested = cohorts.stream_cohort_ingest(spark, folder, out).collect()
+    second_lines = read_lines(spark, folder, numbered=True).where("line_no = 2").collect()
+    assert sorted(row[:2] for row in ingested) == sorted({(line.line_id, "Ann") for line in second_lines})
+    quarantine = cohorts.read_quarantine(Output(spark, out)).drop("line_id").collect()
+    assert sorted(quarantine) == [("new.csv", 3, lines[2], "invalid gross"), ("new.csv", 5, "cut", "broken")]
+
+
+def test_a_batch_of_one_reading_reads_only_its_own_bucket_of_movies(spark, tmp_path):
+    def deliver(*readings):
+        folder = write_tables(tmp_path / "in", movie_feed=readings)
+        return sorted(reports.stream_top_directors(spark, folder, tmp_path / "out", length=2).collect())
+
+    deliver(*(reading(n, 0, movie_link=f"film/{n}", director_name=f"D{n}", imdb_score=n / 4) for n in range(41)))
+    for file in (tmp_path / "out/latest_readings").glob("*/rows/*/*.parquet"):
+        if "film/40" not in pq.ParquetFile(file).read()["movie_link"].to_pylist():
+            # Damaged on purpose: reading any other bucket would now fail.
+            file.write_bytes(b"damaged")
+    leaders = deliver(reading(99, 1, movie_link="film/40", director_name="D40", imdb_score=1.0))
+    assert_same_rows(leaders, [(1, "D39", 100.0), (2, "D38", 100 * 38 / 39)])
+
+
+def test_a_late_reading_rewinds_only_its_own_link(spark, tmp_path, monkeypatch):
+    def deliver(*readings):
+        cohorts.stream_cohort_changes(spark, write_tables(tmp_path / "in", movie_feed=readings), tmp_path / "out")
+
+    def find_and_record(readings):
+        replayed.extend(row.record_id for row in readings.collect())
+        return find_changes(readings)
+
+    replayed, find_changes = [], cohorts.find_changes
+    deliver(*(reading(base + n, 100 * n, movie_link=str(base)) for base in (10, 20) for n in range(1, 6)))
+    monkeypatch.setattr(cohorts, "find_changes", find_and_record)
+    deliver(reading(19, 250, movie_link="10"), reading(29, 600, movie_link="20"))
+    assert sorted(replayed) == [11, 13, 14, 15, 19, 21, 29]
