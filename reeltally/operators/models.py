@@ -1,7 +1,7 @@
 """Linear models over movie rows.
 
 MLlib fits them on all training rows. A fitted model is applied as a plain sum of columns, so predicting
-builds no vectors and stays within whole-stage code generation.
+builds no vectors.
 """
 
 from __future__ import annotations
@@ -9,18 +9,22 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.text import distinct_pieces
-from reeltally.operators.reuse import cached, computed_once
+from reeltally.operators.reuse import computed_once
 from reeltally.schema import NUMERIC_COLUMNS
 
-GENRE_FEATURES = 24
+GENRE_SLOTS = 256
 RIDGE_PENALTY = 1e-3
-NEWTON_STEPS = 4
+TOLERANCE = 1e-8
+UNLIMITED = 2**31 - 1
 
 # The effect of the budget may bend at these amounts: far outside them it is seldom in the usual unit.
 BUDGET_BENDS = (1e5, 1e8, 3e8, 1e9)
@@ -28,25 +32,25 @@ BUDGET_BENDS = (1e5, 1e8, 3e8, 1e9)
 
 @dataclass(frozen=True)
 class Features:
-    """The inputs of a model, by column name. None of them is ever null."""
+    """The inputs of a model: numbers by column name, and the genres. None of them is ever null.
+
+    A row's inputs depend on that row alone, so rows that a model doesn't learn from can't influence it.
+    """
 
     columns: dict[str, Column]
 
     @classmethod
-    def of(cls, movies: DataFrame, without: Collection[str]) -> Features:
-        """The commonest genres of these movies, and all numbers but ``without``.
+    def without(cls, left_out: Collection[str]) -> Features:
+        """All genres, and all numbers but those left out.
 
         A number is taken by its logarithm. A missing or zero one sets a flag, so that the model learns
         what that stands for.
         """
-        numeric = [name for name in NUMERIC_COLUMNS if name not in without]
+        numeric = [name for name in NUMERIC_COLUMNS if name not in left_out]
         columns = {f"_log_{name}": F.expr(f"ln(greatest({name}, 1))") for name in numeric}
         columns |= {f"_has_{name}": F.expr(f"({name} > 0) <=> true") for name in numeric}
         if "budget" in numeric:
             columns |= {f"_above_{bend:.0f}": F.expr(f"ln(greatest(budget, {bend}D))") for bend in BUDGET_BENDS}
-        listed = F.expr("concat_ws('|', '', lower(genres), '')")
-        for index, genre in enumerate(_commonest_genres(movies)):
-            columns[f"_genre_{index}"] = F.contains(listed, F.lit(f"|{genre}|"))
         return cls(columns)
 
     def rows(self, movies: DataFrame, *keep: str) -> DataFrame:
@@ -54,33 +58,38 @@ class Features:
 
         Were the inputs inlined into their use, the generated method would be too long for the JVM to compile.
         """
-        return computed_once(movies.select(*keep, *self.columns.values()).toDF(*keep, *self.columns))
+        inputs = {**self.columns, "_genre_slots": _genre_slots()}
+        return computed_once(movies.select(*keep, *inputs.values()).toDF(*keep, *inputs))
 
     def estimate(self, rows: DataFrame, label: Column, default: float | None) -> Column:
         """Learn ``label`` by ridge regression, in one pass. Without rows, the estimate is ``default``."""
-        return self._fit(self._training_rows(rows, label), "gaussian", default)
+        return self._fit(GeneralizedLinearRegression(regParam=RIDGE_PENALTY), rows, label, default)
 
     def probability(self, rows: DataFrame, label: Column) -> Column:
-        """Learn the chance that ``label`` is true, by logistic regression."""
-        with cached(self._training_rows(rows, label)) as training:
-            log_odds = self._fit(training, "binomial", default=0)
-        return 1 / (1 + F.exp(-log_odds))
-
-    def _training_rows(self, rows: DataFrame, label: Column) -> DataFrame:
-        inputs = F.expr(f"array({', '.join(f'double({name})' for name in self.columns)}) AS inputs")
-        return rows.select(inputs, label.cast("double").alias("label"))
+        """Learn the chance that ``label`` is true by logistic regression, for as many steps as it takes to settle."""
+        regression = LogisticRegression(regParam=RIDGE_PENALTY, tol=TOLERANCE, maxIter=UNLIMITED)
+        return 1 / (1 + F.exp(-self._fit(regression, rows, label, default=0)))
 
-    def _fit(self, training: DataFrame, family: str, default: float | None) -> Column:
-        if training.isEmpty():
+    def _fit(self, regression: Estimator, rows: DataFrame, label: Column, default: float | None) -> Column:
+        if rows.isEmpty():
             return F.lit(default).cast("double")
-        regression = GeneralizedLinearRegression(family=family, regParam=RIDGE_PENALTY, maxIter=NEWTON_STEPS)
-        model = regression.fit(training.withColumn("features", array_to_vector("inputs")))
-        terms = [f"{weight:.17g}D * double({name})" for name, weight in zip(self.columns, model.coefficients)]
-        return F.expr(" + ".join(terms)) + model.intercept
+        numbers = array_to_vector(F.expr(f"array({', '.join(f'double({name})' for name in self.columns)})"))
+        training = rows.select(numbers, F.col("_genre_slots").cast("array<string>"), label.cast("double"))
+        counter = CountVectorizerModel.from_vocabulary(list(map(str, range(GENRE_SLOTS))), "slots", "genres")
+        assembler = VectorAssembler(inputCols=["numbers", "genres"], outputCol="features")
+        model = regression.fit(assembler.transform(counter.transform(training.toDF("numbers", "slots", "label"))))
+
+        weights = [f"{weight:.17g}D" for weight in model.coefficients.toArray()]
+        terms = [f"{weight} * double({name})" for name, weight in zip(self.columns, weights)]
+        of_slot = f"array({', '.join(weights[-GENRE_SLOTS:])})[slot]"
+        genres = f"aggregate(_genre_slots, 0D, (total, slot) -> total + {of_slot})"
+        return F.expr(" + ".join([*terms, genres])) + model.intercept
+
+
+def _genre_slots() -> Column:
+    """Each genre is hashed to two slots, so that it can still be told from a genre with which it shares one."""
 
+    def slots(genre: Column) -> Column:
+        return F.array(*(F.pmod(F.hash(F.lit(draw), genre), F.lit(GENRE_SLOTS)) for draw in range(2)))
 
-def _commonest_genres(movies: DataFrame) -> list[str]:
-    lists = movies.groupBy("genres").count()
-    genres = lists.select(F.explode(distinct_pieces(F.lower("genres"))).alias("genre"), "count")
-    counts = genres.groupBy("genre").agg(F.sum("count").alias("rows"))
-    return [row.genre for row in counts.orderBy(F.desc("rows"), "genre").take(GENRE_FEATURES)]
+    return F.coalesce(F.flatten(F.transform(distinct_pieces(F.lower("genres")), slots)), F.array())

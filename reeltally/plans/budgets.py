@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.measures import profit_ratio
+from reeltally.functions.text import strip_padding
 from reeltally.operators.cohort import DEFAULT_COHORT, Cohort
 from reeltally.operators.joins import join_lookup
 from reeltally.operators.models import Features
 from reeltally.operators.quantiles import cumulative_counts, quartile
 from reeltally.operators.ranking import LEADERBOARD_LENGTH, top_places
 from reeltally.operators.scoring import DIRECTOR_COLUMNS, score_directors
-from reeltally.plans.predictions import with_filled_gross
+from reeltally.plans.predictions import KNOWN_AFTER_RELEASE, with_filled_gross
 from reeltally.schema import NUMERIC_COLUMNS
-from reeltally.sources.inputs import read_movies
+from reeltally.sources.inputs import read_exchange_rates, read_movies
 from reeltally.sources.scratch import stage
 
 FENCE_WIDTH = 1.5
@@ -23,6 +24,7 @@ FENCE_WIDTH = 1.5
 SUSPECT_GAP = 1.0
 EXPLAINED_GAP = 0.8
 UNIT_GAP = 3
+MODEST_GAP = 0.6
 
 # What it takes to believe that some of a country's budgets are in a currency of its own.
 CURRENCY_MIN_MOVIES = 3
@@ -51,38 +53,47 @@ def profit_outliers(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def with_repaired_budgets(movies: DataFrame, keep: Sequence[str]) -> DataFrame:
+def with_repaired_budgets(movies: DataFrame, quotes: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The columns to ``keep``, among them movie_link, country and budget, with the repair of each budget.
 
     The expected budget is learned from a movie's takings, audience and genres, and learned again
-    without the budgets that are *suspect*: over ten times too large or too small. If enough of a
-    country's movies are too large, their median gap is taken for its exchange rate. ``repair`` is
+    without the budgets that are *suspect*: over ten times too large or too small. A surprise hit looks
+    too cheap for its takings too, so a small budget is cleared if it suits what was known before release.
+
+    If enough of a country's movies are too large, they are taken to be in its currency. The rate is the
+    median of the country's ``quotes``, or without any, of those movies' gaps. ``repair`` is
 
     * 'currency' for a suspect budget that this rate explains,
     * 'unit' for one that a power of a thousand explains,
-    * 'unexplained' for the other suspect ones, which stay as they are, and
+    * 'estimated' for any other that is too small. It gives way to the expected one, or it would set the
+      maximum of the profit ratio,
+    * 'unexplained' for any other that is too large. It stays, since it may be a true flop, and
     * 'none' for the rest, missing budgets included.
     """
-    features = Features.of(movies, without=("budget",))
+    features, early_features = Features.without(("budget",)), Features.without(("budget", *KNOWN_AFTER_RELEASE))
     size = F.log10("budget")
     priced = features.rows(movies.where("budget > 0"), "budget")
     plausible = priced.where(F.abs(size - features.estimate(priced, size, default=None)) <= SUSPECT_GAP)
-    expected = features.estimate(plausible, size, default=None)
-    rows = stage(features.rows(movies, *keep).select(*keep, expected.alias("expected")))
+    expected = features.estimate(plausible, size, default=None).alias("expected")
+    usual = early_features.estimate(plausible, size, default=None).alias("usual")
+    rows = stage(features.rows(movies, *keep).select(*keep, expected, usual))
     rows = rows.withColumn("gap", size - F.col("expected"))
 
     gap = F.col("gap")
     unit_gap = F.round(gap / UNIT_GAP) * UNIT_GAP
+    is_hit = (gap < 0) & (size - F.col("usual") >= -MODEST_GAP)
     repair = (
-        F.when(gap.isNull() | (F.abs(gap) <= SUSPECT_GAP), "none")
+        F.when(gap.isNull() | (F.abs(gap) <= SUSPECT_GAP) | is_hit, "none")
         .when(F.abs(gap - F.col("currency_gap")) <= EXPLAINED_GAP, "currency")
         .when(F.abs(gap - unit_gap) <= EXPLAINED_GAP, "unit")
+        .when(gap < 0, "estimated")
         .otherwise("unexplained")
     )
-    shift = F.when(F.col("repair") == "currency", F.col("currency_gap")).when(F.col("repair") == "unit", unit_gap)
+    shifts = {"currency": F.col("currency_gap"), "unit": unit_gap, "estimated": gap}
+    shift = F.coalesce(*(F.when(F.col("repair") == name, value) for name, value in shifts.items()))
     repaired = F.coalesce(F.round(F.col("budget") / F.pow(10.0, shift)).try_cast("bigint"), "budget")
     return (
-        join_lookup(rows, _currency_gaps(rows), ["country"], "left")
+        join_lookup(rows, _currency_gaps(rows, quotes), ["country"], "left")
         .withColumn("repair", repair)
         .select(
             *keep,
@@ -95,7 +106,8 @@ def with_repaired_budgets(movies: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def repair_budget_units(spark: SparkSession, input_dir: str) -> DataFrame:
     """Correct budgets entered in a local currency or the wrong unit; one row per row of the table."""
-    movies = with_repaired_budgets(read_movies(spark, input_dir), ("movie_link", "country", "gross", "budget"))
+    shown = ("movie_link", "country", "gross", "budget")
+    movies = with_repaired_budgets(read_movies(spark, input_dir), read_exchange_rates(spark, input_dir), shown)
     ratios = {"profit_ratio": profit_ratio(), "repaired_profit_ratio": profit_ratio(budget="repaired_budget")}
     return movies.withColumns(ratios)
 
@@ -105,15 +117,18 @@ def top_directors_repaired(
 ) -> DataFrame:
     """The best directors once budgets are repaired and missing takings estimated."""
     needed = ("movie_link", "country", "color", "director_name", "genres", *NUMERIC_COLUMNS)
-    movies = with_repaired_budgets(read_movies(spark, input_dir), needed)
+    movies = with_repaired_budgets(read_movies(spark, input_dir), read_exchange_rates(spark, input_dir), needed)
     movies = with_filled_gross(movies.withColumn("budget", F.col("repaired_budget")), DIRECTOR_COLUMNS)
     scored = score_directors(movies.withColumn("gross", F.col("filled_gross")), cohort)
     return top_places(scored, length=length, keep=["profit_score"])
 
 
-def _currency_gaps(rows: DataFrame) -> DataFrame:
+def _currency_gaps(rows: DataFrame, quotes: DataFrame) -> DataFrame:
     """``(country, currency_gap)`` for the countries that have one. Repeats of a movie count once."""
     movies = rows.where("gap IS NOT NULL AND country IS NOT NULL").groupBy("country", "movie_link", "budget")
+    spelled_alike = F.lower(strip_padding("country"))
+    quoted = quotes.where("rate > 0").groupBy(spelled_alike.alias("quoted_country"))
+    quoted = quoted.agg(F.expr("log10(percentile_approx(rate, 0.5)) AS quoted_gap"))
     too_large = f"gap > {SUSPECT_GAP}"
     return (
         movies.agg(F.min("gap").alias("gap"))
@@ -124,5 +139,6 @@ def _currency_gaps(rows: DataFrame) -> DataFrame:
             F.expr("count(*) AS movies"),
         )
         .where(f"suspects >= greatest({CURRENCY_MIN_MOVIES}, {CURRENCY_MIN_SHARE} * movies)")
-        .selectExpr("country", "round(currency_gap, 2) AS currency_gap")
+        .join(quoted, spelled_alike == F.col("quoted_country"), "left")
+        .selectExpr("country", "coalesce(quoted_gap, round(currency_gap, 2)) AS currency_gap")
     )

@@ -37,7 +37,7 @@ def predict_score(spark: SparkSession, input_dir: str, first_year: int = FIRST_P
     """
     movies = read_movies(spark, input_dir).withColumn("director", name_key("director_name"))
     # The year is left out, since every predicted year lies outside those learned from.
-    features = Features.of(movies, without=("imdb_score", "title_year"))
+    features = Features.without(("imdb_score", "title_year"))
     rated = movies.where("imdb_score IS NOT NULL")
     older = features.rows(rated.where(F.col("title_year") < first_year), "director", "imdb_score")
     estimate = features.estimate(older, F.col("imdb_score"), default=(LOWEST_SCORE + HIGHEST_SCORE) / 2)
@@ -60,7 +60,7 @@ def predict_profitable(
     """The chance that a recent movie takes more than it cost, from what is known before its release."""
     priced = read_movies(spark, input_dir).where("gross IS NOT NULL AND budget > 0")
     priced = priced.withColumn("profitable", F.expr("gross > budget"))
-    features = Features.of(priced, without=(*KNOWN_AFTER_RELEASE, "title_year"))
+    features = Features.without((*KNOWN_AFTER_RELEASE, "title_year"))
     shown = ("movie_link", "title_year", "profitable")
     older = features.rows(priced.where(F.col("title_year") < first_year), "profitable")
     recent = features.rows(priced.where(F.col("title_year") >= first_year), *shown)
@@ -68,14 +68,14 @@ def predict_profitable(
     return recent.select(*shown, probability.alias("probability"))
 
 
-def with_filled_gross(movies: DataFrame, keep: Sequence[str]) -> DataFrame:
+def with_filled_gross(movies: DataFrame, keep: Sequence[str], held_out: str = "false") -> DataFrame:
     """The columns to ``keep``, gross among them, with estimated_gross and with filled_gross.
 
-    The latter is the estimate only where gross is missing. Every fifth release year is held out of the
-    learning, so the estimates can be checked against it.
+    The latter is the estimate only where gross is missing. It is learned from all rows that have takings
+    and don't meet the SQL condition ``held_out``.
     """
-    features = Features.of(movies, without=("gross",))
-    known = features.rows(movies.where(f"gross >= 0 AND NOT title_year % {HELD_OUT_YEAR_STEP} <=> 0"), "gross")
+    features = Features.without(("gross",))
+    known = features.rows(movies.where(f"gross >= 0 AND NOT ({held_out})"), "gross")
     log_gross = features.estimate(known, F.log1p("gross"), default=0)
     estimated = F.greatest(F.least(F.expm1(log_gross), F.lit(LARGEST_GROSS)), F.lit(0.0))
     rows = features.rows(movies, *keep).select(*keep, estimated.alias("estimated_gross"))
@@ -83,5 +83,9 @@ def with_filled_gross(movies: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def estimate_missing_gross(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimate every movie's takings. The score would treat missing ones as a total loss."""
-    return with_filled_gross(read_movies(spark, input_dir), ("movie_link", "title_year", "gross"))
+    """Estimate every movie's takings. The score would treat missing ones as a total loss.
+
+    Every fifth release year is held out of the learning, so the estimates can be checked against it.
+    """
+    held_out = f"title_year % {HELD_OUT_YEAR_STEP} <=> 0"
+    return with_filled_gross(read_movies(spark, input_dir), ("movie_link", "title_year", "gross"), held_out)

@@ -59,6 +59,35 @@ def test_recent_scores_influence_no_prediction(spark, odd_tables, tmp_path):
     assert after == pytest.approx(before) and 1 <= before.min() and before.max() <= 10
 
 
+def test_rows_without_a_year_influence_no_prediction(spark, odd_tables, tmp_path):
+    undated = [movie(genres="|".join(f"new {n}" for n in range(30)), imdb_score=1.0)] * 500
+    before, after = (
+        sorted_values(predictions.predict_score(spark, folder), "predicted_score")
+        for folder in (odd_tables, write_tables(tmp_path, movies=read_rows(odd_tables, "movies") + undated))
+    )
+    assert after == pytest.approx(before)
+
+
+def test_the_rarest_of_forty_genres_is_learned(spark, tmp_path):
+    older = [movie(title_year=2000, genres=f"genre {n}", imdb_score=5.0) for n in range(39)] * 20
+    older += [movie(title_year=2000, genres="rare", imdb_score=9.0)] * 5
+    recent = [row | {"title_year": 2020} for row in (*older[:39], older[-1])]
+    found = predictions.predict_score(spark, write_tables(tmp_path, movies=older + recent)).collect()
+    assert [row.predicted_score for row in found] == pytest.approx([row.imdb_score for row in found], abs=0.05)
+
+
+def test_the_logistic_fit_runs_until_it_has_the_true_shares(spark, tmp_path):
+    hits = {"sure": 970, "even": 500, "hopeless": 20}
+    older = [
+        movie(title_year=2000, movie_link=genre, genres=genre, budget=10, gross=20 * (n < count))
+        for genre, count in hits.items()
+        for n in range(1000)
+    ]
+    folder = write_tables(tmp_path, movies=older + [row | {"title_year": 2020} for row in older[::1000]])
+    found = {row.movie_link: 1000 * row.probability for row in predictions.predict_profitable(spark, folder).collect()}
+    assert found == pytest.approx(hits, abs=2)
+
+
 def test_nothing_known_after_release_influences_a_probability(spark, odd_tables, tmp_path):
     outcomes = dict.fromkeys(predictions.KNOWN_AFTER_RELEASE, 1)
     movies = read_rows(odd_tables, "movies")
@@ -109,6 +138,37 @@ def test_planted_budget_errors_are_undone_and_sound_budgets_left(spark, sample,
         assert sum(row.repair == repair for row in restored) >= least_share * len(rows) > 0
 
 
+def test_no_suspect_budget_sets_the_profit_maximum_and_a_true_hit_stays(spark, sample, tmp_path):
+    # The errors and the hit are made up.
+    priced = [row for row in read_rows(sample, "movies") if row["gross"] and row["budget"]]
+    sound = [row for row in priced if 0.1 < row["gross"] / row["budget"] < 10]
+    middling = sorted((row for row in sound if 1 < row["gross"] / row["budget"] < 3), key=lambda row: row["budget"])
+    middling = middling[len(middling) // 2 :][:40]
+    slips = [row | {"movie_link": "slip", "budget": row["budget"] // by} for row in middling for by in (30, 100)]
+    hit = middling[0] | {"movie_link": "hit", "gross": 60 * middling[0]["budget"]}
+    found = budgets.repair_budget_units(spark, write_tables(tmp_path, movies=[*sound, *slips, hit])).collect()
+    best = max(found, key=lambda row: row.repaired_profit_ratio)
+    assert (best.movie_link, best.repair, best.repaired_profit_ratio) == ("hit", "none", 59)
+    assert all(row.repair != "none" and row.repaired_profit_ratio < 9 for row in found if row.movie_link == "slip")
+
+
+def test_a_quoted_exchange_rate_restores_budgets_exactly(spark, sample, tmp_path):
+    priced = [row for row in read_rows(sample, "movies") if row["gross"] and row["budget"]]
+    sound = [row | {"country": "Avalon"} for row in priced if 0.5 < row["gross"] / row["budget"] < 2]
+    local = [row | {"country": "Lyonesse", "budget": 250 * row["budget"]} for row in sound[:30]]
+    quotes = [{"country": " lyonesse", "rate": rate} for rate in (249.0, 250.0, 251.0, 0.0, -1.0, None)]
+    found = budgets.repair_budget_units(spark, write_tables(tmp_path, movies=sound + local, exchange_rates=quotes))
+    restored = [row.repaired_budget for row in found.where("repair = 'currency'").collect()]
+    assert sorted(restored) == sorted(row["budget"] for row in sound[:30])
+
+
+def test_the_repaired_leaderboard_learns_takings_from_every_year(spark, tmp_path):
+    known = [movie(director_name="Ann", title_year=2000, budget=1000, gross=3000)] * 5
+    folder = write_tables(tmp_path, movies=[*known, movie(director_name="Bo", title_year=2000, budget=1000)])
+    scores = [row.profit_score for row in budgets.top_directors_repaired(spark, folder).collect()]
+    assert scores == pytest.approx([100, 100])
+
+
 def test_a_budget_in_thousands_no_longer_makes_a_leader(spark, sample, tmp_path):
     movies = read_rows(sample, "movies")
     priced = (row for row in movies if row["gross"] and row["budget"])
