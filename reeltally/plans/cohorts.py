@@ -105,8 +105,11 @@ def measure_correlations(spark: SparkSession, input_dir: str, cohort: Cohort = D
             F.lit(a).alias("measure_a"),
             F.lit(b).alias("measure_b"),
             F.expr("count(*) AS row_count"),
-            # Under ANSI mode, corr() fails on a constant column.
-            F.expr(f"try_divide(covar_pop({a}, {b}), stddev_pop({a}) * stddev_pop({b})) AS correlation"),
+            # Merging partitions leaves noise in the deviation of a constant, on which corr() would also fail.
+            F.when(
+                F.expr(f"min({a}) < max({a}) AND min({b}) < max({b})"),
+                F.expr(f"try_divide(covar_pop({a}, {b}), stddev_pop({a}) * stddev_pop({b}))"),
+            ).alias("correlation"),
         )
         for a, b in combinations(sorted(MEASURES), 2)
     ]

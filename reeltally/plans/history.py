@@ -1,13 +1,13 @@
-"""How the feed's readings move the director leaderboard."""
+"""How the feed's readings move the leaderboards over time."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reeltally.functions.dates import utc_week_start
+from reeltally.functions.dates import utc_date, utc_week_start
 from reeltally.operators.cohort import DEFAULT_COHORT, Cohort
 from reeltally.operators.current_rows import latest_readings
 from reeltally.operators.joins import join_lookup, with_statistics
-from reeltally.operators.ranking import LEADERBOARD_LENGTH, top_places
+from reeltally.operators.ranking import LEADERBOARD_LENGTH, first_rows, top_places
 from reeltally.operators.reuse import computed_once
 from reeltally.operators.scoring import (
     DIRECTOR_COLUMNS,
@@ -67,10 +67,27 @@ def weekly_leaderboard_history(
     tallies = tally(measured_cohort(spans, cohort), "director_name", "since", "until")
 
     calendar = weekly.select("since").distinct().selectExpr("collect_list(since) AS weeks")
-    standing = (
-        with_statistics(tallies, "calendar", calendar)
-        .withColumn("week_start", F.explode("calendar.weeks"))
-        .where("week_start >= since AND (until IS NULL OR week_start < until)")
-    )
+    weeks = F.expr("explode(filter(calendar.weeks, week -> week >= since AND (until IS NULL OR week < until)))")
+    standing = with_statistics(tallies, "calendar", calendar).withColumn("week_start", weeks)
     scored = score_within(merge_tallies(standing, "week_start", "director_name"), "week_start")
     return top_places(scored, length=length, groups=["week_start"])
+
+
+def trending_movies(spark: SparkSession, input_dir: str, days: int = 7, length: int = LEADERBOARD_LENGTH) -> DataFrame:
+    """For every UTC day on which likes were read, the movies that gained most of them over the past days.
+
+    A movie's level is that of its latest reading, however old. It can only have gained within so many days
+    of a reading, so each daily level is carried just that far.
+    """
+    used = read_feed(spark, input_dir).where("scraped_at IS NOT NULL AND movie_facebook_likes IS NOT NULL")
+    dated = used.withColumns({"read_on": F.unix_date(utc_date("scraped_at")), "likes": F.col("movie_facebook_likes")})
+    daily = computed_once(latest_readings(dated, ["likes"], per=["read_on"]))
+
+    by_link = Window.partitionBy("movie_link")
+    until = F.least(F.lead("read_on").over(by_link.orderBy("read_on")), F.col("read_on") + days)
+    levels = daily.withColumn("until", until).withColumn("day", F.expr("explode(sequence(read_on, until - 1))"))
+    level_before = F.last("likes").over(by_link.orderBy("day").rangeBetween(Window.unboundedPreceding, -days))
+    gains = levels.withColumn("likes_gained", F.col("likes") - level_before).where("likes_gained > 0")
+    leaders = first_rows(gains, ["day"], [F.desc("likes_gained"), "movie_link"], length)
+    listed = leaders.join(daily.selectExpr("read_on AS day").distinct(), "day")
+    return listed.selectExpr("date_from_unix_date(day) AS scrape_day", "place", "movie_link", "likes", "likes_gained")

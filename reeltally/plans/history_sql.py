@@ -27,3 +27,17 @@ WEEKLY_LEADERBOARD_HISTORY = f"""
             PARTITION BY week_start, movie_link ORDER BY scraped_at DESC, record_id DESC) = 1)
     SELECT week_start, place, director_name, total_score
     FROM {sql.places(sql.scorecard(sql.cohort("standing"), groups=_WEEK), groups=_WEEK)}"""
+
+TRENDING_MOVIES = f"""
+    WITH used AS (
+        SELECT movie_link, {sql.utc_date("scraped_at")} AS read_on, scraped_at, record_id, movie_facebook_likes AS likes
+        FROM movie_feed WHERE movie_link IS NOT NULL AND scraped_at IS NOT NULL AND movie_facebook_likes IS NOT NULL
+    ), levels AS (
+        SELECT scrape_day, movie_link, last(likes ORDER BY scraped_at, record_id) AS level,
+               last(likes ORDER BY scraped_at, record_id) FILTER (read_on <= scrape_day - 7) AS level_before
+        FROM (SELECT DISTINCT read_on AS scrape_day FROM used) JOIN used ON read_on <= scrape_day GROUP BY ALL
+    )
+    SELECT scrape_day,
+           (row_number() OVER (PARTITION BY scrape_day ORDER BY level - level_before DESC, movie_link))::INT AS place,
+           movie_link, level AS likes, level - level_before AS likes_gained
+    FROM levels WHERE level > level_before QUALIFY place <= 10"""

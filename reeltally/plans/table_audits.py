@@ -71,12 +71,14 @@ def movie_field_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
         )
         for name in columns
     ]
+    movies = read_movies(spark, input_dir).where("movie_link IS NOT NULL")
+    # Most links have only equal rows, which two hashes per link show. The hash alone would skip a null.
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
+    disputed = movies.groupBy("movie_link").agg((F.min(row_hash) < F.max(row_hash)).alias("differ")).where("differ")
     return (
-        read_movies(spark, input_dir)
-        .where("movie_link IS NOT NULL")
+        join_lookup(movies, disputed.drop("differ"), ["movie_link"])
         .groupBy("movie_link")
         .agg(F.count("*").alias("row_count"), *summaries)
-        .where("row_count > 1")
         .unpivot(["movie_link", "row_count"], columns, "column_name", "summary")
         .select("movie_link", "column_name", "row_count", "summary.*")
         .where("least_value != greatest_value OR missing_rows BETWEEN 1 AND row_count - 1")
