@@ -19,10 +19,12 @@ from reeltally.plans import (
     leaderboards,
     loading,
     predictions,
+    recommendations,
     reports,
     scorecards,
     steps,
     table_audits,
+    versions,
 )
 from reeltally.streaming import cohorts as cohort_streams
 from reeltally.streaming import reports as report_streams
@@ -42,11 +44,13 @@ MODULES = (
     budgets,
     incremental,
     history,
+    versions,
     report_streams,
     cohort_streams,
     estimates,
     director_profiles,
     collaborations,
+    recommendations,
     predictions,
     steps,
 )
