@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from reeltally.llm.corpus import WHITE_SPACE, Store, document_key, id_of, join_keys, store, texts_of, workspace
 from reeltally.session import default_setting
@@ -49,15 +50,13 @@ class DigestIndex:
 
     def update(self) -> None:
         """Take in the files that are new since the last call. A call that is cut off can simply be repeated."""
-        # A file stream takes a folder or a pattern, and this pattern matches just the one file.
-        parent, slash, name = self.source.rpartition("/")
-        path = f"{parent}{slash}{{{name}}}" if Location(self.spark, self.source).is_file() else self.source
-        documents = self.spark.readStream.schema(self._documents().schema).parquet(path)
+        path = Location(self.spark, self.source).as_stream_source()
+        documents = self._follow(path, self._documents().schema)
         arrivals = documents.select(self.digest(_content()).alias("digest"), _claim().alias("claim"))
         self._catch_up("arrivals", arrivals.writeStream.format("parquet").option("path", self._path("arrivals")))
 
         # Without a watermark, no key is ever dropped. The state itself is the result, so the sink takes nothing.
-        logged = self.spark.readStream.schema(arrivals.schema).parquet(self._path("arrivals"))
+        logged = self._follow(self._path("arrivals"), arrivals.schema)
         self._catch_up("state", logged.groupBy("digest").agg(*_tally()).writeStream.format("noop").outputMode("update"))
 
     def verdicts(self) -> DataFrame:
@@ -99,6 +98,10 @@ class DigestIndex:
         missing = F.raise_error(F.concat(F.lit("A row that the index knows is gone from "), "claim.locator.file"))
         return joined.select(*hits.columns, F.when(F.isnull("text"), missing).otherwise(_content()).alias("content"))
 
+    def _follow(self, path: str, schema: StructType) -> DataFrame:
+        # By default Spark ignores a new file whose time of change is a week before that of the newest one.
+        return self.spark.readStream.option("maxFileAge", "36500d").schema(schema).parquet(path)
+
     def _catch_up(self, name: str, writer: DataStreamWriter) -> None:
         with ExitStack() as settings:
             for key, value in STATE_SETTINGS.items():
