@@ -72,17 +72,16 @@ def _rank_across_cells(points: DataFrame, count: int, points_per_cell: int, last
 
 
 def _beaten_elsewhere(points: DataFrame, tree: CellTree, party_size: int) -> DataFrame:
-    """A point visits only the other cells whose highest values are nowhere below its own."""
+    """A point visits only the cells whose highest values are nowhere below its own."""
     highest = [F.max(F.col("point")[axis]) for axis in range(len(points.first().point))]
     corners = tree.upper_corners(dict(points.groupBy("cell").agg(F.array(highest)).collect()))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, VISITORS_PER_BATCH):
-                visitors = batch.slice(start, VISITORS_PER_BATCH)
+                visitors = batch.slice(start, VISITORS_PER_BATCH).select(["point", "seed"])
                 rows, visited = tree.cells_above(coordinates(pa.table(visitors)), corners)
-                away = visited != visitors["cell"].to_numpy()[rows]
-                yield visitors.select(["point", "seed"]).take(rows[away]).append_column("cell", pa.array(visited[away]))
+                yield visitors.take(rows).append_column("cell", pa.array(visited))
 
     def challenge(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         return with_columns(visitors.select(["point"])).filter(_are_beaten(*map(coordinates, (visitors, residents))))
