@@ -85,6 +85,8 @@ def test_a_gain_counts_for_seven_days_and_needs_an_earlier_level(spark, tmp_path
     assert sorted(history.trending_movies(spark, write_in_parts(tmp_path, movie_feed=feed * 2)).collect()) == [
         (date(2025, 1, 14), 1, "a", 25, 15),
         (date(2025, 1, 14), 2, "b", 20, 15),
+        (date(2025, 1, 15), 1, "a", 25, 15),
+        (date(2025, 1, 15), 2, "b", 20, 15),
         (date(2025, 1, 20), 1, "a", 25, 15),
     ]
 
