@@ -4,9 +4,12 @@
 2. Sketches that agree on a band share a bucket. Each member is first compared with one hub of its bucket, which
    joins a large group of near copies in linear time.
 3. Then all pairs of a bucket that are still in different groups are compared, so that no link is lost.
+   A passage that many texts share makes a crowded bucket of strangers. Before its pairs are formed, it loses every
+   member that has too few shingles in common with all other groups together to be linked with one of them.
 
-Both comparisons run in cells of a bounded size. A cell estimates its pairs from the sketches, and only documents in
-a plausible pair have their text sent to it, once. No step makes a row per pair.
+Both comparisons take *circles* of documents on different *sides*, and cut them into cells of a bounded size. A cell
+estimates its pairs from the sketches, and only documents in a plausible pair have their text sent to it, once. No
+step makes a row per pair.
 """
 
 from collections.abc import Iterator
@@ -31,6 +34,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.75
 # A block is about 500 short documents or 500,000 shingles, and a cell is two blocks at most.
 BLOCK_LOAD, DOCUMENT_LOAD = 500_000, 1000
+CROWDED_BLOCKS = 8
 PAIRS_AT_ONCE = 4096
 
 
@@ -63,7 +67,13 @@ def near_duplicates(
         texts = keep(contested.select("doc", "text").dropDuplicates(["doc"]))
 
         def links_across(sides: DataFrame) -> DataFrame:
-            cells = _cells(sides, block_load, keep).join(firsts.drop("digest"), "node")
+            shapes = keep(_shapes(sides, block_load))
+            crowded = shapes.where(F.col("mixed_blocks") > CROWDED_BLOCKS).select("circle")
+            if not crowded.isEmpty():
+                thinned = _without_loners(sides.join(crowded, "circle", "semi"), texts, matcher, keep)
+                sides = keep(sides.join(crowded, "circle", "anti").unionByName(thinned))
+                shapes = keep(_shapes(sides, block_load))
+            cells = _cells(sides, shapes).join(firsts.drop("digest"), "node")
             candidates = _by_cell(cells).mapInArrow(matcher.estimate, matcher.CANDIDATES)
             return keep(_by_cell(candidates.join(texts, "doc")).mapInArrow(matcher.confirm, LINKS))
 
@@ -104,22 +114,37 @@ def _by_group(members: DataFrame, groups: DataFrame) -> DataFrame:
     return joined.selectExpr("bucket AS circle", band, "coalesce(side, node) AS side", "node", "load")
 
 
-def _cells(sides: DataFrame, block_load: int, keep: Store) -> DataFrame:
-    """Deal each circle into cells, so that any two members on different sides meet in exactly one.
+def _without_loners(sides: DataFrame, texts: DataFrame, matcher: "_Matcher", keep: Store) -> DataFrame:
+    """A link takes a share of each text's shingles that is at least the similarity, so this filter loses none."""
+    members = keep(sides.select("node", "side").distinct()).join(texts.withColumn("node", F.xxhash64("doc")), "node")
+    shingle = F.explode(per_slice(matcher.shingles, "array<long>", F.col("text"))).alias("shingle")
+    shingles = members.select("node", "side", shingle)
+    spread = shingles.groupBy("shingle").agg((F.min("side") < F.max("side")).alias("crosses"))
+    marked = shingles.join(keep(spread.where("crosses")), "shingle", "left")
+    shares = marked.groupBy("node").agg((F.count("crosses") / F.count("*")).alias("share"))
+    return sides.join(keep(shares.where(F.col("share") >= matcher.similarity)), "node", "semi")
+
+
+def _shapes(sides: DataFrame, block_load: int) -> DataFrame:
+    """How many blocks each circle with several sides is cut into.
 
     A circle that is too large for one block has its heaviest side in blocks of its own. Those never meet each
     other, so a huge group with a few strangers takes a linear number of cells.
     """
     loads = sides.groupBy("circle", "side").agg(F.sum("load").alias("load"))
     circles = loads.groupBy("circle").agg(F.sum("load").alias("total"), F.max(F.struct("load", "side")).alias("top"))
-    shapes = circles.where("total > top.load").selectExpr(
+    return circles.where("total > top.load").selectExpr(
         "circle",
         f"if(total > {block_load}, top.side, NULL) AS main_side",
         f"ceil((total - top.load) / {block_load}) AS mixed_blocks",
         f"if(total > {block_load}, ceil(top.load / {block_load}), 0) AS main_blocks",
     )
+
+
+def _cells(sides: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Deal each circle into cells, so that any two members on different sides meet in exactly one."""
     draw = "xxhash64(node, circle)"
-    dealt = sides.join(keep(shapes), "circle").selectExpr(
+    dealt = sides.join(shapes, "circle").selectExpr(
         "*",
         f"if(side <=> main_side, mixed_blocks + pmod({draw}, main_blocks), pmod({draw}, mixed_blocks)) AS block",
         "explode(sequence(0, mixed_blocks + if(side <=> main_side, 0, main_blocks) - 1)) AS facing",
@@ -151,6 +176,10 @@ class _Matcher:
         ]
         return pa.StructArray.from_arrays(columns, ["n_shingles", "digest", "registers"])
 
+    def shingles(self, texts: pa.Array) -> pa.Array:
+        sets = hashed_shingles(texts, self.shingle_words)
+        return pa.array([found.view(np.int64) for found in sets], pa.list_(pa.int64()))
+
     def bands(self, registers: pa.Array) -> pa.Array:
         keys = hyperminhash.band_keys(_unpacked(registers), hyperminhash.band_width(self.similarity))
         return pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * keys.shape[1], keys.ravel())

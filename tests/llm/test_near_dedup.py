@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reeltally.llm import hyperminhash
+from reeltally.llm import hyperminhash, near_dedup
 from reeltally.llm.components import link_to_first
 from reeltally.llm.corpus import document_key, workspace
 from reeltally.llm.near_dedup import drop_near_copies, near_duplicates
@@ -82,6 +82,20 @@ def test_groups_match_brute_force(spark, as_if_large, block_load):
     assert bag(near_duplicates(docs, block_load=block_load).drop("doc")) == bag(brute_force(docs))
 
 
+def test_strangers_that_share_a_passage_are_never_paired(spark, monkeypatch):
+    def deal_and_count(sides, shapes):
+        cells = deal(sides, shapes)
+        most_blocks.append(cells.agg(F.max("block")).first()[0] or 0)
+        return cells
+
+    most_blocks, deal = [], near_dedup._cells
+    monkeypatch.setattr(near_dedup, "_cells", deal_and_count)
+    monkeypatch.setattr(near_dedup, "CROWDED_BLOCKS", 3)
+    docs = frame(spark, [(seed, f"{prose(0, 104)} {prose(seed, 5 if seed < 4 else 40)}") for seed in range(1, 400)])
+    assert bag(near_duplicates(docs, block_load=8000).drop("doc")) == bag(brute_force(docs))
+    assert most_blocks[-1] <= 3
+
+
 def test_the_first_of_each_group_stays_with_all_its_columns(spark):
     docs = frame(spark, [(3, prose(1, 100)), (2, prose(1, 99)), (None, prose(1, 98)), (5, None), (6, None)])
     assert bag(drop_near_copies(docs)) == bag(docs.where("doc_id IN (2, 5, 6)"))
