@@ -72,7 +72,7 @@ def _next_boundary(length: Column, boundaries: list[int]) -> Column:
 def _numbered(sequences: DataFrame) -> DataFrame:
     """Add each sequence's ``place`` in its bucket. A bucket is numbered in many shards, each a range of hashes."""
     shard_bits = shuffle_partitions(sequences.sparkSession).bit_length() + 1
-    order = F.xxhash64("doc_id", "first_token")
+    order = F.xxhash64("doc_id", "first_token", "n_tokens")
     sharded = sequences.withColumn("shard", F.shiftright(order, 64 - shard_bits))
     keys = ["padded_length", "shard"]
     earlier = F.sum("count").over(Window.partitionBy("padded_length").orderBy("shard")) - F.col("count")

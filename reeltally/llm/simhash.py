@@ -55,7 +55,7 @@ def neighbor_lists(entries: DataFrame, radius: int = RADIUS, page_size: int = PA
 
     The bits are cut into ``radius + 3`` blocks, of which any two such fingerprints share at least three. There is
     a table for each way of permuting three blocks to the front as its key (Manku, Jain and Das Sarma, 2007), and a
-    pair belongs to the first table in which it shares the key. A crowded key is cut into pages.
+    pair belongs to the first table in which it shares the key. A crowded key is cut into pages for many tasks.
     """
     if not 0 <= radius <= BITS - KEY_BLOCKS:
         raise ValueError(f"The radius must be from 0 to {BITS - KEY_BLOCKS}.")
@@ -65,15 +65,17 @@ def neighbor_lists(entries: DataFrame, radius: int = RADIUS, page_size: int = PA
     tables = tables.select(own, "entry", "table", own.bitwiseAND(F.col("mask")).alias("key"))
     slot = ["table", "key"]
     members = store(tables.join(store(tables.groupBy(slot).count().where("count > 1")), slot))
-    page = F.pmod(F.xxhash64(own), F.ceil(F.col("count") / page_size)).alias("page_no")
-    pages = store(members.groupBy(*slot, page).agg(F.collect_list("entry").alias("page")))
+    page_count = F.ceil(F.col("count") / page_size)
+    own_page = F.pmod(F.xxhash64(own), page_count).alias("page_no")
+    pages = store(members.groupBy(*slot, own_page).agg(F.collect_list("entry").alias("page")))
+    probes = members.withColumn("page_no", F.explode(F.sequence(F.lit(0), page_count - 1)))
 
     def is_neighbor(entry: Column) -> Column:
         differing = entry["fingerprint"].bitwiseXOR(own)
         first_table = F.array_position(F.transform(masks, lambda mask: mask.bitwiseAND(differing)), 0) - 1
         return F.bit_count(differing).between(1, radius) & (first_table == F.col("table"))
 
-    return members.join(pages, slot).select(own, F.filter("page", is_neighbor).alias("neighbors"))
+    return probes.join(pages, [*slot, "page_no"]).select(own, F.filter("page", is_neighbor).alias("neighbors"))
 
 
 def with_neighbors(prints: DataFrame, radius: int = RADIUS, page_size: int = PAGE_SIZE) -> DataFrame:
