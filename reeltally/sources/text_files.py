@@ -62,13 +62,16 @@ def number_lines(scan: DataFrame) -> DataFrame:
     """
     lines = _with_fixed_splits(scan).withColumn("place", F.monotonically_increasing_id())
     split = ["path", "split_start"]
+    # Under a hash instead of a path, a million splits still fit a broadcast, and no line has to move.
+    split_id = F.xxhash64(*split).alias("split_id")
     lines_so_far = F.sum("line_count").over(Window.partitionBy("file_name").orderBy(split))
     shifts = (
         lines.groupBy("file_name", *split)
         .agg(F.count("*").alias("line_count"), F.max("place").alias("last_place"))
-        .select(*split, (lines_so_far - F.col("last_place")).alias("shift"))
+        .select(split_id, (lines_so_far - F.col("last_place")).alias("shift"))
     )
-    numbered = join_lookup(lines, shifts, split).withColumn("line_no", F.expr("place + shift"))
+    shifted = join_lookup(lines.select("*", split_id), shifts, ["split_id"])
+    numbered = shifted.withColumn("line_no", F.expr("place + shift"))
     return numbered.selectExpr("(xxhash64(file_name) >> 1) + line_no AS line_id", "file_name", "line_no", "line_text")
 
 

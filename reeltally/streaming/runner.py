@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 from reeltally.operators.records import parse_movies
 from reeltally.schema import FEED_SCHEMA, LINE_SCHEMA, MOVIE_SCHEMA
 from reeltally.session import default_setting
-from reeltally.sources.files import Location
 from reeltally.sources.inputs import MOVIE_FEED, MOVIE_LINES, MOVIES, InputFolder, refuse_other_layouts
 from reeltally.sources.outputs import Output
 from reeltally.sources.text_files import number_lines

@@ -29,10 +29,10 @@ def test_a_hot_key_is_spread_and_the_others_are_not(rows, as_if_large):
 
 def test_salts_follow_the_rows_per_partition(spark, as_if_large, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    configure("spark.sql.shuffle.partitions", "5000")
-    rows = spark.range(100_000, numPartitions=2).selectExpr("if(id < 30000, -1, if(id < 30090, -2, id)) AS key")
+    configure("spark.sql.shuffle.partitions", "1500")
+    rows = spark.range(100_000, numPartitions=2).selectExpr("if(id < 50000, -1, if(id < 50090, -2, id)) AS key")
     copies = joins.Salting.of(rows, ["key"]).replicate(spark.range(-2, 1).toDF("key")).collect()
-    assert Counter(row.key for row in copies) == {-1: 4096, -2: 16, 0: 1}
+    assert Counter(row.key for row in copies) == {-1: 1500, -2: 4, 0: 1}
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
