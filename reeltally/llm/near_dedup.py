@@ -45,7 +45,7 @@ def near_duplicates(
 
     Words are split at ASCII white space, with A to Z in lower case. A text with fewer than ``shingle_words`` has
     one shingle; one without words, or null, has none and is linked with nothing. Two documents are linked if the
-    Jaccard similarity of their sets reaches ``similarity``. The sketches miss a few in a million of the links at
+    Jaccard similarity of their sets reaches ``similarity``. The sketches miss roughly one in 100,000 of the links at
     exactly that value, and far fewer above it.
 
     ``component_id`` is the id of the first document that links lead to, and only that one is ``kept``: the smallest
