@@ -22,7 +22,7 @@ from reeltally.functions.measures import (
     zero_if_null,
 )
 from reeltally.operators.cohort import Cohort
-from reeltally.operators.joins import join_lookup, with_statistics
+from reeltally.operators.joins import join_lookup, null_safe_join, with_statistics
 from reeltally.operators.reuse import computed_once
 from reeltally.sources.scratch import checkpoint
 
@@ -115,10 +115,17 @@ def score(tallies: DataFrame) -> DataFrame:
     return with_scores(with_statistics(tallies, "maxima", maxima(tallies)), means())
 
 
-def score_within(tallies: DataFrame, *groups: str) -> DataFrame:
-    """Like ``score``, but each group of tallies is scaled by its own maxima."""
-    tallies = checkpoint(tallies)
-    scaled = join_lookup(tallies, maxima(tallies, *groups), groups)
+def score_within(tallies: DataFrame, *groups: str, few_groups: bool = False) -> DataFrame:
+    """Like ``score``, but each group of tallies is scaled by its own maxima.
+
+    With ``few_groups``, the job's parameters bound their number, so the maxima are broadcast without being measured.
+    """
+    if few_groups:
+        tallies = computed_once(tallies)
+        scaled = null_safe_join(tallies, F.broadcast(maxima(tallies, *groups)), groups)
+    else:
+        tallies = checkpoint(tallies)
+        scaled = join_lookup(tallies, maxima(tallies, *groups), groups)
     return with_scores(scaled.withColumn("maxima", F.struct(*MEASURES)).drop(*MEASURES), means())
 
 

@@ -12,6 +12,7 @@ from reeltally.operators.mean_states import finish_means, merge_means
 from reeltally.operators.records import screen_lines, strict_fields
 from reeltally.operators.scoring import LIKES
 from reeltally.schema import FEED_SCHEMA, MOVIE_COLUMNS, MOVIE_SCHEMA
+from reeltally.session import meanwhile
 from reeltally.sources.inputs import MOVIES, read_feed, read_movie_lines, read_movies
 from reeltally.sources.keyed_table import KeyedTable
 from reeltally.sources.outputs import Output
@@ -45,13 +46,11 @@ class MovieStore:
 
     def merge(self, feed: DataFrame) -> None:
         """Take in a batch. Only the buckets of its links are read, and only those in which it wins are written."""
-        unlinked = feed.where("movie_link IS NULL").distinct()
-        seen = self._unlinked_readings.read_around(unlinked)
-        self._unlinked_readings.replace(unlinked.join(seen, "record_id", "anti"))
-
-        winners = newer_readings(feed, self._movies.read_around(feed.where("movie_link IS NOT NULL")), MOVIE_COLUMNS)
-        was_loaded = F.col("replaced.change_kind").isin("kept", "updated")
-        self._movies.replace(winners.withColumn("change_kind", F.when(was_loaded, "updated").otherwise("inserted")))
+        with meanwhile(feed.sparkSession, lambda: self._set_aside(feed.where("movie_link IS NULL").distinct())):
+            stored = self._movies.read_around(feed.where("movie_link IS NOT NULL"))
+            was_loaded = F.col("replaced.change_kind").isin("kept", "updated")
+            change_kind = F.when(was_loaded, "updated").otherwise("inserted")
+            self._movies.replace(newer_readings(feed, stored, MOVIE_COLUMNS).withColumn("change_kind", change_kind))
 
     def read(self) -> DataFrame:
         """The 28 columns, the record_id of the chosen reading if there is one, and change_kind."""
@@ -62,6 +61,10 @@ class MovieStore:
         loaded = self._unlinked_movies.read_table("rows", MOVIE_SCHEMA)
         return self._unlinked_readings.read().unionByName(loaded, allowMissingColumns=True)
 
+    def _set_aside(self, unlinked: DataFrame) -> None:
+        seen = self._unlinked_readings.read_around(unlinked)
+        self._unlinked_readings.replace(unlinked.join(seen, "record_id", "anti"))
+
 
 class LikeMeansStore:
     """A sum and a count of likes per file, director and measure."""

@@ -81,7 +81,7 @@ def top_directors_by_threshold(
     repeated = bands.withColumn("threshold", F.explode(F.slice(F.lit(thresholds), 1, F.col("passed"))))
     setting = ["color", "threshold"]
     tallies = merge_tallies(repeated, *setting, "director_name")
-    return top_places(score_within(tallies, *setting), length=length, groups=setting)
+    return top_places(score_within(tallies, *setting, few_groups=True), length=length, groups=setting)
 
 
 def top_directors_without_component(

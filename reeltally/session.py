@@ -1,8 +1,10 @@
 """A Spark session with the settings these jobs run best under."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # No result depends on these. Sizing, the master and spark.checkpoint.dir belong to the cluster.
@@ -32,3 +34,12 @@ def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
         yield
     finally:
         spark.conf.unset(key)
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable[[], object]) -> Iterator[None]:
+    """Run the jobs of an independent action beside those of the block, and wait for it at the end."""
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(action))
+        yield
+        running.result()

@@ -32,7 +32,7 @@ def test_the_result_of_a_job_that_writes_nothing_is_published(spark, folder, tmp
 
 def test_the_current_and_the_superseded_version_can_be_looked_up(spark, folder, tmp_path, capsys):
     for _ in range(2):
-        run(spark, "director_scorecard", folder, tmp_path / "out")
+        run(spark, "director_scorecard", folder, tmp_path / "out", "--color", "Tinted", "--critic-threshold", 50)
     run(spark, "current", tmp_path / "out", "director_scorecard")
     run(spark, "superseded", tmp_path / "out")
     current, superseded = capsys.readouterr().out.splitlines()[2:]
