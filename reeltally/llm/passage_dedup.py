@@ -62,8 +62,7 @@ def remove_repeated_passages(
             gram = min_length if passes else 2 * min_length // 5
             find_anchors = partial(_anchor_runs, length=min_length, gram=gram, seed=len(passes))
             runs = pieces.select("piece", "content").mapInArrow(find_anchors, "anchor long, piece long, at int, n int")
-            routed = _route(runs, copies_per_route * (min_length - gram + 1), keep)
-            stretches = _cut(pieces, keep(_stretch_bounds(routed)), min_length)
+            stretches = _cut(pieces, keep(_stretch_bounds(_route(runs, copies_per_route, keep))), min_length)
             passes.append(keep(stretches.mapInArrow(partial(_sweep, length=min_length, size=shard_bytes), FINDINGS)))
             pieces = passes[-1].where("content IS NOT NULL")
         repeats = reduce(DataFrame.union, passes).where("content IS NULL")
@@ -123,13 +122,11 @@ def _gram_hashes(data: np.ndarray, gram: int, seed: int) -> np.ndarray:
         hashes, covered = hashes[:-step] * 0xBF58476D1CE4E5B9 + hashes[step:], covered + step
 
 
-def _route(runs: DataFrame, windows_per_route: int, keep: Store) -> DataFrame:
+def _route(runs: DataFrame, copies_per_route: int, keep: Store) -> DataFrame:
     """The runs whose anchor is shared, each with its route. A route is odd if its anchors have others besides."""
-    tallies = runs.groupBy("anchor").agg(
-        F.min("piece").alias("owner"), F.count("*").alias("runs"), F.sum("n").alias("windows")
-    )
+    tallies = runs.groupBy("anchor").agg(F.min("piece").alias("owner"), F.count("*").alias("runs"))
     # A power of two gives the neighbouring anchors of a passage the same number of salts.
-    salts = F.pow(2, F.greatest(F.ceil(F.log2(F.col("windows") / windows_per_route)), F.lit(0))).cast("long")
+    salts = F.pow(2, F.greatest(F.ceil(F.log2(F.col("runs") / copies_per_route)), F.lit(0))).cast("long")
     shared = keep(tallies.where("runs > 1").select("anchor", "owner", salts.alias("salts")))
     route = F.shiftleft(F.xxhash64("owner", "salts", F.pmod(F.xxhash64("piece", "salts"), "salts")), 1)
     return runs.join(shared, "anchor").withColumn("route", route + (F.col("salts") > 1).cast("long"))
