@@ -9,7 +9,7 @@ text is first dealt out in such a way that equal windows meet:
    anchor. Neighbours mostly take the same route, so a copied passage travels as one stretch of text.
 3. A task reads its routes in corpus order, shard by shard. A shard's suffix array and common prefixes show the
    repeats within it, and merging it into the earlier shards of its route by binary search shows the rest.
-4. A crowded anchor is split over many routes. What is first on each of those goes round again, with the whole
+4. A crowded anchor is split over many routes. What is first on each of those is dealt again, with the whole
    window as its anchor, until no route is split. Every such pass leaves a small fraction of the one before.
 
 Hashes only decide where text goes. Whether it repeats is decided on its bytes.
