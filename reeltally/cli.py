@@ -8,7 +8,7 @@ import dataclasses
 import inspect
 import types
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -17,25 +17,26 @@ from reeltally.session import build_session
 from reeltally.sources import inventory
 from reeltally.sources.outputs import Output
 
+SUMMARY = "Movie analytics on Spark."
 # These print their own preview.
 SELF_PREVIEWING = ("faces_by_color",)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS, summary: str = SUMMARY) -> None:
+    arguments = build_parser(jobs, summary).parse_args(argv)
     spark = build_session(f"reeltally {arguments.job}")
     try:
-        run(spark, arguments)
+        run(spark, arguments, jobs)
     finally:
         spark.stop()
 
 
-def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def run(spark: SparkSession, arguments: argparse.Namespace, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run the chosen job. Its result goes to the output folder if there is one, or else is previewed."""
-    if arguments.job not in JOBS:
+    if arguments.job not in jobs:
         _inspect(Output(spark, arguments.output_dir), arguments)
         return
-    job = JOBS[arguments.job]
+    job = jobs[arguments.job]
     options = {parameter.name: _value(parameter, arguments) for parameter in _parameters(job)}
     result = job(spark, arguments.input_dir, **options)
     if arguments.output_dir:
@@ -46,10 +47,10 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="reeltally", description="Movie analytics on Spark.")
+def build_parser(jobs: Mapping[str, Job] = JOBS, summary: str = SUMMARY) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="reeltally", description=summary)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,
