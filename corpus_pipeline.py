@@ -7,9 +7,11 @@ the columns that they were given, whatever those are called. An empty table pass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltally.cli import main
 from reeltally.llm import bpe, credentials, exact_dedup, near_dedup, packing, quality
 from reeltally.llm.corpus import read_documents, store
 from reeltally.llm.jobs import trusted_ids
+from reeltally.sources.outputs import Output
 from reeltally.sources.scratch import scratch_folder
 
 
@@ -63,3 +65,24 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             spent.remove()
         spent = folder
     return docs
+
+
+def publish(spark: SparkSession, input_dir: str, output_dir: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Apply the stages and keep every result, the masked texts that the batches refer to included.
+
+    A stage's result is the table of its name, in the subfolder of its name. A run that is repeated under its
+    ``run_id`` takes up after the last stage that it finished; give changed input a new id. Returns the batches.
+    """
+    output, docs, resuming = Output(spark, output_dir), read_documents(spark, input_dir), bool(run_id)
+    for name, apply in STAGES:
+        finished = (output / name).current()
+        resuming = resuming and finished is not None and finished.label == run_id
+        if resuming:
+            docs = finished.read_table(name)
+        else:
+            docs = (output / name).publish_table(name, apply(spark, docs, input_dir), run_id)
+    return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"publish": publish}, summary=__doc__.splitlines()[0])
