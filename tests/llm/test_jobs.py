@@ -3,14 +3,18 @@
 import zlib
 from collections import Counter
 from hashlib import sha256
+from unittest.mock import Mock
 
 import duckdb
 import pytest
 
 import corpus_pipeline
+from reeltally import cli
 from reeltally.llm import jobs, jobs_sql
+from reeltally.llm.__main__ import JOBS
 from reeltally.llm.corpus import read_documents, store
 from reeltally.llm.credentials import MASK
+from reeltally.sources.outputs import Output
 from tests.builders import read_rows
 from tests.llm.corpora import bag, frame, odd_rows, prose
 from tests.llm.test_passage_dedup import brute_force as passages_by_brute_force
@@ -91,5 +95,31 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert bag(packed.where("first_token = 0").select("doc_id")) == bag(docs.select("doc_id"))
 
 
+def test_a_stopped_run_takes_up_after_its_last_stage_and_keeps_the_masked_texts(spark, tmp_path, monkeypatch):
+    # The password is made up.
+    folder, output = folder_of(spark, tmp_path, [(1, "password=madeup"), (2, None)]), str(tmp_path / "out")
+    mask = Mock(wraps=corpus_pipeline.mask_secrets)
+    pack = Mock(wraps=corpus_pipeline.pack_batches, side_effect=InterruptedError)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("secret_scan", mask), ("packing", pack)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.publish(spark, folder, output, "monday")
+
+    pack.side_effect = None
+    batches = corpus_pipeline.publish(spark, folder, output, "monday")
+    assert (mask.call_count, pack.call_count) == (1, 2)
+    assert bag(batches.select("doc_id", "batch")) == bag([(1, 0), (2, None)])
+    masked = (Output(spark, output) / "secret_scan").read_table("secret_scan")
+    assert bag(masked.select("doc_id", "text")) == bag([(1, f"password={MASK}"), (2, None)])
+
+    corpus_pipeline.publish(spark, folder, output, "tuesday")
+    assert (mask.call_count, pack.call_count) == (2, 3)
+
+
+def test_the_command_line_publishes_a_job(spark, tmp_path):
+    folder, output = folder_of(spark, tmp_path, [(1, "Released under the MIT License.")]), str(tmp_path / "out")
+    cli.run(spark, cli.build_parser(JOBS).parse_args(["license_findings", folder, output]), JOBS)
+    assert Output(spark, output).read_table("license_findings").first().licenses == ["MIT"]
+
+
 def test_an_empty_corpus_passes_through_the_pipeline(spark, tmp_path):
     assert corpus_pipeline.run(spark, folder_of(spark, tmp_path, [])).collect() == []
