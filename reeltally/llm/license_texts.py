@@ -11,6 +11,10 @@ ISC = """
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
 granted, provided that the above copyright notice and this permission notice appear in all copies.
 """
+BSD_NO_CLAUSE = """
+Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+granted. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES
+"""
 BSD_TWO_CLAUSES = """
 Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
 following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
@@ -22,6 +26,15 @@ BSD_THIRD_CLAUSE = """
 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
 products derived from this software without specific prior written permission.
 """
+BSD_AUTHOR_CLAUSE = """
+3. The name of the author may not be used to endorse or promote products derived from this software without specific
+prior written permission.
+"""
+ZLIB = """
+Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter
+it and redistribute it freely, subject to the following restrictions: 1. The origin of this software must not be
+misrepresented; you must not claim that you wrote the original software.
+"""
 APACHE_HEADER = """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with
 the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
@@ -31,8 +44,26 @@ is free software: you can redistribute it and/or modify it under the terms of th
 the Free Software Foundation, either version {version} of the License, or (at your option) any later version.
 """
 MOZILLA_HEADER = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
+OLD_MOZILLA_HEADER = "The contents of this file are subject to the Mozilla Public License Version 1.1"
 UNLICENSE = "This is free and unencumbered software released into the public domain."
 
+# How the full text of a long license begins. Copies often leave out the appendix that holds its notice.
+OPENINGS = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "Artistic-1.0": "The Artistic License Preamble The intent of this document is to state the conditions",
+    "BSL-1.0": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "CC0-1.0": "Creative Commons Legal Code CC0 1.0 Universal",
+    "GPL-1.0": "GNU GENERAL PUBLIC LICENSE Version 1, February 1989",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "PSF-2.0": "PYTHON SOFTWARE FOUNDATION LICENSE VERSION 2 1. This LICENSE AGREEMENT is between",
+}
 GNU_LICENSES = {
     "GPL-2.0": ("General Public", "2"),
     "GPL-3.0": ("General Public", "3"),
@@ -57,6 +88,9 @@ NAMES = (
     ("Apache-2.0", "the Apache License, Version 2.0"),
     ("Apache-2.0", "the Apache License 2.0"),
     ("MPL-2.0", "the Mozilla Public License 2.0"),
+    ("BSL-1.0", "the Boost Software License, Version 1.0"),
+    ("EPL-1.0", "the Eclipse Public License v1.0"),
+    ("EPL-2.0", "the Eclipse Public License 2.0"),
     ("CC0-1.0", "CC0 1.0 Universal"),
     *((spdx, f"the GNU {name} License, version {version}") for spdx, (name, version) in GNU_LICENSES.items()),
     *((f"CC-{terms}-{version}", f"CC {terms} {version}") for terms in COMMONS_TERMS for version in ("3.0", "4.0")),
@@ -67,12 +101,17 @@ TEMPLATES = (
     ("ISC", ISC),
     ("BSD-2-Clause", BSD_TWO_CLAUSES),
     ("BSD-3-Clause", BSD_TWO_CLAUSES + BSD_THIRD_CLAUSE),
+    ("BSD-3-Clause", BSD_TWO_CLAUSES + BSD_AUTHOR_CLAUSE),
+    ("0BSD", BSD_NO_CLAUSE),
+    ("Zlib", ZLIB),
     ("Apache-2.0", APACHE_HEADER),
+    ("MPL-1.1", OLD_MOZILLA_HEADER),
     ("MPL-2.0", MOZILLA_HEADER),
     ("Unlicense", UNLICENSE),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     *((spdx, GNU_HEADER.format(name=name, version=version)) for spdx, (name, version) in GNU_LICENSES.items()),
     *((f"CC-{terms}-4.0", f"Creative Commons {name} 4.0") for terms, name in COMMONS_TERMS.items()),
-    *((spdx, f"under {name}") for spdx, name in NAMES),
+    *OPENINGS.items(),
+    *((spdx, f"{grant} {name}") for spdx, name in NAMES for grant in ("under", "under the terms of")),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in dict(NAMES)),
 )

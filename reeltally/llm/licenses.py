@@ -26,10 +26,12 @@ from reeltally.llm.license_texts import TEMPLATES
 CUES = r"(?i)licen[cs]|copyright|rights|permission|redistribut|software|public\s+domain|commons|cc[\s-]+by|cc0"
 WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 NEGATIONS = {"not", "no", "never"}
-# Adding, dropping or changing one of these makes another license of it.
-DECISIVE_WORDS = NEGATIONS | {"non", "noncommercial", "nc", "nd", "sa", "lesser", "library", "affero"}
+# Adding, dropping or changing one of these makes another license of it, or a mere mention.
+DECISIVE_WORDS = NEGATIONS | {"non", "noncommercial", "nc", "nd", "sa", "lesser", "library", "affero", "under"}
 MIN_SAVING = 0.3
 MAX_DIFFERENCE = 0.12
+# A wording as short as this is little more than a name, so each of its words counts.
+VERBATIM_WORDS = 10
 LEVEL = 6
 
 FINDINGS = (
@@ -76,7 +78,7 @@ class _Template:
     def __init__(self, name: str, wording: str, plain: zstandard.ZstdCompressor):
         self.name = name
         self.words = [_normal(word) for word in WORD.findall(wording)]
-        self.allowed = int(MAX_DIFFERENCE * len(self.words))
+        self.allowed = int(MAX_DIFFERENCE * len(self.words)) if len(self.words) > VERBATIM_WORDS else 0
         content = _joined(self.words)
         dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self.compressor = zstandard.ZstdCompressor(LEVEL, dict_data=dictionary)

@@ -43,12 +43,22 @@ def test_mentions_denials_and_other_versions_are_no_findings(spark):
         "She lost her driving licence and all her rights.",
         "This file is not licensed under the MIT License.",
         "Licensed under the Apache License, Version 1.1.",
+        "Compare the GNU Lesser General Public License, Version 2.1, the GNU Affero General Public License, Version 3.",
+        "Shared under the terms of the Mozilla Public License 1.0, or under the terms of the BSD 4-Clause License.",
         license_texts.GNU_HEADER.format(name="General Public", version="1"),
         license_texts.MIT.replace("hereby granted", "hereby not granted"),
     ]
     assert [row.findings for row in scanned(spark, texts)] == [[]] * len(texts)
 
 
+def test_a_full_text_is_known_by_its_opening(spark):
+    texts = {
+        "Apache-2.0": "  Apache License\n  Version 2.0, January 2004\n https://www.apache.org/licenses/\n\n TERMS AND",
+        "LGPL-3.0": "    GNU LESSER GENERAL PUBLIC LICENSE\n        Version 3, 29 June 2007\n\n Copyright (C) 2007",
+    }
+    assert [row.licenses for row in scanned(spark, texts.values())] == [[name] for name in texts]
+
+
 def test_each_of_many_notices_in_a_long_text_is_found_once(spark):
     text = "".join(f"{prose(seed, seed % 30)} Released under the MIT Licence.\n" for seed in range(400))
     assert [finding.license for finding in scanned(spark, [text])[0].findings] == ["MIT"] * 400
