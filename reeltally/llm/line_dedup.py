@@ -47,8 +47,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars
     with workspace(docs.sparkSession) as keep:
         suffixes = _suffix_array(_stretches(keyed, keep), depth, keep)
         found = keep(suffixes.mapInArrow(partial(_later_copies, depth=depth), COPIES))
-        turn = F.row_number().over(Window.partitionBy("open_prefix").orderBy("doc", "line_no"))
-        across_slices = found.where("open_prefix IS NOT NULL").withColumn("turn", turn).where("turn > 1").drop("turn")
+        across_slices = _all_but_earliest(found.where("open_prefix IS NOT NULL"), keep)
         copies = found.where("open_prefix IS NULL").union(across_slices).where(F.col("length") >= min_lines)
         listed = F.sort_array(F.collect_list(F.struct("line_no", "length"))).alias("copies")
         per_document = store(copies.groupBy("doc").agg(listed))
@@ -120,6 +119,13 @@ def _later_copies(slices: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.R
         yield found.append_column("open_prefix", prefixes)
 
 
+def _all_but_earliest(handed_on: DataFrame, keep: Store) -> DataFrame:
+    """Settle the open intervals. One may reach across any number of slices, so no task gathers its suffixes."""
+    place = F.struct("doc", "line_no")
+    earliest = keep(handed_on.groupBy("open_prefix").agg(F.min(place).alias("earliest")))
+    return handed_on.join(earliest, "open_prefix").where(place != F.col("earliest")).select(handed_on.columns)
+
+
 def _delete(documents: DataFrame, min_chars: int) -> DataFrame:
     lines, deleted = F.col("lines"), F.col("deleted")
 
