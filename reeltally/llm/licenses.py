@@ -29,6 +29,8 @@ NEGATIONS = {"not", "no", "never"}
 # Adding, dropping or changing one of these makes another license of it, or a mere mention.
 DECISIVE_WORDS = NEGATIONS | {"non", "noncommercial", "nc", "nd", "sa", "lesser", "library", "affero", "under"}
 MIN_SAVING = 0.3
+# The text around a wording moves its saving by a few bytes, which is much of what a short notice saves.
+NOISE_BYTES = 8
 MAX_DIFFERENCE = 0.12
 # A wording as short as this is little more than a name, so each of its words counts.
 VERBATIM_WORDS = 10
@@ -82,10 +84,14 @@ class _Template:
         content = _joined(self.words)
         dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self.compressor = zstandard.ZstdCompressor(LEVEL, dict_data=dictionary)
-        self.full_saving = len(plain.compress(content)) - len(self.compressor.compress(content))
+        full_saving = len(plain.compress(content)) - len(self.compressor.compress(content))
+        self.least_saving = MIN_SAVING * full_saving - NOISE_BYTES
 
     def occurrences(self, words: list[str]) -> Iterator[tuple[int, int, int, list[tuple[str, str]]]]:
         """``(agreement, first word, end, differences)`` wherever the words are close enough to the template."""
+        present = set(words)
+        if sum(word not in present for word in self.words) > self.allowed:
+            return
         seeds = SequenceMatcher(None, self.words, words, autojunk=False)
         shortest_seed = (len(self.words) - self.allowed) / (self.allowed + 1)
         unsearched = [(0, len(words))]
@@ -161,7 +167,7 @@ class _Scanner:
         """The templates that save a fair share of what they save on themselves, the largest saving first."""
         alone = len(self.plain.compress(block))
         savings = [(alone - len(template.compressor.compress(block)), template) for template in self.templates]
-        winners = [(saved, template) for saved, template in savings if saved >= MIN_SAVING * template.full_saving]
+        winners = [(saved, template) for saved, template in savings if saved >= template.least_saving]
         return sorted(winners, key=lambda winner: -winner[0])
 
 

@@ -62,6 +62,14 @@ def test_quality_is_predicted_for_held_out_labels(spark, data_dir):
     assert outcomes[1, 0] <= 0.005 * outcomes[1, 1] and outcomes[0, 1] <= 0.05 * outcomes[0, 0]
 
 
+def test_no_short_license_notice_is_lost_in_its_surroundings(spark, data_dir):
+    found = dict(jobs.license_findings(spark, str(data_dir / "sf0.1")).select("doc_id", "licenses").collect())
+    documents = read_rows(data_dir / "sf0.1", "documents")
+    for name, notice in [("MIT", "under the MIT License"), ("LicenseRef-All-Rights-Reserved", "All rights reserved")]:
+        expected = {row["doc_id"] for row in documents if notice in (row["text"] or "")}
+        assert expected and {doc_id for doc_id, names in found.items() if name in names} == expected
+
+
 def test_digests_are_taken_of_ids_and_spans(spark, tmp_path):
     # The token and the user are made up.
     text = f"user=ann token={'0a' * 12}"
