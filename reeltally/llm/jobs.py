@@ -36,6 +36,14 @@ def token_batches(spark: SparkSession, input_dir: str, tokenizer_file: str | Non
     return packing.pack(bpe.count_tokens(read_documents(spark, input_dir), bpe.Vocabulary.load(tokenizer_file)))
 
 
+def padded_batches(
+    spark: SparkSession, input_dir: str, tokenizer_file: str | None = None, pad_id: int = 0
+) -> DataFrame:
+    """Every training batch as a padded matrix of token ids, ready for a data loader."""
+    encoded = bpe.encode(read_documents(spark, input_dir), bpe.Vocabulary.load(tokenizer_file))
+    return packing.fill_batches(encoded, pad_id)
+
+
 def secret_findings(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's counts and digest of the secrets that need no partner, and all its ``kind:start:end``."""
     strong = [kind.name for kind in credentials.KINDS if not kind.weak]

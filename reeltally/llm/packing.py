@@ -25,22 +25,51 @@ def pack(
     Repeated rows and rows with a null id are packed like any other. A document whose count is null or not positive
     gives one row of 0 tokens, with a null bucket, batch and slot. Other columns are ignored.
     """
-    if not 1 <= max_length <= token_budget or buckets < 1:
-        raise ValueError("Packing needs at least one bucket, and 1 <= max_length <= token_budget.")
+    _check_sizes(max_length, buckets, token_budget)
     total = F.greatest(F.col("n_tokens").cast("long"), F.lit(0))
     starts = F.explode(F.sequence(F.lit(0), F.greatest(total - 1, F.lit(0)), F.lit(max_length)))
     cut = lengths.select("doc_id", total.alias("total"), starts.alias("first_token"))
     sequences = store(cut.selectExpr("doc_id", "first_token", f"least(total - first_token, {max_length}) AS n_tokens"))
-    filled = sequences.where("n_tokens > 0")
+    placed = _placed(sequences.where("n_tokens > 0"), buckets, token_budget)
+    return placed.unionByName(sequences.where("n_tokens = 0"), allowMissingColumns=True)
 
-    # The histogram covers all sequences, and has at most max_length rows.
-    boundaries = optimal_boundaries(dict(filled.groupBy("n_tokens").count().collect()), buckets)
-    placed = _numbered(filled.withColumn("padded_length", _next_boundary(F.col("n_tokens"), boundaries)))
-    per_batch = f"({token_budget} DIV padded_length)"
-    batches = placed.selectExpr(
-        *sequences.columns, "padded_length", f"place DIV {per_batch} AS batch", f"place % {per_batch} AS slot"
+
+def fill_batches(
+    encoded: DataFrame,
+    pad_id: int = 0,
+    max_length: int = MAX_LENGTH,
+    buckets: int = BUCKETS,
+    token_budget: int = TOKEN_BUDGET,
+) -> DataFrame:
+    """The batches that ``pack`` lays out, filled with the tokens of the documents ``(doc_id, ids)``.
+
+    A row is ``(padded_length, batch, doc_ids, first_tokens, lengths, input_ids)``, with one element per slot in each
+    list. ``input_ids`` is a matrix of at most ``token_budget`` ids, whose rows go on with ``pad_id`` after their
+    ``lengths``. A document whose ids are null or empty is in no batch; repeated rows and null ids are as in ``pack``.
+    """
+    _check_sizes(max_length, buckets, token_budget)
+    ids = F.col("ids")
+
+    def sequence_at(start: Column) -> Column:
+        return F.struct(
+            start.cast("long").alias("first_token"),
+            F.least(F.size(ids) - start, F.lit(max_length)).cast("long").alias("n_tokens"),
+            F.slice(ids, start + 1, max_length).alias("ids"),
+        )
+
+    starts = F.when(F.size(ids) > 0, F.sequence(F.lit(0), F.size(ids) - 1, F.lit(max_length)))
+    sequences = store(encoded.select("doc_id", F.inline(F.transform(starts, sequence_at))))
+    padding = F.array_repeat(F.lit(pad_id), F.expr("int(padded_length - n_tokens)"))
+    slot = F.struct("slot", "doc_id", "first_token", "n_tokens", F.concat(ids, padding).alias("ids"))
+    by_batch = _placed(sequences, buckets, token_budget).groupBy("padded_length", "batch")
+    return by_batch.agg(F.sort_array(F.collect_list(slot)).alias("slots")).selectExpr(
+        "padded_length",
+        "batch",
+        "slots.doc_id AS doc_ids",
+        "slots.first_token AS first_tokens",
+        "slots.n_tokens AS lengths",
+        "slots.ids AS input_ids",
     )
-    return batches.unionByName(sequences.where("n_tokens = 0"), allowMissingColumns=True)
 
 
 def optimal_boundaries(histogram: dict[int, int], buckets: int) -> list[int]:
@@ -65,6 +94,22 @@ def optimal_boundaries(histogram: dict[int, int], buckets: int) -> list[int]:
     return boundaries[::-1]
 
 
+def _check_sizes(max_length: int, buckets: int, token_budget: int) -> None:
+    if not 1 <= max_length <= token_budget or buckets < 1:
+        raise ValueError("Packing needs at least one bucket, and 1 <= max_length <= token_budget.")
+
+
+def _placed(sequences: DataFrame, buckets: int, token_budget: int) -> DataFrame:
+    """Add ``padded_length``, ``batch`` and ``slot`` to stored sequences, none of which is empty."""
+    # The histogram covers all sequences, and has at most max_length rows.
+    boundaries = optimal_boundaries(dict(sequences.groupBy("n_tokens").count().collect()), buckets)
+    numbered = _numbered(sequences.withColumn("padded_length", _next_boundary(F.col("n_tokens"), boundaries)))
+    per_batch = f"({token_budget} DIV padded_length)"
+    return numbered.selectExpr(
+        *sequences.columns, "padded_length", f"place DIV {per_batch} AS batch", f"place % {per_batch} AS slot"
+    )
+
+
 def _next_boundary(length: Column, boundaries: list[int]) -> Column:
     return F.coalesce(*(F.when(length <= boundary, boundary) for boundary in boundaries), F.lit(None)).cast("long")
 
@@ -77,5 +122,5 @@ def _numbered(sequences: DataFrame) -> DataFrame:
     keys = ["padded_length", "shard"]
     earlier = F.sum("count").over(Window.partitionBy("padded_length").orderBy("shard")) - F.col("count")
     offsets = sharded.groupBy(keys).count().select(*keys, earlier.alias("offset"))
-    within = F.row_number().over(Window.partitionBy(keys).orderBy(order, "doc_id", "first_token", "n_tokens"))
+    within = F.row_number().over(Window.partitionBy(keys).orderBy(order, *sequences.drop(*keys).columns))
     return sharded.withColumn("within", within).join(offsets, keys).withColumn("place", F.expr("offset + within - 1"))

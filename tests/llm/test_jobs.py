@@ -84,6 +84,11 @@ def test_digests_are_taken_of_ids_and_spans(spark, tmp_path):
     ]
 
 
+def test_texts_become_matrices_of_token_ids(spark, tmp_path):
+    folder = folder_of(spark, tmp_path, [(1, "Hello world"), (2, None)])
+    assert jobs.padded_batches(spark, folder).collect() == [(2, 0, [1], [0], [2], [[15496, 995]])]
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     # The junk, the copies and the password are made up.
     planted = {100: "$$$ " * 60, 101: prose(1, 80) + " ", 102: prose(2, 78), 103: f"{prose(103, 80)} password=madeup"}

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reeltally.llm.packing import optimal_boundaries, pack
+from reeltally.llm.packing import fill_batches, optimal_boundaries, pack
 from tests.llm.corpora import bag
 
 
@@ -17,6 +17,10 @@ def lengths(spark, rows):
     return spark.createDataFrame(rows, "doc_id long, n_tokens long").selectExpr("*", "'x' AS batch", "'x' AS total")
 
 
+def encoded(spark, rows):
+    return spark.createDataFrame(rows, "doc_id long, ids array<int>").selectExpr("*", "'x' AS slot", "'x' AS n_tokens")
+
+
 @settings(deadline=None)
 @given(st.dictionaries(st.integers(1, 60), st.integers(1, 10**12), min_size=1, max_size=9), st.integers(1, 5))
 def test_no_other_boundaries_need_less_padding(histogram, buckets):
@@ -49,6 +53,26 @@ def test_documents_without_tokens_are_in_no_batch(spark, rows):
     assert bag(pack(lengths(spark, rows))) == bag((doc_id, 0, 0, None, None, None) for doc_id, _ in rows)
 
 
+def test_filled_batches_hold_every_token_in_the_slot_laid_out_for_it(spark, as_if_large):
+    draw = random.Random(0)
+    rows = [(doc_id, draw.choices(range(1000), k=draw.randint(1, 120))) for doc_id in range(100)]
+    rows += [(None, [1, 2]), (700, [3, 4]), (700, [3, 4]), (700, [5, 6]), (701, list(range(5001)))]
+    sizes = {"max_length": 50, "buckets": 4, "token_budget": 200}
+    layout, tokens = [], []
+    for padded_length, batch, *slots in fill_batches(encoded(spark, rows), -1, **sizes).collect():
+        for slot, (doc_id, first, length, ids) in enumerate(zip(*slots, strict=True)):
+            assert ids[length:] == [-1] * (padded_length - length)
+            layout.append((doc_id, first, length, padded_length, batch, slot))
+            tokens.append((doc_id, first, ids[:length]))
+    assert bag(tokens) == bag((doc_id, at, ids[at : at + 50]) for doc_id, ids in rows for at in range(0, len(ids), 50))
+    assert bag(layout) == bag(pack(lengths(spark, [(doc_id, len(ids)) for doc_id, ids in rows]), **sizes))
+
+
+@pytest.mark.parametrize("rows", [[(1, []), (2, None)], []])
+def test_no_batch_is_filled_without_tokens(spark, rows):
+    assert fill_batches(encoded(spark, rows)).collect() == []
+
+
 def test_a_sequence_must_fit_the_budget(spark):
     with pytest.raises(ValueError, match="token_budget"):
         pack(lengths(spark, []), max_length=100, token_budget=99)
