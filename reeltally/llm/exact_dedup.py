@@ -11,6 +11,7 @@ from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -50,14 +51,10 @@ class DigestIndex:
 
     def update(self) -> None:
         """Take in the files that are new since the last call. A call that is cut off can simply be repeated."""
-        path = Location(self.spark, self.source).as_stream_source()
-        documents = self._follow(path, self._documents().schema)
-        arrivals = documents.select(self.digest(_content()).alias("digest"), _claim().alias("claim"))
-        self._catch_up("arrivals", arrivals.writeStream.format("parquet").option("path", self._path("arrivals")))
-
-        # Without a watermark, no key is ever dropped. The state itself is the result, so the sink takes nothing.
-        logged = self._follow(self._path("arrivals"), arrivals.schema)
-        self._catch_up("state", logged.groupBy("digest").agg(*_tally()).writeStream.format("noop").outputMode("update"))
+        folder = Location(self.spark, self.folder)
+        arrivals = _arrivals(_follow(Location(self.spark, self.source), self._documents().schema), self.digest)
+        _catch_up(folder, "arrivals", arrivals.writeStream.format("parquet").option("path", (folder / "arrivals").path))
+        _update_state(folder, arrivals.schema)
 
     def verdicts(self) -> DataFrame:
         """``(doc_id, keep_id, group_size, kept, digest, doc)`` for every row taken in; ``doc`` is its key.
@@ -65,53 +62,11 @@ class DigestIndex:
         Every hit on the state is compared, byte for byte, with the text that the state's locator points to. Should
         two different texts ever share a digest, its rows are regrouped by their full bytes.
         """
-        arrivals = self.spark.read.parquet(self._path("arrivals"))
-        with workspace(self.spark) as keep:
-            state = self.spark.read.format("statestore").load(self._path("progress/state"))
-            shared = keep(state.select("key.*", "value.*").toDF("digest", "keeper", "copies").where("copies > 1"))
-            hits = keep(self._with_content(arrivals.join(shared, "digest")))
-            retained = hits.where("claim = keeper").selectExpr("digest", "content AS retained")
-            clashes = keep(hits.join(retained, "digest").where("content != retained").select("digest"))
-            rows = arrivals.join(shared, "digest", "left")
-            if not clashes.isEmpty():
-                regrouped = _by_content(hits.join(clashes, "digest", "semi"), keep)
-                rows = rows.join(clashes, "digest", "anti").unionByName(regrouped)
-            own, keeper = F.col("claim"), F.coalesce("keeper", "claim")
-            return store(
-                rows.select(
-                    id_of(own["doc"]).alias("doc_id"),
-                    id_of(keeper["doc"]).alias("keep_id"),
-                    F.coalesce("copies", F.lit(1)).alias("group_size"),
-                    (own == keeper).alias("kept"),
-                    "digest",
-                    "claim.doc",
-                )
-            )
+        return _verdicts(Location(self.spark, self.folder), self._documents())
 
     def _documents(self) -> DataFrame:
         return self.spark.read.parquet(self.source).select("doc_id", "text")
 
-    def _with_content(self, hits: DataFrame) -> DataFrame:
-        files = self.spark.read.schema(self._documents().schema).parquet(self.source)
-        located = files.select(_locator().alias("locator"), F.coalesce("text", F.lit("")).alias("text"))
-        joined = hits.join(located, hits["claim.locator"] == located["locator"], "left")
-        missing = F.raise_error(F.concat(F.lit("A row that the index knows is gone from "), "claim.locator.file"))
-        return joined.select(*hits.columns, F.when(F.isnull("text"), missing).otherwise(_content()).alias("content"))
-
-    def _follow(self, path: str, schema: StructType) -> DataFrame:
-        # By default Spark ignores a new file whose time of change is a week before that of the newest one.
-        return self.spark.readStream.option("maxFileAge", "36500d").schema(schema).parquet(path)
-
-    def _catch_up(self, name: str, writer: DataStreamWriter) -> None:
-        with ExitStack() as settings:
-            for key, value in STATE_SETTINGS.items():
-                settings.enter_context(default_setting(self.spark, f"spark.sql.streaming.stateStore.{key}", value))
-            writer = writer.option("checkpointLocation", self._path(f"progress/{name}"))
-            writer.trigger(availableNow=True).start().awaitTermination()
-
-    def _path(self, name: str) -> str:
-        return (Location(self.spark, self.folder) / name).path
-
 
 def exact_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """The verdicts on a Parquet table of documents, from an index that lasts only for this call."""
@@ -127,12 +82,18 @@ def exact_duplicates(spark: SparkSession, source: str) -> DataFrame:
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """One row of each group of equal texts, with all its columns.
 
-    A locator needs a file, so the texts lie in the shared folder until the verdicts are in.
+    Rows that come straight from Parquet files are located where they lie. A locator needs a file, so the texts of
+    any other rows are copied to the shared folder until the verdicts are in.
     """
-    folder = scratch_folder(docs.sparkSession, "texts")
+    folder = scratch_folder(docs.sparkSession, "digests")
     try:
-        texts_of(docs).write.parquet((folder / "rows").path)
-        verdicts = exact_duplicates(docs.sparkSession, (folder / "rows").path)
+        texts = texts_of(docs)
+        if not _has_locators(texts):
+            texts = store(texts, folder.new_folder("texts"))
+        arrivals = _arrivals(texts, sha256)
+        arrivals.write.parquet((folder / "arrivals").path)
+        _update_state(folder, arrivals.schema)
+        verdicts = _verdicts(folder, texts)
     finally:
         folder.remove()
     dropped = verdicts.where("NOT kept")
@@ -145,19 +106,84 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     return staying.union(join_keys(docs, repeated, "semi").dropDuplicates(["doc_id", "text"]))
 
 
+def _arrivals(documents: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
+    """Each row's digest and its claim to stay; the lowest claim wins."""
+    shortness = -F.coalesce(F.char_length("text"), F.lit(0))
+    key = document_key(F.col("doc_id"), F.col("text"))
+    claim = F.struct(shortness.alias("shortness"), key.alias("doc"), _locator(documents))
+    return documents.select(digest(_content()).alias("digest"), claim.alias("claim"))
+
+
+def _update_state(folder: Location, schema: StructType) -> None:
+    """Without a watermark, no key is ever dropped. The state itself is the result, so the sink takes nothing."""
+    tallies = _follow(folder / "arrivals", schema).groupBy("digest").agg(*_tally())
+    _catch_up(folder, "state", tallies.writeStream.format("noop").outputMode("update"))
+
+
+def _follow(table: Location, schema: StructType) -> DataFrame:
+    # By default Spark ignores a new file whose time of change is a week before that of the newest one.
+    return table.spark.readStream.option("maxFileAge", "36500d").schema(schema).parquet(table.as_stream_source())
+
+
+def _catch_up(folder: Location, name: str, writer: DataStreamWriter) -> None:
+    with ExitStack() as settings:
+        for key, value in STATE_SETTINGS.items():
+            settings.enter_context(default_setting(folder.spark, f"spark.sql.streaming.stateStore.{key}", value))
+        writer = writer.option("checkpointLocation", (folder / "progress" / name).path)
+        writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def _verdicts(folder: Location, documents: DataFrame) -> DataFrame:
+    spark = folder.spark
+    arrivals = spark.read.parquet((folder / "arrivals").path)
+    with workspace(spark) as keep:
+        state = spark.read.format("statestore").load((folder / "progress" / "state").path)
+        shared = keep(state.select("key.*", "value.*").toDF("digest", "keeper", "copies").where("copies > 1"))
+        hits = keep(_with_content(arrivals.join(shared, "digest"), documents))
+        retained = hits.where("claim = keeper").selectExpr("digest", "content AS retained")
+        clashes = keep(hits.join(retained, "digest").where("content != retained").select("digest"))
+        rows = arrivals.join(shared, "digest", "left")
+        if not clashes.isEmpty():
+            regrouped = _by_content(hits.join(clashes, "digest", "semi"), keep)
+            rows = rows.join(clashes, "digest", "anti").unionByName(regrouped)
+        own, keeper = F.col("claim"), F.coalesce("keeper", "claim")
+        return store(
+            rows.select(
+                id_of(own["doc"]).alias("doc_id"),
+                id_of(keeper["doc"]).alias("keep_id"),
+                F.coalesce("copies", F.lit(1)).alias("group_size"),
+                (own == keeper).alias("kept"),
+                "digest",
+                "claim.doc",
+            )
+        )
+
+
+def _with_content(hits: DataFrame, documents: DataFrame) -> DataFrame:
+    located = documents.select(_locator(documents), F.coalesce("text", F.lit("")).alias("text"))
+    joined = hits.join(located, hits["claim.locator"] == located["locator"], "left")
+    missing = F.raise_error(F.concat(F.lit("A row that the index knows is gone from "), "claim.locator.file"))
+    return joined.select(*hits.columns, F.when(F.isnull("text"), missing).otherwise(_content()).alias("content"))
+
+
 def _content() -> Column:
     return F.regexp_replace(F.coalesce("text", F.lit("")), f"[{WHITE_SPACE}]+", "").cast("binary")
 
 
-def _locator() -> Column:
-    return F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+def _locator(documents: DataFrame) -> Column:
+    origin = documents.metadataColumn("_metadata")
+    return F.struct(origin["file_path"].alias("file"), origin["row_index"].alias("row")).alias("locator")
 
 
-def _claim() -> Column:
-    """A row's claim to stay; the lowest wins."""
-    shortness = -F.coalesce(F.char_length("text"), F.lit(0))
-    key = document_key(F.col("doc_id"), F.col("text"))
-    return F.struct(shortness.alias("shortness"), key.alias("doc"), _locator().alias("locator"))
+def _has_locators(documents: DataFrame) -> bool:
+    """Whether each row has a row of a Parquet file to itself, and would have the same one if computed again."""
+    # After a shuffle a row may stand for any one of several, as with distinct(). It then has no input file.
+    shuffled = (F.input_file_name() == "").alias("shuffled")
+    try:
+        locators = documents.select(_locator(documents), shuffled)
+    except AnalysisException:
+        return False
+    return locators.groupBy("locator.file", "locator.row", "shuffled").count().where("count > 1 OR shuffled").isEmpty()
 
 
 def _tally() -> tuple[Column, Column]:

@@ -1,8 +1,11 @@
+from unittest.mock import patch
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from reeltally.llm.exact_dedup import DigestIndex, drop_exact_copies, exact_duplicates
+from reeltally.sources.scratch import stage
 from tests.llm.corpora import bag, frame, odd_rows
 
 VERDICT = ["doc_id", "keep_id", "group_size", "kept"]
@@ -51,5 +54,22 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert bag(drop_exact_copies(docs)) == bag(docs.where("doc_id NOT IN (9001, 9002)").distinct())
 
 
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_texts_are_copied_only_if_they_do_not_come_straight_from_their_files(spark, tmp_path, shuffled):
+    frame(spark, odd_rows()).write.parquet(source := str(tmp_path / "some documents"))
+    docs = spark.read.parquet(source).where("doc_id != 9003")
+    with patch("reeltally.llm.corpus.stage", wraps=stage) as write:
+        staying = drop_exact_copies(docs.distinct() if shuffled else docs)
+    assert bag(staying) == bag(docs.where("doc_id != 9002").distinct())
+    assert any("text" in call.args[0].columns for call in write.call_args_list) == shuffled
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "json"])
+def test_rows_made_from_one_row_of_a_file_are_told_apart(spark, tmp_path, file_format):
+    frame(spark, [(1, "a,b,a"), (2, "b,c")]).write.save(source := str(tmp_path / "documents"), file_format)
+    docs = spark.read.load(source, file_format).select("doc_id", F.explode(F.split("text", ",")).alias("text"))
+    assert bag(drop_exact_copies(docs)) == bag([(1, "a"), (1, "b"), (2, "c")])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert drop_exact_copies(frame(spark, [])).collect() == []
