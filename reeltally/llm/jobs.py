@@ -68,8 +68,9 @@ def license_findings(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each document's SimHash, and how many others lie within three bits of it."""
-    return simhash.with_neighbors(store(simhash.fingerprints(read_documents(spark, input_dir)))).drop("doc")
+    """Each document's SimHash, how many near copies it has, and the first among them and itself."""
+    docs = read_documents(spark, input_dir)
+    return simhash.with_near_copies(docs, store(simhash.fingerprints(docs))).drop("doc")
 
 
 def exact_copies(spark: SparkSession, input_dir: str) -> DataFrame:

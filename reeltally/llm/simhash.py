@@ -1,6 +1,8 @@
 """SimHash fingerprints, and the search for all that lie within a Hamming radius, in DataFrame operations alone."""
 
+from functools import reduce
 from itertools import combinations
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,23 +12,26 @@ from reeltally.llm.corpus import WHITE_SPACE, id_of, keyed_texts, store
 BITS = 64
 TERM_WORDS = 5
 MAX_WEIGHT = 64
-RADIUS = 3
-KEY_BLOCKS = 3
+# Texts that share 75% of their 5-word shingles nearly always lie within so many bits by their words, and their phrases.
+RADIUS = 10
+PHRASE_RADIUS = 20
+KEY_BLOCKS = 2
 PAGE_SIZE = 1024
 
 
-def fingerprints(docs: DataFrame, term_words: int = TERM_WORDS) -> DataFrame:
+def fingerprints(docs: DataFrame, term_words: int = TERM_WORDS, distinct: bool = False) -> DataFrame:
     """``(doc_id, doc, fingerprint)`` for each document, where ``doc`` is its key. Repeated rows give one row.
 
     A term is ``term_words`` neighbouring words in lower case; it may reach beyond the ends of the text, so that every
     word is in equally many. Each occurrence votes for the bits of the term's hash and against the others. Its weight
     is its length in bytes, up to ``MAX_WEIGHT``, since long words are the rare ones. A tie gives a 0, so a null, empty
-    or blank text has the fingerprint 0.
+    or blank text has the fingerprint 0. With ``distinct``, only the first occurrence of each word is read.
 
     The votes are added up in the task that reads the text, and only one row per document is shuffled.
     """
     margin = F.array_repeat(F.lit(""), term_words - 1)
     words = F.array_remove(F.split(F.lower("text"), f"[{WHITE_SPACE}]"), "")
+    words = F.array_distinct(words) if distinct else words
     padded = keyed_texts(docs).select("doc.*", F.concat(margin, words, margin).alias("words"))
     key = padded.columns[:-1]
     places = [f"word_{place}" for place in range(term_words)]
@@ -49,48 +54,87 @@ def likeness(fingerprint: Column, other: Column) -> Column:
 
 
 def neighbor_lists(entries: DataFrame, radius: int = RADIUS, page_size: int = PAGE_SIZE) -> DataFrame:
-    """``(fingerprint, neighbors)`` for stored rows with distinct fingerprints; a neighbor is a whole row of those.
+    """Add ``neighbors`` to stored distinct rows that have a ``fingerprint``; a neighbor is a whole row of those.
 
-    A fingerprint can have several lists, or none. Together they name every other one within ``radius`` bits once.
+    A row can have several lists, or none. Together they name every other row within ``radius`` bits once.
 
-    The bits are cut into ``radius + 3`` blocks, of which any two such fingerprints share at least three. There is
-    a table for each way of permuting three blocks to the front as its key (Manku, Jain and Das Sarma, 2007), and a
-    pair belongs to the first table in which it shares the key. A crowded key is cut into pages for many tasks.
+    The bits are cut into ``radius + 2`` blocks, of which any two such fingerprints share at least two. There is
+    a table for each way of permuting two blocks to the front as its key (Manku, Jain and Das Sarma, 2007), and a
+    pair belongs to the first table in which it shares the key. A crowded key is cut into pages, and each pair of
+    its pages is a cell that any task can take.
     """
     if not 0 <= radius <= BITS - KEY_BLOCKS:
         raise ValueError(f"The radius must be from 0 to {BITS - KEY_BLOCKS}.")
-    own = F.col("fingerprint")
     masks = F.expr(f"array({', '.join(f'{mask}L' for mask in table_masks(radius))})")
-    tables = entries.select(own, F.struct("*").alias("entry"), F.posexplode(masks).alias("table", "mask"))
-    tables = tables.select(own, "entry", "table", own.bitwiseAND(F.col("mask")).alias("key"))
+    own = F.col("entry")
+    tables = entries.select(F.struct("*").alias("entry"), F.posexplode(masks).alias("table", "mask"))
+    tables = tables.select(own, "table", own["fingerprint"].bitwiseAND(F.col("mask")).alias("key"))
     slot = ["table", "key"]
-    members = store(tables.join(store(tables.groupBy(slot).count().where("count > 1")), slot))
-    page_count = F.ceil(F.col("count") / page_size)
-    own_page = F.pmod(F.xxhash64(own), page_count).alias("page_no")
-    pages = store(members.groupBy(*slot, own_page).agg(F.collect_list("entry").alias("page")))
-    probes = members.withColumn("page_no", F.explode(F.sequence(F.lit(0), page_count - 1)))
+    shared = tables.groupBy(slot).count().where("count > 1")
+    members = tables.join(store(shared.select(*slot, F.ceil(F.col("count") / page_size).alias("pages"))), slot)
 
-    def is_neighbor(entry: Column) -> Column:
-        differing = entry["fingerprint"].bitwiseXOR(own)
-        first_table = F.array_position(F.transform(masks, lambda mask: mask.bitwiseAND(differing)), 0) - 1
-        return F.bit_count(differing).between(1, radius) & (first_table == F.col("table"))
-
-    return probes.join(pages, [*slot, "page_no"]).select(own, F.filter("page", is_neighbor).alias("neighbors"))
+    def page_of(entry: Column) -> Column:
+        return F.pmod(F.xxhash64(entry), F.col("pages"))
 
+    def cell_of(page: Column, other: Column) -> Column:
+        return F.least(page, other) * F.col("pages") + F.greatest(page, other)
 
-def with_neighbors(prints: DataFrame, radius: int = RADIUS, page_size: int = PAGE_SIZE) -> DataFrame:
+    def is_neighbor(entry: Column) -> Column:
+        differing = entry["fingerprint"].bitwiseXOR(F.col("fingerprint"))
+        met_earlier = F.exists("earlier_masks", lambda mask: mask.bitwiseAND(differing) == 0)
+        meet_here = cell_of(page_of(own), page_of(entry)) == F.col("cell")
+        return (F.bit_count(differing) <= radius) & ~met_earlier & meet_here & (entry != own)
+
+    cell = [*slot, "pages", "cell"]
+    seats = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pages") - 1)))
+    seats = seats.select(*slot, "pages", cell_of(page_of(own), F.col("other")).alias("cell"), "entry.*")
+    # A join's condition is compiled and a filter on arrays isn't, so a join first drops the rows without a neighbor.
+    ours, theirs = (F.struct(*(f"{side}.{name}" for name in entries.columns)) for side in ("ours", "theirs"))
+    same_cell = [F.col(f"ours.{name}") == F.col(f"theirs.{name}") for name in cell]
+    is_close = F.expr("bit_count(ours.fingerprint ^ theirs.fingerprint)") <= radius
+    others = seats.alias("theirs").hint("merge")
+    seats = seats.alias("ours").join(others, [*same_cell, is_close, ours != theirs], "semi")
+    cells = seats.groupBy(cell).agg(F.collect_list(F.struct(*entries.columns)).alias("seated"))
+    cells = cells.withColumn("earlier_masks", F.slice(masks, 1, F.col("table")))
+    probes = cells.withColumn("entry", F.explode("seated")).select("*", F.inline(F.array(own)))
+    lists = F.filter(F.array(F.filter("seated", is_neighbor)), lambda found: F.size(found) > 0)
+    return probes.select(*entries.columns, F.explode(lists).alias("neighbors"))
+
+
+def with_neighbors(prints: DataFrame, radius: int = RADIUS, page_size: int = PAGE_SIZE, **radii: int) -> DataFrame:
     """Add to stored ``fingerprints`` the other documents within ``radius`` bits, equal fingerprints included.
 
-    ``n_near`` is their number, and ``first_near_id`` the smallest id among them and the document itself.
+    ``n_near`` is their number, and ``first_near_id`` the smallest id among them and the document itself. ``radii``
+    names further columns of fingerprints, each with the most bits in which a neighbor may differ there.
     """
+
+    def is_confirmed(entry: Column) -> Column:
+        close = (F.bit_count(entry[name].bitwiseXOR(F.col(name))) <= bits for name, bits in radii.items())
+        return reduce(and_, close, F.lit(True))
+
+    key = ["fingerprint", *radii]
     tally = F.sum("n_docs").alias("n_docs"), F.min("first_near_id").alias("first_near_id")
-    singles = prints.selectExpr("fingerprint", "1L AS n_docs", "doc_id AS first_near_id")
-    distinct = store(singles.groupBy("fingerprint").agg(*tally))
-    found = neighbor_lists(distinct, radius, page_size).selectExpr(
-        "fingerprint", "aggregate(neighbors.n_docs, 0L, (total, n) -> total + n)", "array_min(neighbors.first_near_id)"
+    singles = prints.selectExpr(*key, "1L AS n_docs", "doc_id AS first_near_id")
+    distinct = store(singles.groupBy(key).agg(*tally))
+    confirmed = neighbor_lists(distinct, radius, page_size).withColumn("neighbors", F.filter("neighbors", is_confirmed))
+    found = confirmed.selectExpr(
+        *key, "aggregate(neighbors.n_docs, 0L, (total, n) -> total + n)", "array_min(neighbors.first_near_id)"
     )
-    totals = store(distinct.union(found).groupBy("fingerprint").agg(*tally))
-    return prints.join(totals, "fingerprint").selectExpr(*prints.columns, "n_docs - 1 AS n_near", "first_near_id")
+    totals = store(distinct.union(found).groupBy(key).agg(*tally))
+    return prints.join(totals, key).selectExpr(*prints.columns, "n_docs - 1 AS n_near", "first_near_id")
+
+
+def with_near_copies(docs: DataFrame, prints: DataFrame) -> DataFrame:
+    """Add ``n_near`` and ``first_near_id`` of their near copies to the documents' stored ``fingerprints``.
+
+    One changed word changes five terms, which moves a fingerprint further than block tables reach. So the search runs
+    on a second fingerprint, of the distinct words. The first then has to agree within ``PHRASE_RADIUS`` bits, which
+    turns away texts that are close by chance or merely use the same words. Both only estimate the texts' similarity.
+    """
+    by_words = fingerprints(docs, 1, distinct=True)
+    both = store(by_words.join(prints.selectExpr("doc", "fingerprint AS phrases"), "doc"))
+    found = with_neighbors(both, phrases=PHRASE_RADIUS)
+    return found.selectExpr("doc_id", "doc", "phrases AS fingerprint", "n_near", "first_near_id")
 
 
 def table_masks(radius: int) -> list[int]:

@@ -3,8 +3,8 @@ import random
 import pytest
 import xxhash
 
-from reeltally.llm import simhash
-from tests.llm.corpora import bag, frame, odd_rows
+from reeltally.llm import jobs, simhash
+from tests.llm.corpora import bag, frame, odd_rows, words
 
 
 def signed(bits):
@@ -44,5 +44,16 @@ def test_everything_within_the_radius_is_found_once(spark, as_if_large, radius,
     assert bag(found) == bag((doc_id, len(others) - 1, others[0]) for doc_id, others in enumerate(near))
 
 
+def test_lightly_edited_copies_are_near_but_the_same_words_in_another_order_are_not(spark, tmp_path):
+    rows, expected = [], []
+    for first in range(0, 60, 3):
+        original = words(first, 300)
+        edited = ["changed" if place % 50 == 25 else word for place, word in enumerate(original)]
+        rows += enumerate(map(" ".join, (original, edited, sorted(original))), first)
+        expected += [(first, 1, first), (first + 1, 1, first), (first + 2, 0, first + 2)]
+    frame(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    assert bag(jobs.document_fingerprints(spark, str(tmp_path)).drop("fingerprint")) == bag(expected)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert simhash.with_neighbors(simhash.fingerprints(frame(spark, []))).collect() == []
