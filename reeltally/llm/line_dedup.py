@@ -24,25 +24,28 @@ from reeltally.llm.arrays import corpus_order
 from reeltally.llm.corpus import KEY_TYPE, Store, keyed_texts, store, workspace
 
 MIN_LINES = 1
-MIN_CHARS = 16
+# Blank lines and lone braces are layout, not content: a run of nothing else is a copy only from this length on.
+MIN_LAYOUT_CHARS = 16
+CONTENT = r"[\p{L}\p{N}]"
 
 PAIR = ["head", "tail"]
 COPIES = f"doc {KEY_TYPE}, line_no int, length int, open_prefix array<long>"
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int | None = None) -> DataFrame:
     """``(doc_id, text, n_lines, n_removed, runs)`` for every row.
 
     Lines are what line feeds separate, compared as they stand. A run of lines is deleted if it also starts earlier
-    in the input (in an earlier document, or further up in the same one) and has at least ``min_lines`` lines and
-    ``min_chars`` characters, counting one per line end. So a blank line or a lone brace goes only as part of a
-    longer copy. ``runs`` are the maximal deleted ranges ``(start, end)`` of line numbers from 0, end exclusive.
+    in the input (in an earlier document, or further up in the same one), has at least ``min_lines`` lines, and holds
+    a letter or digit or else ``MIN_LAYOUT_CHARS`` characters, counting one per line end. So a blank line or a lone
+    brace goes only as part of a longer copy. If ``min_chars`` is given, a run needs that many whatever it holds.
+    ``runs`` are the maximal deleted ranges ``(start, end)`` of line numbers from 0, end exclusive.
 
     A null or empty text is one empty line. A repeated row is the same document, and so no earlier copy of itself.
     """
-    if min_lines < 1 or min_chars < 0:
+    if min_lines < 1 or (min_chars or 0) < 0:
         raise ValueError("min_lines must be at least 1, and min_chars not negative.")
-    depth = max(min_lines, min_chars)
+    depth = max(min_lines, MIN_LAYOUT_CHARS if min_chars is None else min_chars)
     keyed = keyed_texts(docs)
     with workspace(docs.sparkSession) as keep:
         suffixes = _suffix_array(_stretches(keyed, keep), depth, keep)
@@ -126,16 +129,18 @@ def _all_but_earliest(handed_on: DataFrame, keep: Store) -> DataFrame:
     return handed_on.join(earliest, "open_prefix").where(place != F.col("earliest")).select(handed_on.columns)
 
 
-def _delete(documents: DataFrame, min_chars: int) -> DataFrame:
+def _delete(documents: DataFrame, min_chars: int | None) -> DataFrame:
     lines, deleted = F.col("lines"), F.col("deleted")
 
-    def is_long(copy: Column) -> Column:
-        return F.char_length(F.array_join(F.slice(lines, copy["line_no"] + 1, copy["length"]), "\n")) + 1 >= min_chars
+    def goes(copy: Column) -> Column:
+        run = F.array_join(F.slice(lines, copy["line_no"] + 1, copy["length"]), "\n")
+        chars = F.char_length(run) + 1
+        return run.rlike(CONTENT) | (chars >= MIN_LAYOUT_CHARS) if min_chars is None else chars >= min_chars
 
     def line_numbers(copy: Column) -> Column:
         return F.sequence(copy["line_no"], copy["line_no"] + copy["length"] - 1)
 
-    covered = F.array_distinct(F.flatten(F.transform(F.filter("copies", is_long), line_numbers)))
+    covered = F.array_distinct(F.flatten(F.transform(F.filter("copies", goes), line_numbers)))
     marked = documents.withColumn("lines", F.split("text", "\n")).withColumn("deleted", F.coalesce(covered, F.array()))
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), deleted)
     following = F.transform(deleted, lambda line_no: line_no + 1)

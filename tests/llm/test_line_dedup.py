@@ -16,7 +16,9 @@ def brute_force(docs, min_lines, min_chars):
         for start, line in enumerate(lines):
             matches = (commonprefix([lines[start:], other[at:]]) for other, at in earlier[line])
             run = max(matches, key=len, default=[])
-            if len(run) >= min_lines and sum(len(member) + 1 for member in run) >= min_chars:
+            by_default = 0 if any(map(str.isalnum, "".join(run))) else 16
+            needed = by_default if min_chars is None else min_chars
+            if len(run) >= min_lines and sum(len(member) + 1 for member in run) >= needed:
                 removed[start : start + len(run)] = [True] * len(run)
             earlier[line].append((lines, start))
         kept = "\n".join(line for line, gone in zip(lines, removed) if not gone)
@@ -24,17 +26,23 @@ def brute_force(docs, min_lines, min_chars):
     return expected
 
 
-def test_short_lines_go_only_as_part_of_a_longer_copy(spark):
+def test_short_copies_stay_only_where_a_least_length_is_asked_for(spark):
     footer = "Follow us for more news"
     docs = frame(spark, [(1, f"first\n}}\n{footer}\nOK"), (2, f"second\n}}\n{footer}\nOK\nend"), (3, "third\n}\nOK")])
     result = remove_repeated_lines(docs)
     assert result.schema["runs"].dataType.simpleString() == "array<struct<start:int,end:int>>"
-    assert bag(result) == bag(
-        [(1, f"first\n}}\n{footer}\nOK", 4, 0, []), (2, "second\nend", 5, 3, [(1, 4)]), (3, "third\n}\nOK", 3, 0, [])]
-    )
+    either_way = [(1, f"first\n}}\n{footer}\nOK", 4, 0, []), (2, "second\nend", 5, 3, [(1, 4)])]
+    assert bag(result) == bag([*either_way, (3, "third\n}", 3, 1, [(2, 3)])])
+    assert bag(remove_repeated_lines(docs, min_chars=16)) == bag([*either_way, (3, "third\n}\nOK", 3, 0, [])])
 
 
-@pytest.mark.parametrize(("min_lines", "min_chars"), [(1, 16), (3, 0), (1, 0)])
+def test_a_lone_short_line_goes_unless_it_is_mere_layout(spark):
+    first = "Menu\na\n}\nb\n\nc\n目录\nd\n42"
+    docs = frame(spark, [(1, first), (2, "e\nMenu\nf\n}\ng\n\nh\n目录\ni\n42")])
+    assert bag(remove_repeated_lines(docs).select("doc_id", "text")) == bag([(1, first), (2, "e\nf\n}\ng\n\nh\ni")])
+
+
+@pytest.mark.parametrize(("min_lines", "min_chars"), [(1, 16), (3, 0), (1, 0), (1, None)])
 def test_removal_matches_brute_force(spark, as_if_large, configure, min_lines, min_chars):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
     draw = random.Random(0)
