@@ -11,6 +11,7 @@ import re
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -26,6 +27,7 @@ from reeltally.llm.license_texts import TEMPLATES
 CUES = r"(?i)licen[cs]|copyright|rights|permission|redistribut|software|public\s+domain|commons|cc[\s-]+by|cc0"
 WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 NEGATIONS = {"not", "no", "never"}
+SENTENCE_END = re.compile(r"[.!?…。！？]|\n.*\n")
 # Adding, dropping or changing one of these makes another license of it, or a mere mention.
 DECISIVE_WORDS = NEGATIONS | {"non", "noncommercial", "nc", "nd", "sa", "lesser", "library", "affero", "under"}
 MIN_SAVING = 0.3
@@ -104,8 +106,7 @@ class _Template:
             first = max(seed.b - seed.a - self.allowed, 0)
             if found := self._compare(words[first : seed.b - seed.a + len(self.words) + self.allowed]):
                 agreement, start, end, differences = found
-                if not NEGATIONS.intersection(words[max(first + start - 2, 0) : first + start]):
-                    yield agreement, first + start, first + end, differences
+                yield agreement, first + start, first + end, differences
 
     def _compare(self, words: list[str]) -> tuple[int, int, int, list[tuple[str, str]]] | None:
         steps = SequenceMatcher(None, self.words, words, autojunk=False).get_opcodes()
@@ -160,8 +161,9 @@ class _Scanner:
         words = [_normal(match[0]) for match in matches]
         for saved, template in self._winners(_joined(words)):
             for agreement, first, stop, differences in template.occurrences(words):
-                span = matches[first].start(), matches[stop - 1].end()
-                yield agreement, Finding(template.name, *span, saved, differences)
+                if not _is_denied(text, matches[max(first - 2, 0) : first + 1]):
+                    span = matches[first].start(), matches[stop - 1].end()
+                    yield agreement, Finding(template.name, *span, saved, differences)
 
     def _winners(self, block: bytes) -> list[tuple[int, _Template]]:
         """The templates that save a fair share of what they save on themselves, the largest saving first."""
@@ -177,6 +179,20 @@ def _scanner(templates: tuple[tuple[str, str], ...], cues: str) -> _Scanner:
     return _Scanner(templates, cues)
 
 
+def _is_denied(text: str, lead: list[re.Match]) -> bool:
+    """Whether a negation stands before the last of these words, in the same sentence.
+
+    A single line break may just wrap a sentence, so it ends one only before a capitalised word.
+    """
+    for word, following in reversed(list(pairwise(lead))):
+        between = text[word.end() : following.start()]
+        if SENTENCE_END.search(between) or ("\n" in between and following[0].istitle()):
+            return False
+        if _normal(word[0]) in NEGATIONS:
+            return True
+    return False
+
+
 def _normal(word: str) -> str:
     return word.lower().replace("licenc", "licens").removesuffix(".0")
 

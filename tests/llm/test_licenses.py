@@ -51,6 +51,19 @@ def test_mentions_denials_and_other_versions_are_no_findings(spark):
     assert [row.findings for row in scanned(spark, texts)] == [[]] * len(texts)
 
 
+def test_a_negation_reaches_only_to_the_end_of_its_sentence(spark):
+    texts = {
+        "Creo que no.\nAll rights reserved.": ["LicenseRef-All-Rights-Reserved"],
+        "Why not? Released under the MIT License.": ["MIT"],
+        "Tested: no\nReleased under the MIT License.": ["MIT"],
+        "now or never\n\nreleased under the MIT License": ["MIT"],
+        "# This file is not\n# licensed under the MIT License.": [],
+        "THIS FILE IS NOT\nLICENSED UNDER THE MIT LICENSE.": [],
+        "Sorry. Not under the MIT License.": [],
+    }
+    assert [row.licenses for row in scanned(spark, texts)] == list(texts.values())
+
+
 def test_a_full_text_is_known_by_its_opening(spark):
     texts = {
         "Apache-2.0": "  Apache License\n  Version 2.0, January 2004\n https://www.apache.org/licenses/\n\n TERMS AND",
