@@ -1,5 +1,7 @@
 """The published wording of common licenses and of their usual notices, each under its SPDX identifier."""
 
+from importlib.resources import files
+
 MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -30,6 +32,15 @@ BSD_AUTHOR_CLAUSE = """
 3. The name of the author may not be used to endorse or promote products derived from this software without specific
 prior written permission.
 """
+BSD_ADVERTISING_CLAUSE = """
+3. All advertising materials mentioning features or use of this software must display the following acknowledgement:
+This product includes software developed by
+"""
+JSON_CLAUSE = "The Software shall be used for Good, not Evil."
+ZLIB_DISCLAIMER = """
+This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held
+liable for any damages arising from the use of this software.
+"""
 ZLIB = """
 Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter
 it and redistribute it freely, subject to the following restrictions: 1. The origin of this software must not be
@@ -62,6 +73,8 @@ OPENINGS = {
     "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
     "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
     "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "MPL-1.1": "MOZILLA PUBLIC LICENSE Version 1.1 1. Definitions.",
+    "MPL-2.0": "Mozilla Public License Version 2.0 1. Definitions",
     "PSF-2.0": "PYTHON SOFTWARE FOUNDATION LICENSE VERSION 2 1. This LICENSE AGREEMENT is between",
 }
 GNU_LICENSES = {
@@ -102,8 +115,11 @@ TEMPLATES = (
     ("BSD-2-Clause", BSD_TWO_CLAUSES),
     ("BSD-3-Clause", BSD_TWO_CLAUSES + BSD_THIRD_CLAUSE),
     ("BSD-3-Clause", BSD_TWO_CLAUSES + BSD_AUTHOR_CLAUSE),
+    ("BSD-4-Clause", BSD_TWO_CLAUSES + BSD_ADVERTISING_CLAUSE),
+    ("JSON", MIT + JSON_CLAUSE),
     ("0BSD", BSD_NO_CLAUSE),
     ("Zlib", ZLIB),
+    ("Zlib", ZLIB_DISCLAIMER + ZLIB),
     ("Apache-2.0", APACHE_HEADER),
     ("MPL-1.1", OLD_MOZILLA_HEADER),
     ("MPL-2.0", MOZILLA_HEADER),
@@ -115,3 +131,78 @@ TEMPLATES = (
     *((spdx, f"{grant} {name}") for spdx, name in NAMES for grant in ("under", "under the terms of")),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in dict(NAMES)),
 )
+
+MIT_DISCLAIMER = """
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
+COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+"""
+ISC_DISCLAIMER = """
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
+INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN
+AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
+PERFORMANCE OF THIS SOFTWARE.
+"""
+BSD_DISCLAIMER = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+ZLIB_REST = """
+If you use this software in a product, an acknowledgment in the product documentation would be appreciated but is not
+required. 2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the
+original software. 3. This notice may not be removed or altered from any source distribution.
+"""
+APACHE_HEADER_REST = """
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on
+an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
+specific language governing permissions and limitations under the License.
+"""
+GNU_HEADER_REST = """
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} License for more details. You
+should have received a copy of the GNU {name} License along with this program. If not, see
+<https://www.gnu.org/licenses/>.
+"""
+MOZILLA_HEADER_REST = """
+If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.
+"""
+OLD_MOZILLA_HEADER_REST = """
+(the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License
+at http://www.mozilla.org/MPL/ Software distributed under the License is distributed on an "AS IS" basis, WITHOUT
+WARRANTY OF ANY KIND, either express or implied. See the License for the specific language governing rights and
+limitations under the License.
+"""
+PUBLISHED = {
+    file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
+    for file in (files(__package__) / "license_files").iterdir()
+}
+CONTINUATIONS = {
+    MIT: MIT_DISCLAIMER,
+    MIT + JSON_CLAUSE: MIT_DISCLAIMER,
+    ISC: ISC_DISCLAIMER,
+    BSD_NO_CLAUSE: ISC_DISCLAIMER.partition("ALL WARRANTIES")[2],
+    **{BSD_TWO_CLAUSES + clause: BSD_DISCLAIMER for clause in ("", BSD_THIRD_CLAUSE, BSD_AUTHOR_CLAUSE)},
+    BSD_TWO_CLAUSES + BSD_ADVERTISING_CLAUSE: f"the organization.{BSD_THIRD_CLAUSE.replace('3', '4')}{BSD_DISCLAIMER}",
+    ZLIB: ZLIB_REST,
+    ZLIB_DISCLAIMER + ZLIB: ZLIB_REST,
+    APACHE_HEADER: APACHE_HEADER_REST,
+    MOZILLA_HEADER: MOZILLA_HEADER_REST,
+    OLD_MOZILLA_HEADER: OLD_MOZILLA_HEADER_REST,
+    **{
+        GNU_HEADER.format(name=name, version=version): GNU_HEADER_REST.format(name=name)
+        for name, version in GNU_LICENSES.values()
+    },
+}
+# For each template that is only a beginning, the whole text that it begins.
+WHOLE_TEXTS = {
+    **{opening: opening + rest for opening, rest in CONTINUATIONS.items()},
+    **{opening: PUBLISHED[spdx] for spdx, opening in OPENINGS.items() if spdx in PUBLISHED},
+    UNLICENSE: PUBLISHED["Unlicense"],
+}

@@ -2,7 +2,8 @@
 
 The text around a cue word is a candidate block. It is compressed once alone, and once with each template as a raw
 zstandard dictionary: the more of a template it contains, the smaller it gets. The templates that save most are then
-aligned with the block word by word, and a license is reported with exactly the words in which it differs.
+aligned with the block word by word, and a license is reported with exactly the words in which it differs. Where a
+template only begins a license, what follows it is aligned with the license's whole text.
 
 Every document is judged by itself, so the scan shuffles nothing.
 """
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from reeltally.llm.arrays import per_slice
 from reeltally.llm.corpus import texts_of
-from reeltally.llm.license_texts import TEMPLATES
+from reeltally.llm.license_texts import TEMPLATES, WHOLE_TEXTS
 
 CUES = r"(?i)licen[cs]|copyright|rights|permission|redistribut|software|public\s+domain|commons|cc[\s-]+by|cc0"
 WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
@@ -36,6 +37,8 @@ NOISE_BYTES = 8
 MAX_DIFFERENCE = 0.12
 # A wording as short as this is little more than a name, so each of its words counts.
 VERBATIM_WORDS = 10
+# So many equal words in a row show that a license goes on, however much stands before them.
+ANCHOR_WORDS = 8
 LEVEL = 6
 
 FINDINGS = (
@@ -63,6 +66,10 @@ def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
     ``cues``. A finding is ``(license, start, end, saved_bytes, differences)`` in code points, end exclusive. Case,
     punctuation and line breaks are no differences. Of overlapping findings, the one that agrees in the most words
     stands, then the one that saves more, then the first listed. ``licenses`` are the distinct names, sorted.
+
+    If a template begins one of the ``WHOLE_TEXTS`` and the document goes on with that text, the finding reaches as
+    far as it does, over any notices within it. Its differences are then those from the whole text, a missing end
+    included. A title or beginning that stands alone is compared with its template only.
     """
     templates = tuple(templates)
     if not templates or not all(re.search(cues, wording) for _, wording in templates):
@@ -82,6 +89,7 @@ class _Template:
     def __init__(self, name: str, wording: str, plain: zstandard.ZstdCompressor):
         self.name = name
         self.words = [_normal(word) for word in WORD.findall(wording)]
+        self.whole = [_normal(word) for word in WORD.findall(WHOLE_TEXTS.get(wording, ""))]
         self.allowed = int(MAX_DIFFERENCE * len(self.words)) if len(self.words) > VERBATIM_WORDS else 0
         content = _joined(self.words)
         dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -120,6 +128,30 @@ class _Template:
             return None
         return len(self.words) - 2 * cost, start, end, [(" ".join(a), " ".join(b)) for a, b in changes]
 
+    def continued(self, finding: Finding, text: str, limit: int) -> Finding:
+        """The finding against the whole license, if the text goes on with that before ``limit``."""
+        matches = list(WORD.finditer(text, finding.start, limit))
+        words = [_normal(match[0]) for match in matches]
+        opening = len(self.words), sum(match.end() <= finding.end for match in matches)
+        # A license may quote its own title, so the two parts are aligned apart.
+        rest = SequenceMatcher(None, self.whole[opening[0] :], words[opening[1] :], autojunk=False)
+        blocks, kept, reached = rest.get_matching_blocks()[:-1], 0, (0, 0)
+        for count, (a, b, size) in enumerate(blocks, 1):
+            skipped = max(a - reached[0], b - reached[1])
+            if size >= ANCHOR_WORDS or ((kept or size > 2) and skipped <= 2 * size):
+                kept, reached = count, (a + size, b + size)
+        if not kept:
+            return finding
+        equal = SequenceMatcher(None, self.words, words[: opening[1]], autojunk=False).get_matching_blocks()[:-1]
+        equal += [(opening[0] + a, opening[1] + b, size) for a, b, size in blocks[:kept]]
+        gaps = pairwise([(0, 0, 0), *equal])
+        changes = [(self.whole[a + size : c], words[b + size : d]) for (a, b, size), (c, d, _) in gaps]
+        differences = [(" ".join(expected), " ".join(found)) for expected, found in changes if expected or found]
+        return finding._replace(end=matches[opening[1] + reached[1] - 1].end(), differences=differences)
+
+    def may_hold(self, other: "_Template") -> bool:
+        return other.name == self.name and 2 * len(other.whole) < len(self.whole)
+
     def _names_version(self, start: int, end: int) -> bool:
         return any(self.words[at - 1] in ("version", "v") and self.words[at][0].isdigit() for at in range(start, end))
 
@@ -135,11 +167,18 @@ class _Scanner:
 
     def scan(self, text: str) -> list[Finding]:
         confirmed = [found for start, end in self._blocks(text) for found in self._confirmed(text, start, end)]
-        taken, findings = bytearray(len(text)), []
-        for _, finding in sorted(confirmed, key=lambda found: -found[0]):
+        taken, notices, openings = bytearray(len(text)), [], []
+        for _, finding, template in sorted(confirmed, key=lambda found: -found[0]):
             if taken.find(1, finding.start, finding.end) < 0:
                 taken[finding.start : finding.end] = b"\x01" * (finding.end - finding.start)
-                findings.append(finding)
+                (openings if template.whole else notices).append((finding, template))
+        findings = [finding for finding, _ in notices]
+        openings.sort(key=lambda opening: opening[0].start)
+        for place, (finding, template) in enumerate(openings):
+            # A license ends where the next begins, but a long one may hold its own short notice.
+            later = (openings[at] for at in range(place + 1, len(openings)))
+            starts = (found.start for found, other in later if not template.may_hold(other))
+            findings.append(template.continued(finding, text, next(starts, len(text))))
         return sorted(findings, key=lambda finding: finding.start)
 
     def _blocks(self, text: str) -> Iterator[tuple[int, int]]:
@@ -154,7 +193,7 @@ class _Scanner:
             for first in range(start, max(end - self.longest, start + 1), self.longest):
                 yield first, min(first + 2 * self.longest, end)
 
-    def _confirmed(self, text: str, start: int, end: int) -> Iterator[tuple[int, Finding]]:
+    def _confirmed(self, text: str, start: int, end: int) -> Iterator[tuple[int, Finding, _Template]]:
         matches = list(WORD.finditer(text, start, end))
         # The edges of a block may cut a word in two.
         matches = matches[start > 0 : len(matches) - (end < len(text))]
@@ -163,7 +202,7 @@ class _Scanner:
             for agreement, first, stop, differences in template.occurrences(words):
                 if not _is_denied(text, matches[max(first - 2, 0) : first + 1]):
                     span = matches[first].start(), matches[stop - 1].end()
-                    yield agreement, Finding(template.name, *span, saved, differences)
+                    yield agreement, Finding(template.name, *span, saved, differences), template
 
     def _winners(self, block: bytes) -> list[tuple[int, _Template]]:
         """The templates that save a fair share of what they save on themselves, the largest saving first."""

@@ -72,6 +72,31 @@ def test_a_full_text_is_known_by_its_opening(spark):
     assert [row.licenses for row in scanned(spark, texts.values())] == [[name] for name in texts]
 
 
+def test_whole_texts_are_compared_to_their_ends(spark):
+    names = {wording: name for name, wording in license_texts.TEMPLATES}
+    wholes = [(names[opening], whole.split()) for opening, whole in license_texts.WHOLE_TEXTS.items()]
+    # The added words are made up.
+    for added, differences in [([], []), (["on", "tuesdays"], [("", "on tuesdays")])]:
+        texts = [" ".join([*words[:-6], *added, *words[-6:]]) for _, words in wholes]
+        rows = scanned(spark, [f"{text}\n{prose(0, 50)}" for text in texts])
+        found = [(row.findings[0].license, row.findings[0].end, row.findings[0].differences) for row in rows]
+        assert found == [(name, len(text.rstrip(".!/>]")), differences) for (name, _), text in zip(wholes, texts)]
+
+
+def test_a_further_clause_makes_another_license_or_a_difference(spark):
+    mit, disclaimer = license_texts.MIT, license_texts.MIT_DISCLAIMER
+    four_clauses = license_texts.WHOLE_TEXTS[license_texts.BSD_TWO_CLAUSES + license_texts.BSD_ADVERTISING_CLAUSE]
+    # The ban on resale is made up.
+    texts = {
+        f"{mit}The Software shall be used for Good, not Evil.{disclaimer}": [("JSON", [])],
+        f"{mit}Resale is not allowed.{disclaimer}": [("MIT", [("", "resale is not allowed")])],
+        four_clauses: [("BSD-4-Clause", [])],
+        mit + four_clauses + mit + disclaimer: [("MIT", []), ("BSD-4-Clause", []), ("MIT", [])],
+    }
+    found = [[(finding.license, finding.differences) for finding in row.findings] for row in scanned(spark, texts)]
+    assert found == list(texts.values())
+
+
 def test_each_of_many_notices_in_a_long_text_is_found_once(spark):
     text = "".join(f"{prose(seed, seed % 30)} Released under the MIT Licence.\n" for seed in range(400))
     assert [finding.license for finding in scanned(spark, [text])[0].findings] == ["MIT"] * 400
