@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from contextlib import closing
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -54,15 +53,6 @@ class Location:
         folder.make_folder()
         return folder
 
-    def first_line(self) -> str | None:
-        """The first line of a text file, plain or compressed, as Spark reads it; None if the file is empty."""
-        system, path = self._resolve()
-        jvm = self.spark._jvm
-        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf()).getCodec(path)
-        with closing(system.open(path)) as raw, closing(codec.createInputStream(raw) if codec else raw) as stream:
-            line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
-        return line and line.removeprefix("\ufeff")
-
     def touch(self) -> None:
         """Create an empty file. Having no content, it appears in one step on every file system."""
         system, path = self._resolve()

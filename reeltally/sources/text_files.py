@@ -1,10 +1,7 @@
 """Text files as lines that know their file and their place in it."""
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from urllib.parse import unquote, urlsplit
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +11,7 @@ from reeltally.sources.files import Location
 BLOCK_LINES = 250_000
 # A file that ``write_in_blocks`` has cut up is read back as the one file that it was.
 BLOCK_PATH = r"(?s)\Afile_name=([^/]*)/block=\d+/part-[^/]*\z"
-FILES_OPEN_AT_ONCE = 16
+MORE_BYTES_THAN_ANY_FILE = 2**50
 
 
 @dataclass(frozen=True)
@@ -38,15 +35,9 @@ class TextFiles:
     def first_lines(self) -> DataFrame:
         """``(file_name, line_text)`` of the files that aren't empty.
 
-        Spark's readers can't stop inside a split, so this opens each file just for that line. It takes one request
-        per file, like listing them, however long they are.
+        Each file is read by a task of its own, which stops after that line however long the file is.
         """
-        spark, top = self.location.spark, unquote(urlsplit(self.location.qualified()).path).rstrip("/")
-        uris = spark.read.text(self.location.path, recursiveFileLookup=True).inputFiles()
-        with ThreadPoolExecutor(FILES_OPEN_AT_ONCE) as pool:
-            lines = pa.array(pool.map(lambda uri: Location(spark, unquote(uri)).first_line(), uris), pa.string())
-        paths = [unquote(urlsplit(uri).path)[len(top) + 1 :] or top.rpartition("/")[2] for uri in uris]
-        firsts = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string()), "line_text": lines})).dropna()
+        firsts = _first_of_each_task(self.located(_one_task_per_file(self.location)))
         return firsts.groupBy(_file_name()).agg(F.min_by("line_text", "path").alias("line_text"))
 
 
@@ -92,6 +83,23 @@ def _with_fixed_splits(scan: DataFrame) -> DataFrame:
     return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)
 
 
+def _one_task_per_file(location: Location) -> DataFrame:
+    """A text scan that neither splits nor combines files. Only a copy of the session gets the settings for that."""
+    session = location.spark._jsparkSession.cloneSession()
+    for key in ("maxPartitionBytes", "openCostInBytes"):
+        session.conf().set(f"spark.sql.files.{key}", str(MORE_BYTES_THAN_ANY_FILE))
+    session.conf().unset("spark.sql.files.maxPartitionNum")
+    return DataFrame(session.read().option("recursiveFileLookup", "true").text(location.path), location.spark)
+
+
+def _first_of_each_task(rows: DataFrame) -> DataFrame:
+    """A limit per task, which Spark's plans have but its DataFrames don't offer."""
+    sql = rows.sparkSession._jvm.org.apache.spark.sql
+    one = sql.catalyst.expressions.Literal(1, sql.types.DataTypes.IntegerType)
+    plan = sql.catalyst.plans.logical.LocalLimit(one, rows._jdf.logicalPlan())
+    return _with_fixed_splits(DataFrame(sql.classic.Dataset.ofRows(rows._jdf.sparkSession(), plan), rows.sparkSession))
+
+
 def _file_name() -> Column:
     path = F.col("path")
     is_block = path.startswith("file_name=") & path.rlike(BLOCK_PATH)

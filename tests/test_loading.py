@@ -56,6 +56,16 @@ def test_only_the_top_of_a_file_is_read_for_its_first_line(spark, tmp_path):
     assert sorted(steps.first_lines(spark, str(tmp_path)).collect()) == [("cut.csv.gz", "top"), ("short.csv", "only")]
 
 
+def test_first_lines_are_read_by_the_tasks_whatever_the_splits(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "50")
+    files = {f"sub folder/{number}+%20.csv": [f"top {number}", *["below"] * 40] for number in range(9)}
+    firsts = steps.first_lines(spark, write_files(tmp_path, files | {"blank.csv": ["", "x"], "late.csv": ["earlier"]}))
+    # Only a read that waits for the tasks sees this change.
+    (tmp_path / "late.csv").write_bytes("\ufeffnew\r\n".encode())
+    assert dict(firsts.collect()) == {name: files[name][0] for name in files} | {"blank.csv": "", "late.csv": "new"}
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "50"
+
+
 def test_a_single_compressed_file_is_an_input(spark, tmp_path):
     file = tmp_path / "movies.csv.gz"
     file.write_bytes(gzip.compress(f"{HEADER}\r\n{csv_line(movie(movie_facebook_likes=5))}\r\n".encode()))
