@@ -28,8 +28,12 @@ MASK = "<REDACTED>"
 # A scope ends at a blank line, and before the heading of a section in a configuration file.
 SCOPE_END = re.compile(r"\n(?=[ \t\r]*\n|\[[\w .-]+\][ \t\r]*\n)")
 
-SPANS = "array<struct<kind: string, start: bigint, end: bigint, linked: boolean>>"
-ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "linked": pa.bool_()}))
+SPANS = "array<struct<kind: string, start: bigint, end: bigint, linked: boolean, match_start: bigint>>"
+ARROW_SPANS = pa.list_(
+    pa.struct(
+        {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "linked": pa.bool_(), "match_start": pa.int64()}
+    )
+)
 
 
 @dataclass(frozen=True)
@@ -66,14 +70,16 @@ class Part(NamedTuple):
     kind: Kind
     start: int
     end: int
-    linked: bool = False
+    linked: bool
+    match_start: int
 
 
 def scan_secrets(docs: DataFrame, reach: int = REACH, kinds: Sequence[Kind] = KINDS) -> DataFrame:
     """``(doc_id, spans)`` for every row; a null, empty or clean text has no spans.
 
-    A span is ``(kind, start, end, linked)`` in code points, end exclusive, ordered by start and then by the order
-    of ``kinds``. It is ``linked`` if a complementary part of its scope is at most ``reach`` code points away.
+    A span is ``(kind, start, end, linked, match_start)`` in code points, end exclusive, ordered by start and then by
+    the order of ``kinds``. It is ``linked`` if a complementary part of its scope is at most ``reach`` code points away.
+    ``start`` is where the value begins, and ``match_start`` where the whole match does: at an assignment's keyword.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
@@ -114,7 +120,7 @@ def _suspects(texts: pa.Array, kinds: Sequence[Kind]) -> Iterator[tuple[int, str
 
 def _reported_parts(text: str, kinds: Sequence[Kind], reach: int) -> list[Part]:
     parts = [
-        Part(kind, *match.span(1))
+        Part(kind, *match.span(1), linked=False, match_start=match.start())
         for kind in kinds
         for match in re.finditer(kind.pattern, text, re.ASCII)
         if re.match(kind.accept, match[1], re.ASCII)

@@ -45,16 +45,25 @@ def padded_batches(
 
 
 def secret_findings(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each document's counts and digest of the secrets that need no partner, and all its ``kind:start:end``."""
+    """Each document's counts and digest of the secrets that need no partner, and all its ``kind:start:end``.
+
+    Those secrets are reported as whole matches, so an assignment reaches from its keyword to the end of its value.
+    """
     strong = [kind.name for kind in credentials.KINDS if not kind.weak]
 
+    def as_reported(span: Column) -> Column:
+        start = F.when(span["kind"].isin(strong), span["match_start"]).otherwise(span["start"])
+        rank = F.array_position(F.lit([kind.name for kind in credentials.KINDS]), span["kind"])
+        return F.struct(start.alias("start"), rank.alias("rank"), span["kind"].alias("kind"), span["end"].alias("end"))
+
     def of_kinds(*names: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*names))
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    return credentials.scan_secrets(read_documents(spark, input_dir)).select(
+    scanned = credentials.scan_secrets(read_documents(spark, input_dir))
+    return scanned.withColumn("spans", F.sort_array(F.transform("spans", as_reported))).select(
         "doc_id",
         *(F.size(of_kinds(name)).cast("long").alias(f"n_{name}") for name in strong),
         F.sha2(listed(of_kinds(*strong)), 256).alias("base_sha256"),

@@ -80,7 +80,17 @@ def test_digests_are_taken_of_ids_and_spans(spark, tmp_path):
     ]
     assert sorted(jobs.secret_findings(spark, folder).collect())[1:] == [
         (2, 0, 0, 0, digest(""), ""),
-        (3, 1, 0, 1, digest("assign:15:39,hex:15:39"), "account:5:8,assign:15:39,hex:15:39"),
+        (3, 1, 0, 1, digest("assign:9:39,hex:15:39"), "account:5:8,assign:9:39,hex:15:39"),
+    ]
+
+
+def test_an_assignment_is_reported_from_its_keyword_on(spark, tmp_path):
+    # The keys, the passwords and the user are made up.
+    texts = [f'😀 "Api_Key" : "AKIA{"MADEUP00" * 2}"', "token=short passwd=madeup", "user=ann password=madeup!"]
+    assert sorted(jobs.secret_findings(spark, folder_of(spark, tmp_path, list(enumerate(texts)))).collect()) == [
+        (0, 1, 1, 0, digest("assign:3:35,access:15:35"), "assign:3:35,access:15:35"),
+        (1, 1, 0, 0, digest("assign:12:25"), "assign:12:25"),
+        (2, 1, 0, 0, digest("assign:9:24"), "account:5:8,assign:9:24,passcode:18:25"),
     ]
 
 
