@@ -1,13 +1,14 @@
 """SimHash fingerprints, and the search for all that lie within a Hamming radius, in DataFrame operations alone."""
 
 from functools import reduce
-from itertools import combinations
+from itertools import cycle
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.llm.corpus import WHITE_SPACE, id_of, keyed_texts, store
+from reeltally.operators.joins import Lookup
 
 BITS = 64
 TERM_WORDS = 5
@@ -15,8 +16,11 @@ MAX_WEIGHT = 64
 # Texts that share 75% of their 5-word shingles nearly always lie within so many bits by their words, and their phrases.
 RADIUS = 10
 PHRASE_RADIUS = 20
-KEY_BLOCKS = 2
+MAX_RADIUS = 62
+MAX_RANK = 6
+TABLES_PER_PASS = 32
 PAGE_SIZE = 1024
+SAMPLED_PER_PAGE = 16
 
 
 def fingerprints(docs: DataFrame, term_words: int = TERM_WORDS, distinct: bool = False) -> DataFrame:
@@ -53,25 +57,28 @@ def likeness(fingerprint: Column, other: Column) -> Column:
     return 1 - F.bit_count(fingerprint.bitwiseXOR(other)) / BITS
 
 
-def neighbor_lists(entries: DataFrame, radius: int = RADIUS, page_size: int = PAGE_SIZE) -> DataFrame:
+def neighbor_lists(
+    entries: DataFrame, radius: int = RADIUS, page_size: int = PAGE_SIZE, tables: slice = slice(None), **radii: int
+) -> DataFrame:
     """Add ``neighbors`` to stored distinct rows that have a ``fingerprint``; a neighbor is a whole row of those.
 
-    A row can have several lists, or none. Together they name every other row within ``radius`` bits once.
+    A row can have several lists, or none. Together they name every other row within ``radius`` bits once. ``radii``
+    names further columns of fingerprints, each with the most bits in which a neighbor may differ there.
 
-    The bits are cut into ``radius + 2`` blocks, of which any two such fingerprints share at least two. There is
-    a table for each way of permuting two blocks to the front as its key (Manku, Jain and Das Sarma, 2007), and a
-    pair belongs to the first table in which it shares the key. A crowded key is cut into pages, and each pair of
-    its pages is a cell that any task can take.
+    Each table permutes other bits to the front as its key (Manku, Jain and Das Sarma, 2007), and a pair belongs to
+    the first table in which it shares the key. So the ``tables`` can be searched a slice at a time. A crowded key is
+    cut into pages, and each pair of its pages is a cell that any task can take.
     """
-    if not 0 <= radius <= BITS - KEY_BLOCKS:
-        raise ValueError(f"The radius must be from 0 to {BITS - KEY_BLOCKS}.")
-    masks = F.expr(f"array({', '.join(f'{mask}L' for mask in table_masks(radius))})")
+    every_mask = table_masks(radius)
+    masks = F.expr(f"array({', '.join(f'{mask}L' for mask in every_mask)})")
     own = F.col("entry")
-    tables = entries.select(F.struct("*").alias("entry"), F.posexplode(masks).alias("table", "mask"))
-    tables = tables.select(own, "table", own["fingerprint"].bitwiseAND(F.col("mask")).alias("key"))
-    slot = ["table", "key"]
-    shared = tables.groupBy(slot).count().where("count > 1")
-    members = tables.join(store(shared.select(*slot, F.ceil(F.col("count") / page_size).alias("pages"))), slot)
+    # The key comes first, since a sort is fastest if its first column tells most rows apart.
+    slot = ["key", "table"]
+
+    def in_tables(rows: DataFrame) -> DataFrame:
+        numbers = F.lit(list(range(len(every_mask)))[tables])
+        listed = rows.select(F.struct("*").alias("entry"), F.explode(numbers).alias("table"))
+        return listed.withColumn("key", own["fingerprint"].bitwiseAND(masks[F.col("table")]))
 
     def page_of(entry: Column) -> Column:
         return F.pmod(F.xxhash64(entry), F.col("pages"))
@@ -79,11 +86,21 @@ def neighbor_lists(entries: DataFrame, radius: int = RADIUS, page_size: int = PA
     def cell_of(page: Column, other: Column) -> Column:
         return F.least(page, other) * F.col("pages") + F.greatest(page, other)
 
+    def are_close(one: Column, other: Column) -> Column:
+        limits = {"fingerprint": radius, **radii}
+        return reduce(and_, (F.bit_count(one[name].bitwiseXOR(other[name])) <= bits for name, bits in limits.items()))
+
     def is_neighbor(entry: Column) -> Column:
         differing = entry["fingerprint"].bitwiseXOR(F.col("fingerprint"))
         met_earlier = F.exists("earlier_masks", lambda mask: mask.bitwiseAND(differing) == 0)
         meet_here = cell_of(page_of(own), page_of(entry)) == F.col("cell")
-        return (F.bit_count(differing) <= radius) & ~met_earlier & meet_here & (entry != own)
+        return are_close(own, entry) & ~met_earlier & meet_here & (entry != own)
+
+    # The number of pages only spreads the work, so an estimate will do, and the tables are shuffled just once.
+    stride = max(page_size // SAMPLED_PER_PAGE, 1)
+    sampled = in_tables(entries.where(F.pmod(F.hash(*entries.columns), F.lit(stride)) == 0))
+    crowded = sampled.groupBy(slot).agg(F.ceil(F.count("*") * stride / page_size).alias("pages")).where("pages > 1")
+    members = Lookup.of(store(crowded), slot).join(in_tables(entries), "left").fillna(1, "pages")
 
     cell = [*slot, "pages", "cell"]
     seats = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pages") - 1)))
@@ -91,9 +108,8 @@ def neighbor_lists(entries: DataFrame, radius: int = RADIUS, page_size: int = PA
     # A join's condition is compiled and a filter on arrays isn't, so a join first drops the rows without a neighbor.
     ours, theirs = (F.struct(*(f"{side}.{name}" for name in entries.columns)) for side in ("ours", "theirs"))
     same_cell = [F.col(f"ours.{name}") == F.col(f"theirs.{name}") for name in cell]
-    is_close = F.expr("bit_count(ours.fingerprint ^ theirs.fingerprint)") <= radius
     others = seats.alias("theirs").hint("merge")
-    seats = seats.alias("ours").join(others, [*same_cell, is_close, ours != theirs], "semi")
+    seats = seats.alias("ours").join(others, [*same_cell, are_close(ours, theirs), ours != theirs], "semi")
     cells = seats.groupBy(cell).agg(F.collect_list(F.struct(*entries.columns)).alias("seated"))
     cells = cells.withColumn("earlier_masks", F.slice(masks, 1, F.col("table")))
     probes = cells.withColumn("entry", F.explode("seated")).select("*", F.inline(F.array(own)))
@@ -107,20 +123,19 @@ def with_neighbors(prints: DataFrame, radius: int = RADIUS, page_size: int = PAG
     ``n_near`` is their number, and ``first_near_id`` the smallest id among them and the document itself. ``radii``
     names further columns of fingerprints, each with the most bits in which a neighbor may differ there.
     """
-
-    def is_confirmed(entry: Column) -> Column:
-        close = (F.bit_count(entry[name].bitwiseXOR(F.col(name))) <= bits for name, bits in radii.items())
-        return reduce(and_, close, F.lit(True))
-
     key = ["fingerprint", *radii]
     tally = F.sum("n_docs").alias("n_docs"), F.min("first_near_id").alias("first_near_id")
     singles = prints.selectExpr(*key, "1L AS n_docs", "doc_id AS first_near_id")
-    distinct = store(singles.groupBy(key).agg(*tally))
-    confirmed = neighbor_lists(distinct, radius, page_size).withColumn("neighbors", F.filter("neighbors", is_confirmed))
-    found = confirmed.selectExpr(
-        *key, "aggregate(neighbors.n_docs, 0L, (total, n) -> total + n)", "array_min(neighbors.first_near_id)"
-    )
-    totals = store(distinct.union(found).groupBy(key).agg(*tally))
+    tallies = distinct = store(singles.groupBy(key).agg(*tally))
+    # Only the tables of one pass are on disk at a time.
+    for first in range(0, len(table_masks(radius)), TABLES_PER_PASS):
+        found = neighbor_lists(distinct, radius, page_size, slice(first, first + TABLES_PER_PASS), **radii).selectExpr(
+            *key,
+            "aggregate(neighbors.n_docs, 0L, (total, n) -> total + n) AS n_docs",
+            "array_min(neighbors.first_near_id) AS first_near_id",
+        )
+        tallies = tallies.union(store(found.groupBy(key).agg(*tally)))
+    totals = store(tallies.groupBy(key).agg(*tally))
     return prints.join(totals, key).selectExpr(*prints.columns, "n_docs - 1 AS n_near", "first_near_id")
 
 
@@ -138,7 +153,19 @@ def with_near_copies(docs: DataFrame, prints: DataFrame) -> DataFrame:
 
 
 def table_masks(radius: int) -> list[int]:
-    """The bits that form each table's key, as signed 64-bit numbers."""
-    count = radius + KEY_BLOCKS
-    blocks = [2 ** (BITS * (block + 1) // count) - 2 ** (BITS * block // count) for block in range(count)]
-    return [(sum(chosen) + 2**63) % 2**64 - 2**63 for chosen in combinations(blocks, KEY_BLOCKS)]
+    """The bits that form each table's key, as signed 64-bit numbers. Any ``radius`` bits leave some key untouched.
+
+    The bits are cut into blocks whose ranks add up to ``radius + 1``, so in some block fewer bits differ than its
+    rank. Each bit there has a label of ``rank`` binary digits, and each nonzero number of that length has a table,
+    keyed by the bits whose labels share an odd count of ones with it. Fewer than ``rank`` labels all share an even
+    count with some such number (Pagh, 2016). A key so takes about half of its block: 16 bits or more at radius 10.
+    """
+    if not 0 <= radius <= MAX_RADIUS:
+        raise ValueError(f"The radius must be from 0 to {MAX_RADIUS}.")
+    count, masks = radius // MAX_RANK + 1, []
+    for block in range(count):
+        bits = range(BITS * block // count, BITS * (block + 1) // count)
+        labels = range(2 ** ((radius + 1 + block) // count) - 1, 0, -1)
+        for table in labels:
+            masks.append(sum(1 << bit for bit, label in zip(bits, cycle(labels)) if (label & table).bit_count() % 2))
+    return [(mask + 2**63) % 2**64 - 2**63 for mask in masks]

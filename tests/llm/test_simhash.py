@@ -44,6 +44,32 @@ def test_everything_within_the_radius_is_found_once(spark, as_if_large, radius,
     assert bag(found) == bag((doc_id, len(others) - 1, others[0]) for doc_id, others in enumerate(near))
 
 
+@pytest.mark.parametrize("radius", [0, 1, 5, 6, 10, 11, 12, 20, 62])
+def test_some_key_survives_any_flips_within_the_radius(radius):
+    draw, masks = random.Random(radius), simhash.table_masks(radius)
+    for _ in range(5000):
+        flipped = sum(1 << bit for bit in draw.sample(range(64), radius))
+        assert any(mask & flipped == 0 for mask in masks)
+
+
+def test_unrelated_fingerprints_are_seldom_compared():
+    chances = [0.5 ** (mask % 2**64).bit_count() for mask in simhash.table_masks(simhash.RADIUS)]
+    assert sum(chances) < 1 / 700
+
+
+def test_both_radii_hold_across_passes_and_pages(spark):
+    draw = random.Random(0)
+    prints = [[sum(1 << bit for bit in draw.sample(range(64), count)) for count in (6, 13)] for _ in range(300)]
+    near = [
+        [at for at, other in enumerate(prints) if (a ^ other[0]).bit_count() <= 10 and (b ^ other[1]).bit_count() <= 20]
+        for a, b in prints
+    ]
+    rows = [(doc_id, *map(signed, both)) for doc_id, both in enumerate(prints)]
+    table = spark.createDataFrame(rows, "doc_id long, fingerprint long, phrases long")
+    found = simhash.with_neighbors(table, 10, 32, phrases=20).drop("fingerprint", "phrases")
+    assert bag(found) == bag((doc_id, len(others) - 1, others[0]) for doc_id, others in enumerate(near))
+
+
 def test_lightly_edited_copies_are_near_but_the_same_words_in_another_order_are_not(spark, tmp_path):
     rows, expected = [], []
     for first in range(0, 60, 3):
