@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.llm.corpus import WHITE_SPACE, id_of, keyed_texts, store
-from reeltally.operators.joins import Lookup
+from reeltally.operators.joins import Lookup, shuffle_partitions
+from reeltally.session import default_setting
 
 BITS = 64
 TERM_WORDS = 5
@@ -19,6 +20,8 @@ PHRASE_RADIUS = 20
 MAX_RADIUS = 62
 MAX_RANK = 6
 TABLES_PER_PASS = 32
+# A join's condition that tests a pair against more tables than this is too long for the JVM to compile.
+MAX_TABLES_TESTED = 96
 PAGE_SIZE = 1024
 SAMPLED_PER_PAGE = 16
 
@@ -68,17 +71,22 @@ def neighbor_lists(
     Each table permutes other bits to the front as its key (Manku, Jain and Das Sarma, 2007), and a pair belongs to
     the first table in which it shares the key. So the ``tables`` can be searched a slice at a time. A crowded key is
     cut into pages, and each pair of its pages is a cell that any task can take.
+
+    Only the bare fingerprints are shuffled to every table. A whole row follows to just those where it may have a pair.
     """
     every_mask = table_masks(radius)
-    masks = F.expr(f"array({', '.join(f'{mask}L' for mask in every_mask)})")
+    masks = _mask_array(radius)
     own = F.col("entry")
     # The key comes first, since a sort is fastest if its first column tells most rows apart.
     slot = ["key", "table"]
 
+    def keyed(rows: DataFrame) -> DataFrame:
+        listed = rows.select(F.struct(*entries.columns).alias("entry"), "table")
+        return listed.withColumn("key", own["fingerprint"].bitwiseAND(masks[F.col("table")]))
+
     def in_tables(rows: DataFrame) -> DataFrame:
         numbers = F.lit(list(range(len(every_mask)))[tables])
-        listed = rows.select(F.struct("*").alias("entry"), F.explode(numbers).alias("table"))
-        return listed.withColumn("key", own["fingerprint"].bitwiseAND(masks[F.col("table")]))
+        return keyed(rows.withColumn("table", F.explode(numbers)))
 
     def page_of(entry: Column) -> Column:
         return F.pmod(F.xxhash64(entry), F.col("pages"))
@@ -86,6 +94,11 @@ def neighbor_lists(
     def cell_of(page: Column, other: Column) -> Column:
         return F.least(page, other) * F.col("pages") + F.greatest(page, other)
 
+    def in_cells(rows: DataFrame, pages: Lookup) -> DataFrame:
+        members = pages.join(rows, "left").fillna(1, "pages")
+        seats = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pages") - 1)))
+        return seats.select(*slot, "pages", cell_of(page_of(own), F.col("other")).alias("cell"), "entry.*")
+
     def are_close(one: Column, other: Column) -> Column:
         limits = {"fingerprint": radius, **radii}
         return reduce(and_, (F.bit_count(one[name].bitwiseXOR(other[name])) <= bits for name, bits in limits.items()))
@@ -100,16 +113,18 @@ def neighbor_lists(
     stride = max(page_size // SAMPLED_PER_PAGE, 1)
     sampled = in_tables(entries.where(F.pmod(F.hash(*entries.columns), F.lit(stride)) == 0))
     crowded = sampled.groupBy(slot).agg(F.ceil(F.count("*") * stride / page_size).alias("pages")).where("pages > 1")
-    members = Lookup.of(store(crowded), slot).join(in_tables(entries), "left").fillna(1, "pages")
+    pages = Lookup.of(store(crowded), slot)
+    paired = _tables_with_pairs(in_cells(in_tables(entries), pages), radius)
 
     cell = [*slot, "pages", "cell"]
-    seats = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pages") - 1)))
-    seats = seats.select(*slot, "pages", cell_of(page_of(own), F.col("other")).alias("cell"), "entry.*")
+    seats = in_cells(keyed(entries.join(paired, "fingerprint")), pages)
     # A join's condition is compiled and a filter on arrays isn't, so a join first drops the rows without a neighbor.
     ours, theirs = (F.struct(*(f"{side}.{name}" for name in entries.columns)) for side in ("ours", "theirs"))
     same_cell = [F.col(f"ours.{name}") == F.col(f"theirs.{name}") for name in cell]
     others = seats.alias("theirs").hint("merge")
     seats = seats.alias("ours").join(others, [*same_cell, are_close(ours, theirs), ours != theirs], "semi")
+    # The rows that are left are few but costly, so their partitions must not be merged for being small.
+    seats = seats.repartition(shuffle_partitions(entries.sparkSession), *slot, "cell")
     cells = seats.groupBy(cell).agg(F.collect_list(F.struct(*entries.columns)).alias("seated"))
     cells = cells.withColumn("earlier_masks", F.slice(masks, 1, F.col("table")))
     probes = cells.withColumn("entry", F.explode("seated")).select("*", F.inline(F.array(own)))
@@ -169,3 +184,28 @@ def table_masks(radius: int) -> list[int]:
         for table in labels:
             masks.append(sum(1 << bit for bit, label in zip(bits, cycle(labels)) if (label & table).bit_count() % 2))
     return [(mask + 2**63) % 2**64 - 2**63 for mask in masks]
+
+
+def _mask_array(radius: int) -> Column:
+    return F.expr(f"array({', '.join(f'{mask}L' for mask in table_masks(radius))})")
+
+
+def _tables_with_pairs(seats: DataFrame, radius: int) -> DataFrame:
+    """Each ``(fingerprint, table)`` where the fingerprint is in a pair within ``radius`` bits that may belong there.
+
+    Several rows can have one fingerprint, so each also counts as a pair with itself, which belongs to table 0.
+    """
+    masks = _mask_array(radius)
+    # A column that can't be null keeps the join's code short. A made-up 0 at most names a table in vain.
+    bare = seats.select("table", "cell", "fingerprint").fillna(0, "fingerprint")
+    # The join works the keys out itself, so that they aren't shuffled.
+    ours, theirs = (F.col(f"{at}.fingerprint").bitwiseAND(masks[F.col(f"{at}.table")]) for at in ("ours", "theirs"))
+    same_cell = [ours == theirs, F.expr("ours.table = theirs.table AND ours.cell = theirs.cell")]
+    differing = "(ours.fingerprint ^ theirs.fingerprint)"
+    tested = enumerate(table_masks(radius)[:MAX_TABLES_TESTED])
+    cases = " ".join(f"WHEN {differing} & {mask}L = 0 THEN {table}" for table, mask in tested)
+    is_pair = F.expr(f"bit_count({differing}) <= {radius} AND ours.table = CASE {cases} ELSE ours.table END")
+    paired = bare.alias("ours").join(bare.alias("theirs").hint("merge"), [*same_cell, is_pair], "semi")
+    # Partitions are merged by their compressed size, which would give a task too many of these narrow rows to sort.
+    with default_setting(seats.sparkSession, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        return store(paired.select("fingerprint", "table")).distinct()

@@ -3,10 +3,12 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
 from reeltally.session import build_session
 from tests import builders
+from tests.shuffles import Shuffle, shuffles_of
 
 
 @pytest.fixture(scope="session")
@@ -53,6 +55,24 @@ def as_if_large(configure, monkeypatch) -> None:
     monkeypatch.setattr("reeltally.operators.joins.MIN_SAMPLED_ROWS", 20)
 
 
+@pytest.fixture
+def shuffles(monkeypatch) -> list[Shuffle]:
+    """Grows by the shuffles behind every table that is written or checkpointed during the test."""
+    seen, write, checkpoint = [], DataFrameWriter.parquet, DataFrame.checkpoint
+
+    def watched_write(writer, *args):
+        seen.extend(shuffles_of(writer._df))
+        write(writer, *args)
+
+    def watched_checkpoint(rows):
+        seen.extend(shuffles_of(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
+    monkeypatch.setattr(DataFrame, "checkpoint", watched_checkpoint)
+    return seen
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""

@@ -70,6 +70,24 @@ def test_both_radii_hold_across_passes_and_pages(spark):
     assert bag(found) == bag((doc_id, len(others) - 1, others[0]) for doc_id, others in enumerate(near))
 
 
+def test_only_bare_fingerprints_are_shuffled_to_every_table(spark, shuffles):
+    draw = random.Random(0)
+    rows = [(doc_id, signed(draw.getrandbits(64)), signed(draw.getrandbits(64))) for doc_id in range(200)]
+    # One near pair, since adaptive execution drops the shuffles behind an empty result from the plan.
+    rows.append((200, rows[0][1], rows[0][2] ^ 1))
+    simhash.with_neighbors(spark.createDataFrame(rows, "doc_id long, fingerprint long, phrases long"), 4, phrases=20)
+    assert max(shuffle.rows for shuffle in shuffles) == len(rows) * len(simhash.table_masks(4))
+    # The largest shuffle of whole rows sums up each row's own tally and the two that the pair adds.
+    assert max(shuffle.rows for shuffle in shuffles if "phrases" in shuffle.schema) == len(rows) + 2
+
+
+def test_equal_fingerprints_pair_up_by_their_phrases_and_missing_ones_with_nothing(spark):
+    rows = [(1, 0, 0), (1, 0, 0), (None, 0, 1), (2, 0, -1), (3, 1, 3), (4, None, 0), (5, 0, None)]
+    table = spark.createDataFrame(rows, "doc_id long, fingerprint long, phrases long")
+    found = simhash.with_neighbors(table, 3, phrases=1).drop("fingerprint", "phrases")
+    assert bag(found) == bag([(1, 2, 1), (1, 2, 1), (None, 3, 1), (2, 0, 2), (3, 1, 3)])
+
+
 def test_lightly_edited_copies_are_near_but_the_same_words_in_another_order_are_not(spark, tmp_path):
     rows, expected = [], []
     for first in range(0, 60, 3):
