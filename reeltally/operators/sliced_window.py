movie_version_history: keep wide rows out of most shuffles

Symptom: movie_version_history wrote 325 MB and read 394 MB of shuffle for a 0.02 GB feed.
Evidence: The 18 tracked columns went through 11 shuffles, among them a second removal of copies for the reading log (48 MB), the numbering of versions (41 MB) and the last state of every movie in every slice (24 MB).
Fix: Spans are worked out on narrow rows and joined to their opening readings at the end, and a slice hands on only its last row. The log is written from the readings already counted and sorted, so it omits those overruled at the same moment. find_versions now takes the result of counted_readings.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 506 -> 426 s, shuffle 3.46 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.26 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 319 -> 176 MB; at 6 GB of input CPU 1624 -> 1224 s, shuffle 20.86 -> 12.44 GB, spill 0.00 -> 0.00 GB, read 2.45 -> 1.56 GB, longest task 26 -> 9 s, peak JVM execution memory of a task 1107 -> 604 MB; with hot keys, at 1 GB of input CPU 556 -> 493 s, shuffle 3.96 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.29 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 319 -> 176 MB.

@@ -70,9 +70,12 @@ class SlicedWindow:
 
     def lag(self, sliced: DataFrame, column: str, name: str) -> DataFrame:
         """Add the previous row's value of a non-null column. The order must be ascending and unique."""
-        ends = sliced.groupBy(self._piece).agg(F.max_by(column, F.struct(*self.order)).alias("last"))
+        # Only the last row of a slice can come just before a row of another.
+        last_row = F.max_by(F.struct(*self.groups, F.col(column).alias("last")), F.struct(*self.groups, *self.order))
+        ends = sliced.groupBy(SLICE).agg(last_row.alias("end"))
+        handed_on = ends.withColumn("end", F.lag("end").over(Window.orderBy(SLICE))).select(SLICE, "end.*")
         local = F.lag(column).over(self._within_slice)
-        rows = self._carry(sliced.withColumn(name, local), ends, F.lag("last").over(self._across_slices))
+        rows = self._carry(sliced.withColumn(name, local), handed_on, F.col("last"))
         return rows.withColumn(name, F.coalesce(name, "_carry")).drop("_carry")
 
     def count_below(self, sliced: DataFrame, name: str) -> DataFrame:

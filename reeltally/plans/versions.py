@@ -9,7 +9,7 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 from reeltally.operators.current_rows import READING_ORDER, latest_readings
 from reeltally.operators.joins import join_lookup
 from reeltally.operators.reuse import computed_once
-from reeltally.operators.sliced_window import SlicedWindow
+from reeltally.operators.sliced_window import SLICE, SlicedWindow
 from reeltally.schema import FEED_SCHEMA, MOVIE_COLUMNS
 from reeltally.sources.inputs import read_feed
 from reeltally.sources.keyed_table import KeyedTable
@@ -35,7 +35,7 @@ VERSION_SCHEMA = StructType(
 
 
 class VersionHistory:
-    """The stored versions, and the readings behind them. Batches may come in any order, or twice."""
+    """The stored versions, and the readings that count toward them. Batches may come in any order, or twice."""
 
     def __init__(self, output: Output):
         self._readings = ReadingLog(output.folder / "readings", READING_SCHEMA)
@@ -51,11 +51,14 @@ class VersionHistory:
         starts = arrivals.join(reopened, link, "left").fillna({"first_no": 1})
         starts = checkpoint(starts.select(*link, F.coalesce("start", "earliest").alias("start"), "first_no"))
 
-        known = self._readings.since(starts)
-        redone = join_lookup(find_versions(known.unionByName(new)), starts, link)
+        # Of a reading and its copy, the logged one is the greater, so nothing is logged twice.
+        known = self._readings.since(starts).withColumn("logged", F.lit(True))
+        counted = counted_readings(known.unionByName(new.withColumn("logged", F.lit(False))))
+        resumed = starts.where("first_no > 1").drop("start")
+        redone = join_lookup(find_versions(counted), resumed, link, "left").fillna({"first_no": 1})
         redone = redone.withColumn("version_no", F.expr("first_no + version_no - 1")).select(VERSION_SCHEMA.names)
         self._versions.replace(before.where("valid_to < earliest").drop("earliest").unionByName(redone), arrivals)
-        self._readings.append(new.distinct().join(known, "record_id", "anti"))
+        self._readings.append(counted.where("NOT logged"))
 
     def read(self) -> DataFrame:
         return self._versions.read()
@@ -79,21 +82,33 @@ def movie_version_history(
     return history.as_of(datetime.fromisoformat(as_of)) if as_of else history.read()
 
 
-def find_versions(readings: DataFrame) -> DataFrame:
+def counted_readings(readings: DataFrame) -> DataFrame:
+    """The readings that count, stored in sorted slices: of those at the same moment, the greatest record_id."""
+    columns = [name for name in readings.columns if name not in READING_ORDER]
+    counted = latest_readings(readings.withColumn("moment", F.col("scraped_at")), columns, per=["moment"])
+    return _by_time().slice(counted.drop("moment"))
+
+
+def find_versions(counted: DataFrame) -> DataFrame:
     """A reading opens a version if it is its movie's first, or differs from the one before in a tracked column.
 
-    Of readings at the same moment, only the greatest record_id counts. ``valid_to`` is exclusive, and null for the
-    last version. A much-read movie is spread over many tasks.
+    It takes ``counted_readings``. ``valid_to`` is exclusive, and null for the last version. A much-read movie is
+    spread over many tasks. The spans are worked out without the tracked columns, which join them at the end.
     """
-    counted = latest_readings(readings.withColumn("moment", F.col("scraped_at")), TRACKED, per=["moment"])
-    states = counted.select("movie_link", *READING_ORDER, F.struct(*TRACKED).alias("state"))
-    window = SlicedWindow(["movie_link"], ["scraped_at"])
-    compared = computed_once(window.lag(window.slice(states), "state", "state_before"))
-    numbered = window.running_sum(compared, F.expr("int(NOT state <=> state_before)"), "version_no")
+    compared = _by_time().lag(counted.withColumn("state", F.struct(*TRACKED)), "state", "state_before")
+    opened = F.expr("if(state <=> state_before, NULL, state) AS opened")
+    marked = checkpoint(compared.select("movie_link", SLICE, *READING_ORDER, opened))
+    flags = marked.selectExpr("movie_link", SLICE, "scraped_at", "int(opened IS NOT NULL) AS opens")
+    numbered = _by_time().running_sum(flags, F.col("opens"), "version_no")
     spans = numbered.groupBy("movie_link", "version_no").agg(
-        F.min(F.struct(*READING_ORDER, "state")).alias("opening"), F.count("*").alias("readings")
+        F.min("scraped_at").alias("valid_from"), F.count("*").alias("readings")
     )
-    opened = ("opening.record_id", "opening.scraped_at AS valid_from", "opening.state.*")
-    spans = checkpoint(spans.selectExpr("version_no", "readings", *opened))
+    spans = computed_once(spans)
     ends = spans.selectExpr("movie_link", "version_no - 1 AS version_no", "valid_from AS valid_to")
-    return spans.join(ends, ["movie_link", "version_no"], "left").select(VERSION_SCHEMA.names)
+    spans = spans.join(ends, ["movie_link", "version_no"], "left")
+    openings = marked.where("opened IS NOT NULL").selectExpr("record_id", "scraped_at AS valid_from", "opened.*")
+    return openings.join(spans, ["movie_link", "valid_from"]).select(VERSION_SCHEMA.names)
+
+
+def _by_time() -> SlicedWindow:
+    return SlicedWindow(["movie_link"], ["scraped_at"])

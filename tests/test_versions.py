@@ -2,7 +2,7 @@ from datetime import UTC, timedelta
 
 from reeltally.plans import versions, versions_sql
 from reeltally.sources.outputs import Output
-from tests.builders import MONDAY, read_rows, reading, write_tables
+from tests.builders import MONDAY, read_rows, reading, write_in_parts, write_tables
 from tests.comparison import assert_matches_sql
 
 
@@ -31,3 +31,22 @@ def test_batches_may_come_in_any_order_and_twice(spark, odd_tables, tmp_path):
     for batch in (*batches, batches[1]):
         history = versions.movie_version_history(spark, batch, tmp_path / "out")
     assert_matches_sql(history, versions_sql.MOVIE_VERSION_HISTORY, odd_tables)
+
+
+def test_spans_cross_slices_and_each_counted_reading_is_logged_once(spark, as_if_large, tmp_path):
+    counted = [reading(hour, hour, movie_link="film", budget=5 if 70 <= hour < 73 else None) for hour in range(100)]
+    counted += [reading(100, 0, movie_link=""), reading(101, 0, movie_link="film ")]
+    ignored = [reading(-1, 30, movie_link="film", budget=9), reading(-2, None, movie_link="film"), reading(-3, 1)]
+    folder = write_in_parts(tmp_path / "in", movie_feed=counted + ignored + counted[60:80])
+    for _ in range(2):
+        history = versions.movie_version_history(spark, folder, tmp_path / "out")
+        assert_matches_sql(history, versions_sql.MOVIE_VERSION_HISTORY, folder)
+    logged = spark.read.parquet(str(tmp_path / "out" / "readings")).collect()
+    assert sorted(row.record_id for row in logged) == list(range(102))
+
+
+def test_the_tracked_columns_stay_out_of_the_shuffles_that_number_versions(spark, shuffles, tmp_path):
+    feed = [reading(id_, id_, movie_link=f"film {id_ % 10}") for id_ in range(200)]
+    versions.movie_version_history(spark, write_tables(tmp_path, movie_feed=feed))
+    # A whole reading moves to be counted, sliced, compared and logged. Otherwise only the ten versions do.
+    assert sum(shuffle.rows for shuffle in shuffles if "plot_keywords" in shuffle.schema) < 4.5 * len(feed)
