director_actor_pairs: shuffle a movie once, not per actor

Symptom: director_actor_pairs wrote and read 127 MB of shuffle for 0.05 GB of movies, and broadcast a row for every director.
Evidence: Rows were repeated for each actor before the distinct count of links (83 MB), then shuffled again by pair (37 MB) and by director (6 MB).
Fix: One shuffle by director comes first, and the pairs and means are worked out in place. The few directors with too many rows for one task are still aggregated across tasks, and only their means are broadcast.
Effect: at 1 GB of input CPU 253 -> 340 s, shuffle 1.23 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.44 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 302 -> 109 MB; at 6 GB of input CPU 908 -> 768 s, shuffle 8.15 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 2.66 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 537 -> 235 MB; with hot keys, at 1 GB of input CPU 296 -> 336 s, shuffle 1.29 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.43 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 302 -> 117 MB.

@@ -107,6 +107,10 @@ class Salting:
     def join_keys(self) -> list[str]:
         return [*self.keys, SALT] if self.hashes_by_salts else list(self.keys)
 
+    @property
+    def is_hot(self) -> Column:
+        return self._salts() > 1
+
     def spread(self, rows: DataFrame, by: Column | None = None) -> DataFrame:
         """Salt the large side, by default with the partition that a row is in.
 

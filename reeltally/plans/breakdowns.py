@@ -12,7 +12,7 @@ from reeltally.functions.measures import (
 )
 from reeltally.functions.text import distinct_names, name_key
 from reeltally.operators.cohort import DEFAULT_COHORT, Cohort
-from reeltally.operators.joins import join_lookup
+from reeltally.operators.joins import Salting, join_lookup, shuffle_partitions
 from reeltally.operators.quantiles import cumulative_counts, quartile
 from reeltally.operators.scoring import RATING, means, measured_cohort, tally
 from reeltally.schema import ACTOR_COLUMNS
@@ -127,11 +127,40 @@ def director_actor_pairs(spark: SparkSession, input_dir: str, min_movies: int =
         .withColumn("director_name", name_key("director_name"))
         .where("director_name != ''")
     )
-    pairs = (
-        rated.withColumn("actor_name", F.explode(distinct_names(*ACTOR_COLUMNS)))
+    is_prolific = Salting.of(rated, ["director_name"]).is_hot
+    prolific = _pairs_across_tasks(rated.where(is_prolific), min_movies)
+    return prolific.unionByName(_pairs_within_tasks(rated.where(~is_prolific), min_movies))
+
+
+def _pairs_across_tasks(rated: DataFrame, min_movies: int) -> DataFrame:
+    """For the few directors with too many rows for one task. Their own mean is tallied under the actor ''."""
+    tallies = checkpoint(
+        rated.withColumn("actor_name", F.explode(F.array_append(distinct_names(*ACTOR_COLUMNS), "")))
         .groupBy("director_name", "actor_name")
-        .agg(F.count_distinct("movie_link").alias("movie_count"), F.avg("imdb_score").alias("pair_score"))
-        .where(F.col("movie_count") >= min_movies)
+        .agg(
+            F.expr("count(DISTINCT if(actor_name = '', NULL, movie_link)) AS movie_count"),
+            F.avg("imdb_score").alias("pair_score"),
+        )
+    )
+    pairs = tallies.where("actor_name != ''").where(F.col("movie_count") >= min_movies)
+    directors = tallies.where("actor_name = ''").selectExpr("director_name", "pair_score AS director_score")
+    return join_lookup(pairs, directors, ["director_name"])
+
+
+def _pairs_within_tasks(rated: DataFrame, min_movies: int) -> DataFrame:
+    """One shuffle brings each director's rows together, and only then are they repeated for each actor."""
+    partitions = len(ACTOR_COLUMNS) * shuffle_partitions(rated.sparkSession)
+    roles = rated.repartition(partitions, "director_name")
+    roles = roles.withColumn("director_score", F.avg("imdb_score").over(Window.partitionBy("director_name")))
+    roles = roles.withColumn("actor_name", F.explode(distinct_names(*ACTOR_COLUMNS)))
+    by_link = Window.partitionBy("director_name", "actor_name").orderBy("movie_link")
+    # The last row of a pair has the pair's totals.
+    so_far = roles.select(
+        "director_name",
+        "actor_name",
+        F.dense_rank().over(by_link).cast("long").alias("movie_count"),
+        F.avg("imdb_score").over(by_link.rowsBetween(Window.unboundedPreceding, 0)).alias("pair_score"),
+        "director_score",
+        F.lead("movie_link").over(by_link).isNull().alias("is_last"),
     )
-    directors = rated.groupBy("director_name").agg(F.avg("imdb_score").alias("director_score"))
-    return join_lookup(checkpoint(pairs), directors, ["director_name"])
+    return so_far.where(F.col("is_last") & (F.col("movie_count") >= min_movies)).drop("is_last")
